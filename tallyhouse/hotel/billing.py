@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_crossed, on_or_before
+from tallyhouse.functions.dates import day_of, days_crossed, on_or_before, timestamp
 from tallyhouse.functions.money import amount, sum_money, total
 from tallyhouse.hotel.bookings import is_cancelled
-from tallyhouse.hotel.pricing import billable_stays, with_cost
+from tallyhouse.hotel.pricing import billable_stays, is_stay, with_cost
 from tallyhouse.operators.feeds import once
 from tallyhouse.operators.running import previous, running_count, running_sum, with_running
 from tallyhouse.sources.scratch import materialize
@@ -71,6 +71,27 @@ def balances(bookings: DataFrame, payments: DataFrame, rates: DataFrame) -> Data
     )
 
 
+def day_sheet(bookings: DataFrame, payments: DataFrame, rates: DataFrame, today: date) -> DataFrame:
+    """The stays that start, continue or end `today`, with the `balance` left to collect."""
+    arrives, leaves = day_of("entry_date") == today, day_of("exit_date") == today
+    present = on_or_before("entry_date", today) & (F.col("exit_date") >= timestamp(today))
+    movement = (
+        F.when(arrives & leaves, "day_use")
+        .when(arrives, "arrival")
+        .when(leaves, "departure")
+        .otherwise("stayover")
+    )
+    return with_paid(with_cost(bookings.where(is_stay() & present), rates), payments).select(
+        "booking_id",
+        "room_id",
+        "client_id",
+        movement.alias("movement"),
+        "entry_date",
+        "exit_date",
+        total(F.col("cost") - F.col("total_paid")).alias("balance"),
+    )
+
+
 def aged_receivables(
     bookings: DataFrame, payments: DataFrame, rates: DataFrame, today: date
 ) -> DataFrame:

@@ -40,7 +40,8 @@ def reminder_list(
 
 def cancel(bookings: DataFrame, booking_ids: DataFrame) -> DataFrame:
     """The bookings table with both dates of the given bookings cleared."""
-    return update_by_keys(bookings, booking_ids, dict.fromkeys(["entry_date", "exit_date"], F.lit(None)))
+    cleared = {"entry_date": F.lit(None), "exit_date": F.lit(None)}
+    return update_by_keys(bookings, booking_ids, cleared)
 
 
 def cancelled_ids(updates: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_of
-from tallyhouse.functions.money import sum_money, total
+from tallyhouse.functions.money import total
 from tallyhouse.hotel.pricing import billable_stays, nights
+from tallyhouse.operators.subtotals import subtotals
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
@@ -69,27 +70,13 @@ def occupancy(bookings: DataFrame, rates: DataFrame) -> DataFrame:
 
 def monthly_rollup(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Stays, clients, nights and revenue per month of entry and room type, with subtotals."""
-    grain = F.when(F.grouping_id() == 0, "month_type").when(F.grouping_id() == 1, "month")
-    return (
-        billable_stays(bookings, rates)
-        .withColumn("entry_month", month_of("entry_date"))
-        .rollup("entry_month", "room_type")
-        .agg(
-            grain.otherwise("total").alias("grain"),
-            F.count("*").alias("booking_count"),
-            F.count_distinct("client_id").alias("client_count"),
-            F.sum("nights").alias("nights"),
-            sum_money("cost").alias("revenue"),
-        )
-        .select(
-            "grain",
-            "entry_month",
-            "room_type",
-            "booking_count",
-            "client_count",
-            "nights",
-            "revenue",
-        )
+    return subtotals(
+        billable_stays(bookings, rates).withColumn("entry_month", month_of("entry_date")),
+        {"month_type": ["entry_month", "room_type"], "month": ["entry_month"], "total": []},
+        booking_count=F.count("booking_id"),
+        client_count=F.count_distinct("client_id"),
+        nights=F.sum("nights"),
+        revenue=total(F.sum("cost")),
     )
 
 

@@ -24,14 +24,14 @@ def unusual_payments(
     `reason` names the rarest of them.
     """
     booked = with_cost(bookings, rates).withColumnRenamed("client_id", "booker_id")
-    traits = _traits()
+    traits = [F.concat(F.lit(f"{name}: "), label) for name, label in _traits().items()]
     classed = materialize(
         once(payments, "confirmation_id")
         .join(booked, "booking_id", "left")
         .select(
             *payments.columns,
             F.col("cost").alias("booking_total_cost"),
-            F.array(*[F.concat(F.lit(f"{name}: "), t) for name, t in traits.items()]).alias("classes"),
+            F.array(*traits).alias("classes"),
         )
     )
     # Classes widen with the logarithm of their value, so there are a few hundred at most.

@@ -43,14 +43,14 @@ def recommend(owned: DataFrame, count: int, groups: int = TASTE_GROUPS) -> DataF
     listed = owned.join(readers, "customer_id")
 
     fans = F.when(F.col("taste") != _EVERYONE, F.col("fans")).otherwise(0)
-    scored = (
+    scored = materialize(
         listed.groupBy("taste", "product_id")
         .agg(F.count("*").alias("fans"))
         .join(popularity, "product_id")
         .select("taste", "product_id", (1 / (F.col("buyers") + 1) - 1 - fans).alias("demerit"))
     )
     charts = materialize(
-        with_running(materialize(scored), ["taste"], ["demerit", "product_id"], rank=running_count())
+        with_running(scored, ["taste"], ["demerit", "product_id"], rank=running_count())
     )
     candidates = (
         _free_ranks(readers, listed.join(charts, ["taste", "product_id"]), count)
@@ -58,12 +58,13 @@ def recommend(owned: DataFrame, count: int, groups: int = TASTE_GROUPS) -> DataF
         .groupBy("customer_id", "product_id")
         .agg((-F.min("demerit")).alias("score"))
     )
-    best = top_rows_per_key(candidates, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
+    best_first = [F.desc("score"), F.asc("product_id")]
+    best = top_rows_per_key(candidates, ["customer_id"], best_first, count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
 def _taste_groups(owned: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:
-    """Each customer's `taste`, null if nothing points to one, and how many products they `owns`.
+    """Each customer's `taste`, null if nothing points to one, and `owns`, their product count.
 
     Every top seller founds a group, which at first holds the customers for whom it is the rarest
     top seller that they own. Each product then speaks for the group in which it is most

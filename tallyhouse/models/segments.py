@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-# K-means finds a local optimum, so the best of a few starts is kept.
-STARTS = 3
-MAX_ITERATIONS = 60
+# K-means can end in a poor local optimum. It starts afresh, up to this many times in all, while
+# its segments explain less than this share of the variance.
+MAX_STARTS = 5
+GOOD_FIT = 0.75
+MAX_STEPS = 60
 # Centres count as settled once they move less than this many standard deviations.
 TOLERANCE = 0.005
 
@@ -32,11 +34,14 @@ def segment(habits: DataFrame, segments: int) -> DataFrame:
 
     scaled = [(m - mean) / (spread or 1.0) for m, (mean, spread) in zip(measures, moments)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-        for seed in range(STARTS)
-    ]
+    # Every measure that varies at all now has a variance of 1.
+    variance = habits.count() * sum(spread > 0 for _, spread in moments)
+    fits = []
+    for seed in range(MAX_STARTS):
+        fits.append(KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(points))
+        if fits[-1].summary.trainingCost <= (1 - GOOD_FIT) * variance:
+            break
     best = min(fits, key=lambda model: model.summary.trainingCost)
     spends = [(centre[-1], index) for index, centre in enumerate(best.clusterCenters())]
-    labels = F.lit([sorted(spends).index(spend) + 1 for spend in spends])
-    return best.transform(points).select(*habits.columns, F.get(labels, "prediction").alias("segment"))
+    label = F.get(F.lit([sorted(spends).index(spend) + 1 for spend in spends]), "prediction")
+    return best.transform(points).select(*habits.columns, label.alias("segment"))

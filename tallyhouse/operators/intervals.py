@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.chains import follow_chains
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.running import max_before, running_count, with_running
+from tallyhouse.operators.running import following, max_before, running_count, with_running
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, slice_budget, with_slices
 from tallyhouse.sources.scratch import materialize
 
@@ -49,16 +49,27 @@ def gaps(rows: DataFrame, span: Span) -> DataFrame:
 def overlaps(rows: DataFrame, span: Span) -> DataFrame:
     """Every two intervals of a key that share time, as the structs `earlier` and `later`.
 
-    All starts and ends are numbered in time order. An interval then overlaps exactly those that
+    A first sweep leaves out the intervals that overlap nothing, which are usually most. The starts
+    and ends of the others are numbered in time order. An interval then overlaps exactly those that
     start between its own two numbers, which an equi-join on blocks of numbers finds. The work
     follows the size of the answer, and a crowded key spreads over many blocks.
     """
-    events = _events(rows, span, F.struct("*").alias("_interval"))
+    swept = with_running(
+        rows,
+        [span.key],
+        [span.start, span.id],
+        _covered_until=max_before(span.end),
+        _next_start=following(span.start),
+    )
+    entangled = swept.where(
+        (F.col("_covered_until") > F.col(span.start)) | (F.col("_next_start") < F.col(span.end))
+    )
+    events = _events(entangled, span, F.struct(*rows.columns).alias("_interval"))
     placed = number_rows(events, [span.key, "_time", "_opens", span.id], "_at").rows
     starts = placed.where("_opens").select(span.id, "_interval", "_at")
     ends = placed.where(~F.col("_opens")).select(span.id, F.col("_at").alias("_to"))
 
-    def block(position):
+    def block(position: Column) -> Column:
         return F.floor(position / EVENTS_PER_BLOCK)
 
     first, last = F.col("_at") + 1, F.col("_to") - 1
@@ -181,7 +192,7 @@ def _settle_first_slices(sliced: DataFrame) -> DataFrame:
     )
 
 
-def _events(rows: DataFrame, span: Span, *payload) -> DataFrame:
+def _events(rows: DataFrame, span: Span, *payload: Column) -> DataFrame:
     """Two rows per interval, with `_time` and `_opens`; at equal times ends sort first."""
     both_ends = F.array(
         F.struct(F.col(span.start).alias("_time"), F.lit(True).alias("_opens")),

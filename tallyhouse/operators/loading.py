@@ -108,7 +108,7 @@ def insert(
     if not number_by:
         return store_validated(change, table, checked)
 
-    used = [n for n in (change.last_id(table.name), after_id) if n is not None]
+    used = [n for n in (last_used_id(change, table), after_id) if n is not None]
     identity = table.identity
     first = identity.after(max(used, default=None))
     numbered = number_rows(checked, number_by, identity.column, first, identity.step, accepted())
@@ -135,6 +135,7 @@ def insert_explicit_ids(change: Change, table: Table, rows: DataFrame) -> DataFr
     verdicts = with_match_flag(counts, stored, "_stored").withColumn(REJECT_REASON, refusal)
     refused = verdicts.where(~accepted()).select(key, REJECT_REASON)
     store_validated(change, table, lookup(rows, refused, [key]))
+    change.raise_last_id(table.name, last_used_id(change, table))
     outcome = F.coalesce(REJECT_REASON, F.lit("inserted"))
     return verdicts.select(key, "copies", outcome.alias("outcome"))
 
@@ -142,7 +143,7 @@ def insert_explicit_ids(change: Change, table: Table, rows: DataFrame) -> DataFr
 def store_validated(change: Change, table: Table, checked: DataFrame) -> DataFrame:
     """Write rows that have their ids and their `reject_reason`; returns the accepted ones."""
     inserted = _route(change, table, checked)
-    if table.identity:
+    if table.identity and change.tables[table.name].last_id is not None:
         change.raise_last_id(table.name, greatest_id(inserted, table.identity.column))
     return inserted
 
@@ -151,16 +152,23 @@ def adopt(change: Change, table: Table, rows: DataFrame) -> None:
     """Start a table from rows kept elsewhere so far, as they are; no effect once it exists."""
     if table.name not in change.tables:
         change.append(table.name, rows)
-        if table.identity:
-            change.raise_last_id(table.name, greatest_id(rows, table.identity.column))
+
+
+def last_used_id(change: Change, table: Table) -> int | None:
+    """The table's id counter, or its greatest stored id as long as it has no counter."""
+    if table.name not in change.tables:
+        return None
+    if (counter := change.tables[table.name].last_id) is not None:
+        return counter
+    return greatest_id(change.read(table.name), table.identity.column)
 
 
 def not_yet_loaded(database: Database, table: Table, rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose `key` no earlier load accepted or rejected, which makes reruns harmless."""
-    if table.quarantine not in database:
-        return rows
-    seen = load_outcome(database, table).select(*key)
-    return rows.join(seen, list(key), "left_anti")
+    for name in (table.name, table.quarantine):
+        if name in database and set(key) <= set(database.tables[name].columns):
+            rows = rows.join(database.read(name), list(key), "left_anti")
+    return rows
 
 
 def load_outcome(database: Database, table: Table) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, with_slices
@@ -50,9 +50,8 @@ def replay_without_overdraft(
     `opening` are whole numbers that are never null.
     """
     sliced = materialize(with_slices(rows, [key], order_by))
-    entries = _slice_frame(rows.sparkSession, key, _entry_balances(sliced, key, order_by, delta, opening))
-    # One row per slice of a key that was cut.
-    started = sliced.join(F.broadcast(entries), [key, SLICE], "left")
+    entries = _entry_balances(sliced, key, order_by, delta, opening)
+    started = _with_entries(sliced, key, entries, "left")
     started = started.withColumn("_entry", F.coalesce("_entry", opening))
     return _replay(started, key, order_by, delta).select(*rows.columns, "applied", "balance")
 
@@ -72,7 +71,7 @@ def _entry_balances(
     trials: dict[tuple[int, int], list[_Trial]] = defaultdict(list)
     entries = []
     while wanted:
-        attempts = inner.join(F.broadcast(_slice_frame(sliced.sparkSession, key, wanted)), [key, SLICE])
+        attempts = _with_entries(inner, key, wanted, "inner")
         for name, index, trial in _run_trials(attempts, key, order_by, delta):
             trials[name, index].append(trial)
         wanted, entries = [], []
@@ -132,7 +131,10 @@ def _replay(rows: DataFrame, key: str, order_by: Sequence[str], delta: str) -> D
     return ordered.mapInArrow(fold, f"{rows.schema.toDDL()}, applied boolean, balance bigint")
 
 
-def _slice_frame(spark: SparkSession, key: str, rows: list[tuple[int, int, int]]) -> DataFrame:
+def _with_entries(
+    sliced: DataFrame, key: str, entries: list[tuple[int, int, int]], how: str
+) -> DataFrame:
+    """Join `_entry` balances to their slices. There are at most three for each slice cut."""
     schema = pa.schema({key: pa.int64(), SLICE: pa.int32(), "_entry": pa.int64()})
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    table = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
+    return sliced.join(F.broadcast(sliced.sparkSession.createDataFrame(table)), [key, SLICE], how)

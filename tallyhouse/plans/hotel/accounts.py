@@ -13,7 +13,9 @@ from tallyhouse.sources.tables import SourceDir, SourceTables
 def payment_deficit(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show every payment with its booking's cost and how far it falls short of it."""
     tables = SourceTables(spark, source_dir)
-    return billing.payment_deficits(tables["booking_payments"], tables["bookings"], rates_of(tables))
+    return billing.payment_deficits(
+        tables["booking_payments"], tables["bookings"], rates_of(tables)
+    )
 
 
 def booking_balances(spark: SparkSession, source_dir: SourceDir) -> DataFrame:

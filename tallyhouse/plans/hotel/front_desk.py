@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.hotel import bookings, clashes, clients, history, rooms
+from tallyhouse.hotel import billing, bookings, clashes, clients, history, rooms
 from tallyhouse.hotel.pricing import rates_of
 from tallyhouse.plans import EXTRACT_TIME
 from tallyhouse.sources.database import Database
@@ -19,12 +19,24 @@ def booking_ledger(
     return bookings.ledger(tables["bookings"], rates_of(tables), as_of)
 
 
+def arrivals_and_departures(
+    spark: SparkSession, source_dir: SourceDir, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """List the day's check-ins, check-outs and continuing stays, with what each still owes."""
+    tables = SourceTables(spark, source_dir)
+    return billing.day_sheet(
+        tables["bookings"], tables["booking_payments"], rates_of(tables), as_of.date()
+    )
+
+
 def booking_lead_times(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show how far ahead each booking was placed."""
     return bookings.lead_times(SourceTables(spark, source_dir)["bookings"])
 
 
-def latest_arrivals_top_k(spark: SparkSession, source_dir: SourceDir, count: int = 100) -> DataFrame:
+def latest_arrivals_top_k(
+    spark: SparkSession, source_dir: SourceDir, count: int = 100
+) -> DataFrame:
     """List the bookings that arrive last."""
     return bookings.latest_arrivals(SourceTables(spark, source_dir)["bookings"], count)
 

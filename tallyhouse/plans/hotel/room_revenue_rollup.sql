@@ -18,4 +18,3 @@ SELECT
     sum(day_price * stay_nights) AS revenue
 FROM stays
 GROUP BY ROLLUP (entry_month, room_type)
-HAVING booking_count > 0

@@ -36,5 +36,5 @@ def append_purchases(database: Database, batch: DataFrame) -> DataFrame:
     table = catalog.PURCHASES
     with database.change() as change:
         outcomes = insert_explicit_ids(change, table, batch)
-    next_id = table.identity.after(database.last_id(table.name))
+    next_id = table.identity.after(database.tables[table.name].last_id)
     return outcomes.withColumn("next_id", F.lit(next_id).cast(ID))

@@ -103,10 +103,14 @@ def replenish_from_orders(
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     products = database.read_or("products", tables["products"])
     replenish(database, tables["shop_orders"], products, as_of, tables.once("purchases"))
-    return with_stock(load_outcome(database, REPLENISHMENTS), database, "stock_after").where(
-        F.isnotnull("order_id")
-    ).select(
-        "order_id", "transaction_id", "product_id", "quantity_purchased", "stock_after", REJECT_REASON
+    proposed = load_outcome(database, REPLENISHMENTS).where(F.isnotnull("order_id"))
+    return with_stock(proposed, database, "stock_after").select(
+        "order_id",
+        "transaction_id",
+        "product_id",
+        "quantity_purchased",
+        "stock_after",
+        REJECT_REASON,
     )
 
 

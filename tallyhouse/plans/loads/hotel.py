@@ -77,8 +77,9 @@ def load_hotel_database(
     loaded: dict[str, DataFrame] = {}
     outcomes = {}
     for declared in catalog.HOTEL:
+        checks = declared.rules_of(Required, OneOf, Positive, Before)
         links = declared.rules_of(ForeignKey)
-        table = replace(declared, rules=declared.rules_of(Required, OneOf, Positive, Before) + links)
+        table = replace(declared, rules=checks + links)
         key = key_of(table.name)
         with database.change() as change:
             batch = not_yet_loaded(database, table, tables.once(table.name), key)

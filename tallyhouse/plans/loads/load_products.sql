@@ -1,7 +1,8 @@
 WITH names AS (
     SELECT row_number() OVER (ORDER BY p_partkey) AS pair_number, p_name AS product_name FROM part
 ), prices AS (
-    SELECT row_number() OVER (ORDER BY l_partkey NULLS FIRST, unit_price NULLS FIRST) AS pair_number,
+    SELECT
+        row_number() OVER (ORDER BY l_partkey NULLS FIRST, unit_price NULLS FIRST) AS pair_number,
         unit_price, count(l_partkey) AS line_count
     FROM (
         SELECT l_partkey, TRY_CAST(l_extendedprice::VARCHAR AS DECIMAL(19, 4)) AS unit_price

@@ -62,7 +62,8 @@ def derive_customers(
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     profiles = tables["customer_profiles"]
     derived = seeding.lookalikes(seeding.people(tables["contacts"], profiles))
-    _add_customers(database, derived, "derived", as_of, after_id=greatest_id(profiles, "customer_id"))
+    last_source_id = greatest_id(profiles, "customer_id")
+    _add_customers(database, derived, "derived", as_of, after_id=last_source_id)
     return _customer_outcome(database, "derived")
 
 
@@ -134,7 +135,7 @@ def load_shop_database(
     target_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """Run all loads of a new shop, each on what the earlier ones accepted, and sum up the tables."""
+    """Run all loads of a new shop, each on what the earlier ones accepted; sum up its tables."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     people = seeding.people(tables["contacts"], tables["customer_profiles"])
     _add_customers(database, people, "loaded", as_of)

@@ -1,5 +1,6 @@
 WITH revenues AS (
-    SELECT product_id, coalesce(sum(greatest(unit_price, 0) * product_quantity::BIGINT), 0) AS revenue
+    SELECT product_id,
+        coalesce(sum(greatest(unit_price, 0) * product_quantity::BIGINT), 0) AS revenue
     FROM products
     LEFT JOIN (SELECT DISTINCT * FROM shop_orders WHERE product_quantity > 0) USING (product_id)
     GROUP BY product_id

@@ -17,4 +17,3 @@ SELECT coalesce(band, 'all') AS age_band, coalesce(letter, 'all') AS gender,
     count(*) AS order_count, count(DISTINCT customer_id) AS customer_count, sum(value) AS revenue
 FROM described
 GROUP BY CUBE (band, letter)
-HAVING order_count > 0

@@ -1,5 +1,6 @@
 WITH homes AS (
-    SELECT customer_id, lower(trim(country_name, ' ')) AS country, lower(trim(state_name, ' ')) AS state
+    SELECT customer_id,
+        lower(trim(country_name, ' ')) AS country, lower(trim(state_name, ' ')) AS state
     FROM customer_addresses
     WHERE country <> '' AND state <> ''
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY country, state) = 1
@@ -18,4 +19,3 @@ SELECT
     count(*) AS order_count, count(DISTINCT customer_id) AS customer_count, sum(value) AS revenue
 FROM placed
 GROUP BY ROLLUP (country_name, state_name)
-HAVING order_count > 0

@@ -9,6 +9,14 @@ from tallyhouse.shop import orders, products
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
 
+def order_ledger(
+    spark: SparkSession, source_dir: SourceDir, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Show every order with its cost at today's prices and its delivery status at `as_of`."""
+    tables = SourceTables(spark, source_dir)
+    return orders.ledger(tables["shop_orders"], tables["products"], as_of)
+
+
 def delivery_backlog(
     spark: SparkSession, source_dir: SourceDir, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -23,7 +31,9 @@ def product_abc_classes(spark: SparkSession, source_dir: SourceDir) -> DataFrame
     return products.abc_classes(tables["products"], tables["shop_orders"])
 
 
-def top_products_per_month(spark: SparkSession, source_dir: SourceDir, count: int = 10) -> DataFrame:
+def top_products_per_month(
+    spark: SparkSession, source_dir: SourceDir, count: int = 10
+) -> DataFrame:
     """List each month's products with the most revenue, against the month before."""
     tables = SourceTables(spark, source_dir)
     return products.monthly_leaders(tables["shop_orders"], tables["products"], count)

@@ -7,8 +7,9 @@ WITH monthly AS (
     GROUP BY order_month, product_id
 )
 SELECT this.order_month,
-    row_number() OVER (PARTITION BY this.order_month ORDER BY this.revenue DESC, this.product_id)::INT
-        AS place,
+    row_number() OVER (
+        PARTITION BY this.order_month ORDER BY this.revenue DESC, this.product_id
+    )::INT AS place,
     this.product_id, this.units, this.revenue,
     coalesce(earlier.revenue, 0) AS previous_revenue
 FROM monthly AS this

@@ -5,14 +5,13 @@ Each job reads the current tables from `source_dir` and publishes their next sta
 """
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.hotel import cancellations, history, pricing
+from tallyhouse.hotel import cancellations, history
 from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.operators.loading import adopt, insert, not_yet_loaded
 from tallyhouse.operators.referential import deletable, delete_parents
@@ -88,19 +87,21 @@ def append_to_log(
 ) -> None:
     """Append the cancellations among `updates` to the log; quarantine those of unknown bookings."""
     database = change.database
-    adopt(change, UPDATE_LOG, initial_log.withColumn("is_new", F.lit(False)))
+    adopt(change, UPDATE_LOG, initial_log)
     log = database.read_or(LOG, initial_log).select("booking_id")
     if UPDATE_LOG.quarantine in database:
         # One that was set aside is tried again as soon as its booking is known.
         set_aside = database.read(UPDATE_LOG.quarantine).join(bookings, "booking_id", "left_anti")
         log = log.unionByName(set_aside.select("booking_id"))
     entries = cancellations.new_log_rows(cancellations.cancelled_ids(updates), log, as_of)
-    insert(change, UPDATE_LOG, entries.withColumn("is_new", F.lit(True)), parents={"bookings": bookings})
+    marked = entries.withColumn("is_new", F.lit(True))
+    insert(change, UPDATE_LOG, marked, parents={"bookings": bookings})
 
 
 def read_log(database: Database) -> DataFrame:
     """The log that `append_to_log` keeps."""
-    return database.read(LOG).select(*catalog.CANCELLATIONS.columns, "is_new")
+    is_new = F.isnotnull("is_new").alias("is_new")
+    return database.read(LOG).select(*catalog.CANCELLATIONS.columns, is_new)
 
 
 def apply_booking_updates(
@@ -116,7 +117,8 @@ def apply_booking_updates(
     with database.change() as change:
         batch = not_yet_loaded(database, table, tables.once(table.name), "update_id")
         insert(change, table, batch, parents=tables, strict=strict)
-        change.replace("bookings", history.merge_updates(tables["bookings"], change.read(table.name)))
+        valid = change.read(table.name)
+        change.replace("bookings", history.merge_updates(tables["bookings"], valid))
     return database.read("bookings")
 
 
@@ -130,7 +132,8 @@ def purge_bookings_restricted(
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     bookings = tables["bookings"]
     requested = F.col("booking_placement_date") < timestamp(cutoff)
-    keys = deletable(tables, catalog.HOTEL, "bookings", bookings.where(requested).select("booking_id"))
+    old = bookings.where(requested).select("booking_id")
+    keys = deletable(tables, catalog.HOTEL, "bookings", old)
     with database.change() as change:
         change.replace_all(delete_parents(tables, catalog.HOTEL, "bookings", keys))
 
@@ -140,20 +143,3 @@ def purge_bookings_restricted(
     held = F.col("has_payment") | F.col("has_log_row")
     outcome = F.when(requested & held, "refused").when(requested, "deleted").otherwise("kept")
     return report.select("booking_id", "has_payment", "has_log_row", outcome.alias("outcome"))
-
-
-def reprice_rooms(
-    spark: SparkSession,
-    source_dir: SourceDir,
-    target_dir: str | None = None,
-    room_types: tuple[str, ...] = ("Mega", "Enterprise"),
-    factor: Decimal = Decimal("1.1"),
-) -> DataFrame:
-    """Change the day price of some room types, and show every booking whose cost moves with it."""
-    tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    structures = tables["room_structures"]
-    with database.change() as change:
-        change.replace("room_structures", pricing.reprice(structures, room_types, factor))
-    return pricing.cost_changes(
-        tables["bookings"], tables["rooms"], structures, database.read("room_structures")
-    )

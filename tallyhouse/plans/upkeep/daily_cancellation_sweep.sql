@@ -11,6 +11,8 @@ WITH judged AS (
     FROM judged ANTI JOIN cancelled_bookings USING (booking_id)
     WHERE swept
 )
-SELECT * REPLACE (if(swept, NULL, entry_date) AS entry_date, if(swept, NULL, exit_date) AS exit_date)
+SELECT * REPLACE (
+    if(swept, NULL, entry_date) AS entry_date, if(swept, NULL, exit_date) AS exit_date
+)
 FROM judged
 LEFT JOIN log USING (booking_id)

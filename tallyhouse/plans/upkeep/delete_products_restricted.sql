@@ -1,8 +1,8 @@
 WITH usage AS (
     SELECT product_id,
-        (SELECT count(DISTINCT order_id) FROM shop_orders AS o WHERE o.product_id = p.product_id)
+        (SELECT count(DISTINCT order_id) FROM shop_orders WHERE product_id = p.product_id)
             AS ordered,
-        (SELECT count(DISTINCT transaction_id) FROM purchases AS t WHERE t.product_id = p.product_id)
+        (SELECT count(DISTINCT transaction_id) FROM purchases WHERE product_id = p.product_id)
             AS purchased
     FROM products AS p
 )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.hotel import clients
 from tallyhouse.operators.constraints import require_none
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.loading import greatest_id
 from tallyhouse.operators.referential import children_of, delete_parents, remap
 from tallyhouse.plans.outcomes import stack_tables
@@ -18,7 +19,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
 PLACEHOLDER_NAME = "Deleted"
-# Which registration was merged into which; systems that still hold an old id need it.
+# Which registration the latest merge folded into which; systems that still hold an old id need it.
 MERGED_CONTACTS = "merged_contacts"
 
 # The tables that hold a contact's id, and in which column.
@@ -80,9 +81,11 @@ def delete_clients_keep_history(
             change.append("contacts", placeholder)
             change.raise_last_id("contacts", new_id)
             for child, link in children_of("contacts", catalog.HOTEL):
-                stale = change.read(child.name).join(keys.toDF(link.column), link.column, "left_semi")
+                in_use = change.read(child.name).select(link.column).distinct()
+                stale = in_use.join(keys.toDF(link.column), link.column, "left_semi")
                 require_none(stale, f"{child.name} still points at a deleted contact")
-    return stack_tables({name: _contact_ids(database.read(name), name, "client_id") for name in names})
+    owners = {name: _contact_ids(database.read(name), name, "client_id") for name in names}
+    return stack_tables(owners)
 
 
 def merge_duplicate_clients(
@@ -90,17 +93,16 @@ def merge_duplicate_clients(
 ) -> DataFrame:
     """Merge each person's registrations into the first, and list every row that changes hands."""
     source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    tables = {name: source.once(name) for name in _CONTACT_COLUMNS}
+    contacts = source["contacts"]
     with database.change() as change:
-        change.replace(MERGED_CONTACTS, clients.retired_ids(tables["contacts"]))
+        change.replace(MERGED_CONTACTS, clients.retired_ids(contacts))
         merged = change.read(MERGED_CONTACTS)
-        for name, column in _CONTACT_COLUMNS.items():
-            if name == "contacts":
-                change.replace(name, tables[name].join(merged, F.col(column) == F.col("old_id"), "left_anti"))
-            else:
-                change.replace(name, remap(tables[name], column, merged))
-    holders = stack_tables({name: _contact_ids(source[name], name, "old_id") for name in tables})
-    return holders.join(merged, "old_id").select("table_name", "row_id", "old_id", "new_id").distinct()
+        retired = F.col("contact_id") == F.col("old_id")
+        change.replace("contacts", contacts.join(merged, retired, "left_anti"))
+        for name in ("bookings", "booking_payments", "customer_profiles"):
+            change.replace(name, remap(source.once(name), _CONTACT_COLUMNS[name], merged))
+    holders = {name: _contact_ids(source[name], name, "old_id") for name in _CONTACT_COLUMNS}
+    return lookup(stack_tables(holders), merged, ["old_id"], "inner").distinct()
 
 
 def _contact_ids(rows: DataFrame, table: str, alias: str) -> DataFrame:

@@ -14,9 +14,10 @@ from tallyhouse.functions.dates import (
     timestamp,
     years_crossed,
 )
-from tallyhouse.functions.money import sum_money, total
+from tallyhouse.functions.money import sum_money, sum_or_zero, total
 from tallyhouse.functions.text import is_one_of, label_form
 from tallyhouse.operators.running import running_sum, with_running
+from tallyhouse.operators.subtotals import subtotals
 from tallyhouse.shop.orders import sales
 from tallyhouse.sources.scratch import materialize
 
@@ -110,15 +111,9 @@ def revenue_by_place(orders: DataFrame, products: DataFrame, addresses: DataFram
         .agg(F.min(F.struct(*place)).alias("home"))
         .select("customer_id", "home.*")
     )
-    grain = F.when(F.grouping_id() == 0, "state").when(F.grouping_id() == 1, "country")
-    return (
-        _sales_per_customer(orders, products)
-        .join(homes, "customer_id", "left")
-        .fillna(UNKNOWN, place)
-        .rollup(*place)
-        .agg(grain.otherwise("total").alias("grain"), *_group_totals())
-        .select("grain", *place, "order_count", "customer_count", "revenue")
-    )
+    placed = _sales_per_customer(orders, products).join(homes, "customer_id", "left")
+    grains = {"state": place, "country": ["country_name"], "total": []}
+    return _revenue_subtotals(placed.fillna(UNKNOWN, place), grains)
 
 
 def revenue_by_demographics(
@@ -133,13 +128,9 @@ def revenue_by_demographics(
         F.coalesce(*bands, F.lit(UNKNOWN)).alias("age_band"),
         F.coalesce(*genders, F.lit(UNKNOWN)).alias("gender"),
     )
-    return (
-        _sales_per_customer(orders, products)
-        .join(groups, "customer_id")
-        .cube("age_band", "gender")
-        .agg(*_group_totals())
-        .fillna("all", ["age_band", "gender"])
-    )
+    grouped = _sales_per_customer(orders, products).join(groups, "customer_id")
+    grains = {"both": ["age_band", "gender"], "age": ["age_band"], "gender": ["gender"], "all": []}
+    return _revenue_subtotals(grouped, grains).drop("grain").fillna("all", grains["both"])
 
 
 def cohort_retention(profiles: DataFrame, orders: DataFrame) -> DataFrame:
@@ -153,7 +144,8 @@ def cohort_retention(profiles: DataFrame, orders: DataFrame) -> DataFrame:
         .distinct()
         .join(members, "customer_id")
         .where(F.col("order_month") >= F.col("cohort_month"))
-        .groupBy("cohort_month", months_crossed("cohort_month", "order_month").alias("months_since"))
+        .withColumn("months_since", months_crossed("cohort_month", "order_month"))
+        .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_customers"))
         .join(sizes, "cohort_month")
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
@@ -193,9 +185,11 @@ def _sales_per_customer(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _group_totals() -> list[Column]:
-    return [
-        F.sum("orders").alias("order_count"),
-        F.count("customer_id").alias("customer_count"),
-        sum_money("revenue").alias("revenue"),
-    ]
+def _revenue_subtotals(per_customer: DataFrame, grains: dict[str, list[str]]) -> DataFrame:
+    return subtotals(
+        per_customer,
+        grains,
+        order_count=sum_or_zero("orders"),
+        customer_count=F.count("customer_id"),
+        revenue=total(F.sum("revenue")),
+    )

@@ -17,9 +17,8 @@ _OPENING, _MOVEMENT, _BEYOND_SUPPLY = range(3)
 
 def stockouts(products: DataFrame, purchases: DataFrame, orders: DataFrame) -> DataFrame:
     """Each run of movements that leave a product's stock below zero, and its lowest point."""
-    timeline = _with_markers(_dated_movements(purchases, orders), products, {_OPENING: F.col("quantity")})
     swept = with_running(
-        timeline,
+        _with_markers(_dated_movements(purchases, orders), products, {_OPENING: F.col("quantity")}),
         ["product_id"],
         ["phase", *MOVEMENT_ORDER],
         stock=running_sum(_signed_units()),

@@ -25,9 +25,9 @@ _SKETCH_GROUPS = 64
 def abc_classes(products: DataFrame, orders: DataFrame) -> DataFrame:
     """All products ranked by revenue, classed by the share of revenue that ranks above them."""
     sold = demand(orders).groupBy("product_id").agg(F.sum("product_quantity").alias("units"))
-    revenue = F.greatest("unit_price", F.lit(0)) * F.zeroifnull("units")
+    revenue = total(F.greatest("unit_price", F.lit(0)) * F.zeroifnull("units"))
     revenues = materialize(
-        products.join(sold, "product_id", "left").select("product_id", total(revenue).alias("revenue"))
+        products.join(sold, "product_id", "left").select("product_id", revenue.alias("revenue"))
     )
     ranked = with_running(
         revenues.withColumn("descending", -F.col("revenue")),
@@ -90,7 +90,8 @@ def best_sellers(orders: DataFrame, min_share: float) -> DataFrame:
             F.count("*").alias("orders"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that no orders give no row instead of a sketch without a type.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("orders").alias("total_orders"),
     )

@@ -87,7 +87,8 @@ def reorder_needs(
     recent = day_of("moved_at").between(today - timedelta(history_days), today - timedelta(1))
     moves = movements(purchases, orders).withColumn("recent", recent).drop("moved_at")
     recent_demand = F.col("recent") & F.col("is_order") & (F.col("units") > 0)
-    totals = _per_product(products, moves, recent_units=F.sum(F.when(recent_demand, F.col("units"))))
+    recent_units = F.sum(F.when(recent_demand, F.col("units")))
+    totals = _per_product(products, moves, recent_units=recent_units)
     target = F.expr(f"(recent_units * {cover_days} + {history_days - 1}) DIV {history_days}")
     return (
         totals.withColumn("units_to_buy", target - F.col("stock"))

@@ -17,31 +17,28 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.mutations import delete_rows, with_computed
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.mutations import with_computed
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.merging import VERSION, MergeRule
 from tallyhouse.sources.schemas import Columns, ddl
 from tallyhouse.sources.scratch import scratch_folder
 
-# An upserted table is rewritten as one part when it would otherwise have more than this many.
-MAX_UPSERT_PARTS = 16
+# A merged table is rewritten as one part when it would otherwise have more than this many.
+MAX_MERGED_PARTS = 16
 
-_REMOVED = "_removed"
-_VERSION = "_version"
 _ROUTE = "route"
 
 
 @dataclass
 class StoredTable:
-    """What the manifest records about one table."""
+    """What the manifest records about one table. `parts` are folders inside the database."""
 
-    columns: dict[str, str]
+    columns: dict[str, str] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     last_id: int | None = None
     computed: dict[str, str] = field(default_factory=dict)
     dropped: list[str] = field(default_factory=list)
-    upsert_key: list[str] = field(default_factory=list)
-    upsert_order: list[str] = field(default_factory=list)
+    merge_rule: dict | None = None
 
 
 class Database:
@@ -52,7 +49,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, "database")
+        self.folder = str(folder or scratch_folder(spark, "database"))
         self.tables: dict[str, StoredTable] = {}
         self._steps: dict[str, int] = {}
         self._manifests = Folder(spark, f"{self.folder}/manifests")
@@ -68,33 +65,12 @@ class Database:
 
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """A table with its computed columns evaluated at `as_of`, by default the wall clock."""
-        return self.resolve(self.tables[name], as_of)
+        return _read_table(self, self.tables[name], as_of)
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, or `initial` as long as none has been written."""
         return self.read(name) if name in self else initial
 
-    def resolve(self, table: StoredTable, as_of: datetime | None = None) -> DataFrame:
-        """The rows that a manifest entry stands for."""
-        rows = self.read_parts(table.columns, table.parts)
-        if table.upsert_key:
-            if len(table.parts) > 1:
-                rows = latest_per_key(rows, table.upsert_key, table.upsert_order)
-            rows = delete_rows(rows, F.col(_REMOVED)).drop(_REMOVED, _VERSION)
-        return with_computed(rows, table.computed, as_of) if table.computed else rows
-
-    def read_parts(self, columns: Columns, parts: Sequence[str]) -> DataFrame:
-        """The raw rows of some of the database's folders; an empty frame if there are none."""
-        if not parts:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-            return self.spark.range(0).select(nulls).limit(0)
-        paths = [f"{self.folder}/{part}" for part in parts]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
-
-    def last_id(self, name: str) -> int | None:
-        """The highest id ever given out in a table. Deleting rows does not lower it."""
-        return self.tables[name].last_id if name in self else None
-
     def has_run(self, step: str, sequence: int = 0) -> bool:
         """Whether a change was published under this step name, with this number or a later one."""
         return self._steps.get(step, -1) >= sequence
@@ -105,7 +81,8 @@ class Database:
 
         `step` and `sequence` are published with the tables, for `has_run` to find on a restart.
         """
-        staging = Folder(self.spark, self.folder).new_subfolder(f"data-{self.version + 1}")
+        version = self.version + 1
+        staging = Folder(self.spark, self.folder).new_subfolder(f"data-{version}")
         try:
             with ThreadPoolExecutor() as writers:
                 change = Change(self, staging.name, writers)
@@ -117,8 +94,8 @@ class Database:
         steps = self._steps if step is None else {**self._steps, step: sequence}
         tables = {name: asdict(table) for name, table in change.tables.items()}
         manifest = json.dumps({"tables": tables, "steps": steps}, indent=1)
-        self._manifests.publish_text(_manifest_name(self.version + 1), manifest)
-        self.version, self.tables, self._steps = self.version + 1, change.tables, steps
+        self._manifests.publish_text(_manifest_name(version), manifest)
+        self.version, self.tables, self._steps = version, change.tables, steps
 
 
 class Change:
@@ -134,14 +111,13 @@ class Change:
     def read(self, name: str) -> DataFrame:
         """A table as this change leaves it so far."""
         self.wait()
-        return self.database.resolve(self.tables[name])
+        return _read_table(self.database, self.tables[name])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. Its id counter and computed columns carry over."""
-        old = self.tables.get(name, StoredTable({}))
-        rows = rows.drop(*old.computed)
-        part = self._write(name, rows.write)
-        self.tables[name] = StoredTable(dict(rows.dtypes), [part], old.last_id, old.computed)
+        old = self.tables.get(name, StoredTable())
+        self.tables[name] = StoredTable(last_id=old.last_id, computed=old.computed)
+        self.append(name, rows.drop(*old.computed))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables."""
@@ -153,7 +129,7 @@ class Change:
         self._open(name, rows).parts.append(self._write(name, rows.write.options(**options)))
 
     def append_routed(
-        self, rows: DataFrame, route: Column, columns: dict[str, Sequence[str]]
+        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
     ) -> dict[str, DataFrame]:
         """Append each row to the table that `route` names, computing `rows` only once.
 
@@ -161,75 +137,58 @@ class Change:
         """
         tables = {name: self._open(name, rows.select(*kept)) for name, kept in columns.items()}
         folder = self._write("routed", rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE))
-        self._writes[-1].result()
+        self.wait()
         root = Folder(self.database.spark, self.database.folder)
         written = {}
         for name, table in tables.items():
             part = f"{folder}/{_ROUTE}={name}"
             parts = [part] if root.holds(part) else []
             table.parts += parts
-            written[name] = self.database.read_parts(table.columns, parts)
+            written[name] = _read_parts(self.database, table.columns, parts)
         return written
 
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str] = (),
-        remove: str | None = None,
-    ) -> None:
-        """Insert or update one row per key, or take the key out where the flag `remove` is true.
-
-        Only `rows` are written. Readers take each key's row that is greatest in `order`, and among
-        equals the one from the latest change. Now and then the table is compacted into one part,
-        so that reading it stays cheap.
+    def merge(self, name: str, rows: DataFrame, rule: MergeRule) -> None:
+        """Merge one row per key into a table, writing only those rows.
+
+        Readers apply the `rule`. Now and then it is applied for good, to keep reading cheap.
         """
-        removed = F.col(remove).eqNullSafe(True) if remove else F.lit(False)
-        rows = rows.withColumns({_REMOVED: removed, _VERSION: F.lit(self.database.version)})
-        rows = rows.drop(remove) if remove else rows
+        rows = rows.withColumn(VERSION, F.lit(self.database.version))
         table = self._open(name, rows)
-        table.upsert_key, table.upsert_order = list(key), [*order, _VERSION]
-        if len(table.parts) >= MAX_UPSERT_PARTS:
-            merged = self.database.read_parts(table.columns, table.parts).unionByName(rows)
-            rows = delete_rows(latest_per_key(merged, key, table.upsert_order), F.col(_REMOVED))
-            table.parts = []
+        table.merge_rule = asdict(rule)
+        if len(table.parts) >= MAX_MERGED_PARTS:
+            stored = _read_parts(self.database, table.columns, table.parts)
+            rows, table.parts = rule.combine(stored.unionByName(rows, allowMissingColumns=True)), []
         table.parts.append(self._write(name, rows.write))
 
-    def last_id(self, name: str) -> int | None:
-        """The highest id given out in a table, counting this change."""
-        return self.tables[name].last_id if name in self.tables else None
-
     def raise_last_id(self, name: str, last_id: int | None) -> None:
-        """Record that ids up to `last_id` are used."""
+        """Record that ids up to `last_id` are used. Deleting their rows does not free them."""
         table = self.tables[name]
         table.last_id = max((n for n in (table.last_id, last_id) if n is not None), default=None)
 
     def add_computed_column(self, name: str, column: str, expression: str) -> None:
         """Add a column that each reader evaluates; the SQL `expression` may use `run_time`."""
         self.tables[name].computed[column] = expression
-        self._check_computed(name)
+        self._check_readable(name)
 
     def drop_column(self, name: str, column: str) -> None:
         """Hide a stored or computed column from all readers, without rewriting any file."""
         table = self.tables[name]
         del (table.computed if column in table.computed else table.columns)[column]
         table.dropped.append(column)
-        self._check_computed(name)
+        self._check_readable(name)
 
     def wait(self) -> None:
         """Block until all writes have ended, raising the first failure."""
         for write in self._writes:
             write.result()
 
-    def _check_computed(self, name: str) -> None:
-        """Fail now, not at the next read, if a computed column cannot be resolved."""
-        table = self.tables[name]
-        with_computed(self.database.read_parts(table.columns, []), table.computed)
+    def _check_readable(self, name: str) -> None:
+        """Fail now, and not at the next read, if a computed column cannot be resolved."""
+        self.read(name)
 
     def _open(self, name: str, rows: DataFrame) -> StoredTable:
         """The entry to add `rows` to. A column that only some parts have is null in the others."""
-        table = self.tables.setdefault(name, StoredTable({}))
+        table = self.tables.setdefault(name, StoredTable())
         for column, kind in rows.dtypes:
             if column not in table.dropped and table.columns.setdefault(column, kind) != kind:
                 raise ValueError(f"{name}.{column} is {table.columns[column]}, not {kind}")
@@ -244,3 +203,19 @@ class Change:
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _read_table(database: Database, table: StoredTable, as_of: datetime | None = None) -> DataFrame:
+    rows = _read_parts(database, table.columns, table.parts)
+    if table.merge_rule:
+        rule = MergeRule(**table.merge_rule)
+        rows = rule.visible(rule.combine(rows) if len(table.parts) > 1 else rows)
+    return with_computed(rows, table.computed, as_of) if table.computed else rows
+
+
+def _read_parts(database: Database, columns: Columns, parts: Sequence[str]) -> DataFrame:
+    if not parts:
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+        return database.spark.range(0).selectExpr(*nulls).limit(0)
+    paths = [f"{database.folder}/{part}" for part in parts]
+    return database.spark.read.schema(ddl(columns)).parquet(*paths)

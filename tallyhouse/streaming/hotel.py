@@ -17,6 +17,7 @@ from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans import EXTRACT_TIME
 from tallyhouse.plans.upkeep.bookings import LOG, append_to_log, read_log
 from tallyhouse.sources.database import Change, Database
+from tallyhouse.sources.merging import MergeRule
 from tallyhouse.sources.schemas import ID, TIME
 from tallyhouse.sources.tables import SourceDir, SourceTables
 from tallyhouse.streaming.runner import catch_up, publish_batches, read_stream
@@ -49,18 +50,19 @@ def booking_upsert_writer(
     Rows of the copy are ranked by the time of their update, not by their batch, so a late older
     update never replaces a newer one.
     """
+    rule = MergeRule(["booking_id"], order=UPDATE_ORDER)
     initial = bookings.withColumns(
         {"update_id": F.lit(None).cast(ID), "updated_at": F.lit(None).cast(TIME)}
     )
     if BOOKINGS not in database:
         with database.change() as change:
-            change.upsert(BOOKINGS, initial, ["booking_id"], UPDATE_ORDER)
+            change.merge(BOOKINGS, initial, rule)
     placed = bookings.select("booking_id", "booking_placement_date")
 
     def store(change: Change, batch: DataFrame) -> None:
         latest = latest_per_key(batch, ["booking_id"], UPDATE_ORDER)
         rows = latest.join(placed, "booking_id", "left").select(initial.columns)
-        change.upsert(BOOKINGS, rows, ["booking_id"], UPDATE_ORDER)
+        change.merge(BOOKINGS, rows, rule)
 
     return publish_batches(updates, database, BOOKINGS, store)
 
@@ -83,9 +85,9 @@ def unpaid_list_writer(
     )
 
     def store(change: Change, batch: DataFrame) -> None:
-        change.upsert(UNPAID, batch, ["booking_id"], remove="paid")
+        change.merge(UNPAID, batch, MergeRule(["booking_id"], removed_by="paid"))
 
-    return publish_batches(states, database, UNPAID, store, "update")
+    return publish_batches(states, database, UNPAID, store)
 
 
 def stream_cancellation_log(

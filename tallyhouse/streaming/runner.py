@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.database import Change, Database
@@ -14,14 +15,12 @@ from tallyhouse.sources.tables import SourceTables
 def read_stream(tables: SourceTables, name: str, database: Database, batches: int) -> DataFrame:
     """A source table as a stream that takes its present files in about `batches` micro-batches.
 
-    A directory is watched in place, so files added to it later are picked up too. A table that is
-    a single file or part of a database cannot be watched; it is cut into pieces once, and these
-    are kept in `database` so that a restart finds the same ones.
+    A directory of files is read in place, and a later run picks up the files added since. Any
+    other table is cut into pieces once, which are kept in `database` for a restart to find.
     """
-    spark, rows = tables.spark, tables[name]
-    place = tables.locate(name)
+    spark, rows, place = tables.spark, tables[name], tables.locate(name)
     files = rows.inputFiles()
-    if isinstance(place, Database) or any(file.endswith(f"/{name}.parquet") for file in files):
+    if not any(f"/{name}.parquet/" in file for file in files):
         inbox = f"{name}_inbox"
         if inbox not in database:
             piece_rows = math.ceil(rows.count() / batches)
@@ -34,12 +33,24 @@ def read_stream(tables: SourceTables, name: str, database: Database, batches: in
     return reader.option("maxFilesPerTrigger", per_batch).parquet(place)
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
+
+    `dropDuplicates` would shuffle every copy of a row to the same task. An aggregate folds the
+    copies before the shuffle instead. The current time is fixed for the length of a batch, so a
+    row is new as long as it has been seen at one time only.
+    """
+    return (
+        feed.withColumn("_seen", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def publish_batches(
-    stream: DataFrame,
-    database: Database,
-    name: str,
-    apply: Callable[[Change, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, database: Database, name: str, apply: Callable[[Change, DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to `apply`, inside one change of `database`.
 
@@ -56,7 +67,7 @@ def publish_batches(
             apply(change, batch)
 
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{database.folder}/checkpoints/{name}")
         .foreachBatch(publish)
     )

@@ -17,8 +17,9 @@ from tallyhouse.operators.loading import load_outcome, store_validated
 from tallyhouse.shop import stock
 from tallyhouse.shop.orders import with_order_cost, with_price
 from tallyhouse.sources.database import Change, Database
+from tallyhouse.sources.merging import MergeRule
 from tallyhouse.sources.tables import SourceDir, SourceTables
-from tallyhouse.streaming.runner import catch_up, publish_batches, read_stream
+from tallyhouse.streaming.runner import catch_up, first_deliveries, publish_batches, read_stream
 
 STOCK = "live_stock"
 REVENUE = "daily_revenue"
@@ -29,31 +30,24 @@ def stock_writer(
     products: DataFrame, purchases: DataFrame, orders: DataFrame, database: Database
 ) -> DataStreamWriter:
     """Keep every product's stock. A batch writes only the products that it moves."""
-    totals = (
-        stock.movements(purchases, orders)
-        .dropDuplicates(["is_order", "movement_id"])
-        .groupBy("product_id")
-        .agg(
+    rule = MergeRule(["product_id"], summed=["units_purchased", "units_ordered", "stock"])
+    if STOCK not in database:
+        opening = products.selectExpr(
+            "product_id", "0L AS units_purchased", "0L AS units_ordered", "quantity AS stock"
+        )
+        with database.change() as change:
+            change.merge(STOCK, opening, rule)
+
+    def store(change: Change, batch: DataFrame) -> None:
+        moved = batch.groupBy("product_id").agg(
             stock.units_purchased().alias("units_purchased"),
             stock.units_ordered().alias("units_ordered"),
+            (stock.units_purchased() - stock.units_ordered()).alias("stock"),
         )
-    )
+        change.merge(STOCK, moved.join(products.select("product_id"), "product_id"), rule)
 
-    def store(change: Change, moved: DataFrame) -> None:
-        level = F.col("quantity") + F.col("units_purchased") - F.col("units_ordered")
-        change.upsert(STOCK, moved.select(*totals.columns, level.alias("stock")), ["product_id"])
-
-    if STOCK not in database:
-        nothing = dict.fromkeys(["units_purchased", "units_ordered"], F.lit(0).cast("bigint"))
-        with database.change() as change:
-            store(change, products.withColumns(nothing))
-    return publish_batches(
-        totals,
-        database,
-        STOCK,
-        lambda change, batch: store(change, batch.join(products, "product_id")),
-        "update",
-    )
+    moves = first_deliveries(stock.movements(purchases, orders).drop("moved_at"))
+    return publish_batches(moves, database, STOCK, store)
 
 
 def order_intake_writer(
@@ -67,47 +61,33 @@ def order_intake_writer(
         cost = F.when(accepted(), F.col("order_cost"))
         store_validated(change, PRICED_ORDERS, checked.withColumn("order_cost", cost))
 
-    return publish_batches(orders.dropDuplicates(["order_id"]), database, "order_intake", store)
+    return publish_batches(first_deliveries(orders), database, "order_intake", store)
 
 
 def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -> DataStreamWriter:
     """Keep order totals per day and payment means. A batch writes only the totals it changes."""
-    key = ["order_day", "payment_means"]
-    sold = (
-        orders.where(F.isnotnull("order_date") & (F.col("product_quantity") > 0))
-        .select(
-            "order_id",
-            "product_id",
-            "product_quantity",
-            day_of("order_date").alias("order_day"),
-            F.coalesce(label_form("payment_means"), F.lit("unknown")).alias("payment_means"),
-        )
-        .dropDuplicates(["order_id"])
+    rule = MergeRule(["order_day", "payment_means"], summed=["order_count", "units", "revenue"])
+    sold = orders.where(F.isnotnull("order_date") & (F.col("product_quantity") > 0)).select(
+        "order_id",
+        "product_id",
+        "product_quantity",
+        day_of("order_date").alias("order_day"),
+        F.coalesce(label_form("payment_means"), F.lit("unknown")).alias("payment_means"),
     )
 
     def store(change: Change, batch: DataFrame) -> None:
-        added = with_price(batch, products, "inner").select(
-            *key,
-            F.lit(1).alias("order_count"),
-            F.col("product_quantity").alias("units"),
-            (F.col("unit_price") * F.col("product_quantity")).alias("revenue"),
-            F.lit(True).alias("is_new"),
-        )
-        so_far = database.read_or(REVENUE, added.limit(0))
-        changed = (
-            added.unionByName(so_far, allowMissingColumns=True)
-            .groupBy(*key)
+        added = (
+            with_price(batch, products, "inner")
+            .groupBy(*rule.key)
             .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("units").alias("units"),
-                sum_money("revenue").alias("revenue"),
-                F.bool_or("is_new").alias("is_new"),
+                F.count("*").alias("order_count"),
+                F.sum("product_quantity").alias("units"),
+                sum_money(F.col("unit_price") * F.col("product_quantity")).alias("revenue"),
             )
-            .where("is_new")
         )
-        change.upsert(REVENUE, changed.drop("is_new"), key)
+        change.merge(REVENUE, added, rule)
 
-    return publish_batches(sold, database, REVENUE, store)
+    return publish_batches(first_deliveries(sold), database, REVENUE, store)
 
 
 def stream_stock_levels(
