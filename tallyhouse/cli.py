@@ -24,6 +24,12 @@ _OPTIONS = {
     datetime: {"type": datetime.fromisoformat},
 }
 
+_HELP = {
+    "as_of": "the run time; default: now",
+    "target_dir": "the database to publish in; default: a trial run that keeps nothing",
+    "strict": "fail and write nothing if any row is bad, instead of quarantining it",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
@@ -42,13 +48,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     )
     command.add_argument("--output", help="a new folder for the result; default: print some rows")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        default = shown = parameter.default
-        if parameter.name == "as_of":
-            default, shown = datetime.now(), "now"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            default=default,
-            help=f"default: {shown}",
+            default=datetime.now() if parameter.name == "as_of" else parameter.default,
+            help=_HELP.get(parameter.name, "default: %(default)s"),
             **_OPTIONS[parameter.annotation],
         )
 
@@ -70,4 +73,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         try:
             run(spark, arguments)
         finally:
-            clear_scratch(spark)
+            clear_scratch()

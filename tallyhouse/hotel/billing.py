@@ -38,7 +38,7 @@ def with_paid(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 def payment_deficits(payments: DataFrame, bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Every payment with its booking's cost, and how far this payment alone falls short of it."""
     costs = with_cost(bookings, rates).select(
-        "booking_id", F.col("cost").alias("booking_total_cost")
+        "booking_id", amount("cost").alias("booking_total_cost")
     )
     deficit = amount(F.col("booking_total_cost") - F.col("amount_paid"))
     return (
@@ -62,7 +62,7 @@ def balances(bookings: DataFrame, payments: DataFrame, rates: DataFrame) -> Data
         with_paid(with_cost(bookings, rates), payments)
         .select(
             "booking_id",
-            F.col("cost").alias("total_cost"),
+            amount("cost").alias("total_cost"),
             "payment_count",
             "total_paid",
             total(owed - F.col("total_paid")).alias("balance"),
@@ -126,7 +126,7 @@ def statements(bookings: DataFrame, payments: DataFrame, rates: DataFrame) -> Da
         F.col("booking_id").alias("line_id"),
         "client_id",
         F.col("entry_date").alias("line_time"),
-        F.col("cost").alias("amount"),
+        amount("cost").alias("amount"),
     )
     paid = (
         received(payments.where(F.isnotnull("date_of_payment")), "date_of_payment")

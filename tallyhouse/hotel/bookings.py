@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import (
     same_day,
     years_crossed,
 )
+from tallyhouse.functions.money import amount
 from tallyhouse.hotel.pricing import with_cost
 from tallyhouse.operators.ranking import top_rows
 
@@ -40,7 +41,7 @@ def ledger(bookings: DataFrame, rates: DataFrame, as_of: datetime | None = None)
         booking_status(as_of).alias("booking_status"),
         "nights",
         "day_price",
-        F.col("cost").alias("booking_total_cost"),
+        amount("cost").alias("booking_total_cost"),
     )
 
 

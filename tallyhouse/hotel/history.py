@@ -90,7 +90,7 @@ def payments_as_booked(
         "room_id",
         "entry_date",
         "exit_date",
-        F.col("cost").alias("cost_then"),
+        amount("cost").alias("cost_then"),
         amount(F.col("cost") - F.col("amount_paid")).alias("deficit_then"),
     )
 

@@ -42,9 +42,9 @@ def rates_of(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_cost(bookings: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
-    """Add the room's rate, `nights` and `cost`; the cost is null if any part of it is unknown."""
+    """Add the room's rate, `nights` and the exact `cost`, which is null if a part is unknown."""
     return bookings.join(rates, "room_id", how).withColumns(
-        {"nights": nights(), "cost": amount(F.col("day_price") * nights())}
+        {"nights": nights(), "cost": F.col("day_price") * nights()}
     )
 
 

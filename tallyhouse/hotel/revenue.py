@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_of
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import amount, total
 from tallyhouse.hotel.pricing import billable_stays, nights
 from tallyhouse.operators.subtotals import subtotals
 
@@ -89,6 +89,6 @@ def cost_quantiles(bookings: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy("room_type")
         .agg(
             F.count("*").alias("booking_count"),
-            *[estimates[index].alias(name) for index, name in enumerate(shares)],
+            *[amount(estimates[index]).alias(name) for index, name in enumerate(shares)],
         )
     )

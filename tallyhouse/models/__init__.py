@@ -3,3 +3,6 @@
 Whatever is learned per client, customer or product stays a table, because there are as many of
 those as the data is large.
 """
+
+# Sums of doubles differ in their last digits from run to run, so results stop at this many.
+DECIMALS = 6

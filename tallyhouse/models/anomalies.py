@@ -2,12 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_crossed
+from tallyhouse.functions.money import amount
+from tallyhouse.functions.text import concat_values
 from tallyhouse.hotel.pricing import with_cost
-from tallyhouse.models.predictions import DECIMALS
+from tallyhouse.models import DECIMALS
 from tallyhouse.operators.feeds import once
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import materialize
@@ -20,46 +22,61 @@ def unusual_payments(
 
     A payment falls into one class for each of its traits: its amount against the booking's cost,
     its timing against placement and check-in, and its payer. What is normal is learned as the
-    frequency of each class. The score adds up the surprise of a payment's classes in bits, and
-    `reason` names the rarest of them.
+    frequency of each class, and a class's surprise is how many times the trait's most common one
+    must be halved to get as rare. The score is the length of the vector of surprises, so that one
+    glaring trait outweighs several mild ones. `reason` names the most surprising class.
     """
     booked = with_cost(bookings, rates).withColumnRenamed("client_id", "booker_id")
-    traits = [F.concat(F.lit(f"{name}: "), label) for name, label in _traits().items()]
+    traits = _traits()
     classed = materialize(
         once(payments, "confirmation_id")
         .join(booked, "booking_id", "left")
         .select(
             *payments.columns,
-            F.col("cost").alias("booking_total_cost"),
-            F.array(*traits).alias("classes"),
+            amount("cost").alias("booking_total_cost"),
+            *[F.concat(F.lit(f"{name}: "), label).alias(name) for name, label in traits.items()],
         )
     )
-    # Classes widen with the logarithm of their value, so there are a few hundred at most.
-    counts = dict(classed.select(F.explode("classes")).groupBy("col").count().collect())
-    size = sum(counts.values()) // len(traits)
-    pairs = ";".join(f"{name}={math.log2(size / count)}" for name, count in counts.items())
-    bits = F.str_to_map(F.lit(pairs), F.lit(";"), F.lit("=")).cast("map<string,double>")
-
-    classes = [F.col("classes")[index] for index in range(len(traits))]
-    rarest = F.greatest(*[F.struct(bits[c].alias("bits"), c.alias("name")) for c in classes])
-    scored = classed.withColumns(
-        {"score": F.round(sum(bits[c] for c in classes), DECIMALS), "reason": rarest["name"]}
-    ).drop("classes")
+    # Classes double in width from one to the next, so a trait has a hundred or so at most.
+    most_common = F.max("count").over(Window.partitionBy("trait"))
+    surprise = materialize(
+        classed.select(F.posexplode(F.array(*traits)).alias("trait", "label"))
+        .dropna()
+        .groupBy("trait", "label")
+        .count()
+        .select("label", F.log2(most_common / F.col("count")).alias("bits"))
+    )
+    for name in traits:
+        bits = f"{name}_bits"
+        classed = classed.join(surprise.toDF(name, bits), name, "left").fillna(0.0, [bits])
+    rarest = F.greatest(
+        *[F.struct(F.col(f"{n}_bits").alias("bits"), F.col(n).alias("label")) for n in traits]
+    )
+    scored = classed.select(
+        *payments.columns,
+        "booking_total_cost",
+        F.round(F.sqrt(sum(F.col(f"{n}_bits") ** 2 for n in traits)), DECIMALS).alias("score"),
+        rarest["label"].alias("reason"),
+    )
     ranked = number_rows(
         scored.withColumn("descending", -F.col("score")), ["descending", "confirmation_id"], "place"
     )
-    flagged = F.col("place") <= math.ceil(size * flagged_share)
+    flagged = F.col("place") <= math.ceil((ranked.last or 0) * flagged_share)
     return ranked.rows.drop("descending").withColumn("flagged", flagged)
 
 
 def _traits() -> dict[str, Column]:
-    paid, cost = F.col("amount_paid"), F.col("cost")
-    half_octaves = F.round(2 * F.log2(paid.cast("double") / cost.cast("double")))
-    amount = (
+    """The class of a payment for each trait; null where the booking gives nothing to go by."""
+    paid, cost = F.col("amount_paid").cast("double"), F.col("cost").cast("double")
+    doublings = F.rint(F.log2(paid / cost))
+    factor = F.pow(2.0, F.abs(doublings)).try_cast("bigint")
+    size = (
         F.when(paid.isNull(), "missing")
         .when(paid <= 0, "not positive")
-        .when(cost > 0, F.format_string("about %.2g times the cost", F.pow(2.0, half_octaves / 2)))
-        .otherwise("nothing to pay for")
+        .when(cost <= 0, "nothing to pay for")
+        .when(doublings > 0, concat_values(F.lit("about "), factor, F.lit(" times the cost")))
+        .when(doublings < 0, concat_values(F.lit("about 1/"), factor, F.lit(" of the cost")))
+        .when(doublings == 0, "about the cost")
     )
     payer = (
         F.when(F.isnull("booker_id"), "of an unknown booking")
@@ -68,9 +85,9 @@ def _traits() -> dict[str, Column]:
         .otherwise("someone else")
     )
     return {
-        "amount": amount,
+        "amount": size,
         "placement": _timing("booking_placement_date"),
-        "check-in": _timing("entry_date"),
+        "arrival": _timing("entry_date"),
         "payer": payer,
     }
 
@@ -79,8 +96,7 @@ def _timing(event: str) -> Column:
     days = days_crossed(event, "date_of_payment")
     at_least = F.pow(2.0, F.floor(F.log2(F.abs(days)))).cast("int")
     return (
-        F.when(days > 0, F.format_string("paid %d+ days after", at_least))
-        .when(days < 0, F.format_string("paid %d+ days before", at_least))
+        F.when(days > 0, concat_values(F.lit("paid "), at_least, F.lit("+ days after")))
+        .when(days < 0, concat_values(F.lit("paid "), at_least, F.lit("+ days before")))
         .when(days == 0, "paid that day")
-        .otherwise("a date is missing")
     )

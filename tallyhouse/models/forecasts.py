@@ -3,12 +3,12 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_crossed, days_from, timestamp
 from tallyhouse.hotel.revenue import occupancy, rooms_per_type
-from tallyhouse.models.predictions import DECIMALS
+from tallyhouse.models import DECIMALS
 from tallyhouse.shop.orders import dated_demand
 from tallyhouse.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ SHARE_HALF_LIFE_WEEKS = 26
 PACE_WEEKS = 4
 
 OCCUPANCY_HISTORY_NIGHTS = 56
-OCCUPANCY_LEVEL_NIGHTS = 14
+OCCUPANCY_LEVEL_NIGHTS = 28
 # The part of the occupancy trend that survives from one night to the next.
 TREND_DAMPING = 0.95
 
@@ -68,7 +68,8 @@ def product_demand(orders: DataFrame, products: DataFrame, start: date, weeks: i
 def room_occupancy(bookings: DataFrame, rates: DataFrame, start: date, nights: int) -> DataFrame:
     """Each room type's forecast and actual occupied rooms for `nights` nights from `start`.
 
-    The forecast is the recent level, moved along a fading trend and scaled by the weekday.
+    The whole hotel's recent level is moved along a fading trend and scaled by the weekday. Each
+    type gets its usual share of that, because a small type's own figures are mostly noise.
     """
     first = start - timedelta(OCCUPANCY_HISTORY_NIGHTS)
     relevant = bookings.where(
@@ -84,22 +85,29 @@ def room_occupancy(bookings: DataFrame, rates: DataFrame, start: date, nights: i
     )
     ahead = days_crossed(F.lit(start), "night")
     known = F.when(ahead < 0, F.col("actual_rooms"))
-    of_type = Window.partitionBy("room_type")  # one row per night
-    of_weekday = Window.partitionBy("room_type", F.weekday("night"))
-    learned = calendar.withColumns(
+    # These windows see one row per night and room type, however many bookings there are.
+    hotel, tonight = Window.partitionBy(), Window.partitionBy("night")
+    learned = calendar.withColumn("in_hotel", F.sum(known).over(tonight)).withColumns(
         {
-            "level": F.avg(F.when(ahead >= -OCCUPANCY_LEVEL_NIGHTS, known)).over(of_type),
+            "level": F.avg(F.when(ahead >= -OCCUPANCY_LEVEL_NIGHTS, F.col("in_hotel"))).over(hotel),
             # Regressing on whole weeks keeps the weekday pattern out of the trend.
-            "trend": F.regr_slope(known, F.floor(ahead / 7) * 7).over(of_type),
-            "weekday": F.try_divide(F.avg(known).over(of_weekday), F.avg(known).over(of_type)),
+            "trend": F.regr_slope("in_hotel", F.floor(ahead / 7) * 7).over(hotel),
+            "weekday_share": _share_of_total(known, F.weekday("night")),
+            "type_share": _share_of_total(known, F.col("room_type")),
         }
     )
     since_level = ahead + OCCUPANCY_LEVEL_NIGHTS / 2
     drift = F.col("trend") * (1 - F.pow(TREND_DAMPING, since_level)) / (1 - TREND_DAMPING)
-    forecast = F.greatest((F.col("level") + drift) * F.col("weekday"), F.lit(0.0))
+    per_week = 7 * (F.col("level") + drift)
+    forecast = F.greatest(per_week * F.col("weekday_share") * F.col("type_share"), F.lit(0.0))
     return learned.where(ahead >= 0).select(
         "room_type",
         "night",
         "actual_rooms",
         F.round(F.least(forecast, "rooms_total"), DECIMALS).alias("forecast_rooms"),
     )
+
+
+def _share_of_total(value: Column, group: Column) -> Column:
+    in_group, overall = Window.partitionBy(group), Window.partitionBy()
+    return F.try_divide(F.sum(value).over(in_group), F.sum(value).over(overall))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_crossed, timestamp
 from tallyhouse.hotel.bookings import is_cancelled
+from tallyhouse.models import DECIMALS
 from tallyhouse.models.effects import fit_effects
 from tallyhouse.operators.feeds import once
 
@@ -16,8 +17,6 @@ DELIVERY_FACTORS = {"payment_means": 20, "order_size": 20, "product_id": 0.25}
 
 # Longer deliveries count as this long in training, so that a mistyped year moves no estimate far.
 LONGEST_DELIVERY_DAYS = 90
-# Sums of doubles differ in their last digits from run to run, so results stop at this many.
-DECIMALS = 6
 
 
 def cancellation_risk(bookings: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:

@@ -24,24 +24,38 @@ def segment(habits: DataFrame, segments: int) -> DataFrame:
     """
     habits = materialize(habits)
     measures = [
-        F.col("recency_days").cast("double"),
-        F.ln("order_count"),
         F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0))),
+        F.ln("order_count"),
+        F.col("recency_days").cast("double"),
     ]
-    moments = habits.agg(*[F.array(F.avg(m), F.stddev_pop(m)) for m in measures]).first()
-    if not any(spread for _, spread in moments):
+    size, *moments = habits.agg(
+        F.count("*"), *[F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    ).first()
+    axes = [(value - mean) / spread for value, (mean, spread) in zip(measures, moments) if spread]
+    if not axes:
         return habits.withColumn("segment", F.lit(1))
 
-    scaled = [(m - mean) / (spread or 1.0) for m, (mean, spread) in zip(measures, moments)]
-    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    # Every measure that varies at all now has a variance of 1.
-    variance = habits.count() * sum(spread > 0 for _, spread in moments)
+    centres = _centres(habits.select(F.array(*axes).alias("point")), segments, size * len(axes))
+    distances = F.array(
+        *[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in sorted(centres)]
+    )
+    nearest = F.array_position(distances, F.array_min(distances))
+    return habits.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, count: int, variance: float) -> list[list[float]]:
+    """Up to `count` cluster centres; `variance` is the summed squared distance to the mean."""
+    # Spark's k-means fails unless it finds `count` different points to start from.
+    few = points.distinct().take(count + 1)
+    if len(few) <= count:
+        return [row.point for row in few]
+
+    features = points.select(array_to_vector("point").alias("features"))
+    trainer = KMeans(k=count, initSteps=count, maxIter=MAX_STEPS, tol=TOLERANCE)
     fits = []
     for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(points))
+        fits.append(trainer.setSeed(seed).fit(features))
         if fits[-1].summary.trainingCost <= (1 - GOOD_FIT) * variance:
             break
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    spends = [(centre[-1], index) for index, centre in enumerate(best.clusterCenters())]
-    label = F.get(F.lit([sorted(spends).index(spend) + 1 for spend in spends]), "prediction")
-    return best.transform(points).select(*habits.columns, label.alias("segment"))
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -1,7 +1,10 @@
 """Following linked rows to the end of their chain."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Each pass makes every link reach this many links further, for the price of one written table.
 HOPS_PER_PASS = 3
+# How many Arrow batches a task shortens at a time, which bounds its memory.
+BATCHES_AT_ONCE = 200
 
 
 def follow_chains(rows: DataFrame, key: str, node: str, link: str) -> DataFrame:
@@ -19,7 +24,7 @@ def follow_chains(rows: DataFrame, key: str, node: str, link: str) -> DataFrame:
     jumping), so the passes grow with the logarithm of the longest chain.
     """
     unfinished = F.col(link) > 0
-    current = materialize(rows)
+    current = materialize(_shorten_locally(rows, key, node, link))
     finished = [current.where(~unfinished)]
     while not (open_rows := current.where(unfinished)).isEmpty():
         everything = reduce(DataFrame.unionByName, finished, open_rows)
@@ -30,3 +35,20 @@ def follow_chains(rows: DataFrame, key: str, node: str, link: str) -> DataFrame:
         current = materialize(open_rows)
         finished.append(current.where(~unfinished))
     return reduce(DataFrame.unionByName, finished)
+
+
+def _shorten_locally(rows: DataFrame, key: str, node: str, link: str) -> DataFrame:
+    """Follow links for as long as they stay among nearby nodes, which takes no join."""
+
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while group := list(islice(batches, BATCHES_AT_ONCE)):
+            nearby = pd.concat(group, ignore_index=True)
+            links = nearby[link].to_numpy(copy=True)
+            nodes = pd.MultiIndex.from_frame(nearby[[key, node]])
+            targets = nodes.get_indexer(pd.MultiIndex.from_frame(nearby[[key, link]]))
+            while (inside := targets >= 0).any():
+                links[inside], targets[inside] = links[targets[inside]], targets[targets[inside]]
+            yield nearby.assign(**{link: links})
+
+    ordered = rows.repartitionByRange(key, node).sortWithinPartitions(key, node)
+    return ordered.mapInPandas(shorten, rows.schema)

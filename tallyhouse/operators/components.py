@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.sources.scratch import materialize
 
-# How many Arrow batches of edges a task contracts at a time, which bounds its memory.
-BATCHES_PER_CONTRACTION = 200
+# How many Arrow batches of edges a task collapses at a time, which bounds its memory.
+BATCHES_AT_ONCE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
     while True:
-        links = materialize(_contract_locally(links.distinct()))
+        links = materialize(_collapse_locally(links.distinct()))
         if _only_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -55,11 +55,11 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_leaf") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
+def _collapse_locally(links: DataFrame) -> DataFrame:
     """Collapse whatever is connected within a task into stars, which saves passes for free."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while group := list(islice(batches, BATCHES_PER_CONTRACTION)):
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while group := list(islice(batches, BATCHES_AT_ONCE)):
             ends = np.concatenate([batch[side] for side in (0, 1) for batch in group])
             ids, index = np.unique(ends, return_inverse=True)
             left, right = index.reshape(2, -1)
@@ -72,4 +72,4 @@ def _contract_locally(links: DataFrame) -> DataFrame:
             leaves = ids[root] != ids
             yield pa.record_batch({"node": ids[leaves], "root": ids[root][leaves]})
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(collapse, "node bigint, root bigint")

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.chains import follow_chains
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.running import following, max_before, running_count, with_running
+from tallyhouse.operators.running import (
+    following,
+    last_known,
+    max_before,
+    running_count,
+    with_running,
+)
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, slice_budget, with_slices
 from tallyhouse.sources.scratch import materialize
 
@@ -26,6 +32,8 @@ EVENTS_PER_BLOCK = 32
 # A key is not worth an extra pass of conflict settling unless it has more rows than this.
 MIN_ROWS_PER_PASS = 20_000
 
+_PENDING = ("key", "group", "id", "start", "end")
+
 
 @dataclass(frozen=True)
 class Span:
@@ -128,23 +136,20 @@ def first_come_first_served(
     Adds `kept` and `displaced_by`, the lowest kept id that the interval overlaps.
 
     An ordinary key is settled in one pass. A crowded key is cut into slices by id: a pass settles
-    its first slice and screens all others, in parallel, against the intervals kept there. Only
-    intervals that still fit go on to the next pass, so the rest shrinks as the key's time fills.
+    its first slice and screens all others, in parallel, against the intervals kept there. Those
+    that still fit go on to the next pass, regrouped so that intervals which no longer reach each
+    other are settled independently.
     """
-    pending = rows.select(
-        F.col(span.key).alias("key"),
-        F.col(span.id).alias("id"),
-        F.col(span.start).alias("start"),
-        F.col(span.end).alias("end"),
-    )
+    pending = rows.select(span.key, span.key, span.id, span.start, span.end).toDF(*_PENDING)
     remaining = pending.count()
     slice_rows = max(min_rows_per_pass, math.ceil(remaining / slice_budget(rows)))
     settled = []
     while remaining > slice_rows:
-        sliced = with_slices(pending, ["key"], ["id"], math.ceil(remaining / slice_rows))
+        grouped = _regroup_by_busy_period(pending) if settled else pending
+        sliced = with_slices(grouped, ["group"], ["id"], math.ceil(remaining / slice_rows))
         verdicts = materialize(_settle_first_slices(sliced))
         settled.append(verdicts.where(F.col("kept").isNotNull()))
-        pending = verdicts.where(F.col("kept").isNull()).select(pending.columns)
+        pending = verdicts.where(F.col("kept").isNull()).select(*_PENDING)
         remaining = pending.count()
     if remaining or not settled:
         unsliced = pending.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
@@ -154,19 +159,27 @@ def first_come_first_served(
     )
 
 
+def _regroup_by_busy_period(pending: DataFrame) -> DataFrame:
+    """Split groups wherever no interval is under way; a new group is named by its first id."""
+    in_time_order = (["group"], ["start", "id"])
+    swept = materialize(with_running(pending, *in_time_order, covered_until=max_before("end")))
+    opener = F.when(F.col("covered_until") > F.col("start"), None).otherwise(F.col("id"))
+    periods = with_running(swept, *in_time_order, period=last_known(opener))
+    return materialize(periods.withColumn("group", F.col("period")).select(*_PENDING))
+
+
 def _settle_first_slices(sliced: DataFrame) -> DataFrame:
     """One pass. `kept` is null for the intervals that a later pass has to decide."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
-            times = [batch[name].cast(pa.int64()).to_pylist() for name in ("start", "end")]
-            fields = [batch[name].to_pylist() for name in ("key", "lane", "id", "leading")]
+            columns = [column.cast(pa.int64()).to_numpy().tolist() for column in batch.columns]
             displaced_by = []
-            for start, end, key, lane, interval, leading in zip(*times, *fields):
-                if (key, lane) != current:
+            for _, group, interval, start, end, leading, lane in zip(*columns):
+                if (group, lane) != current:
                     # Kept intervals are disjoint, so these three lists stay sorted together.
-                    current, starts, ends, ids = (key, lane), [], [], []
+                    current, starts, ends, ids = (group, lane), [], [], []
                 low, high = bisect_right(ends, start), bisect_left(starts, end)
                 displaced_by.append(min(ids[low:high], default=None))
                 if leading and low == high:
@@ -175,15 +188,13 @@ def _settle_first_slices(sliced: DataFrame) -> DataFrame:
                     ids.insert(low, interval)
             yield batch.append_column("displaced_by", pa.array(displaced_by, pa.int64()))
 
-    # Each slice is a lane, and every lane starts with its own copy of the key's first slice.
+    # Each slice is a lane, and every lane starts with its own copy of the group's first slice.
     leading = F.col(SLICE) == 0
     lanes = F.when(leading, F.sequence(F.lit(0), LAST_SLICE)).otherwise(F.array(SLICE))
-    queued = sliced.select(
-        "key", "id", "start", "end", leading.alias("leading"), F.explode(lanes).alias("lane")
-    )
+    queued = sliced.select(*_PENDING, leading.alias("leading"), F.explode(lanes).alias("lane"))
     return (
-        queued.repartition("key", "lane")
-        .sortWithinPartitions("key", "lane", "id")
+        queued.repartition("group", "lane")
+        .sortWithinPartitions("group", "lane", "id")
         .mapInArrow(settle, f"{queued.schema.toDDL()}, displaced_by bigint")
         .where(~F.col("leading") | (F.col("lane") == 0))
         .withColumn(

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ def frequent_itemsets(
 
 
 def _mine(prefixes: DataFrame, min_count: int) -> DataFrame:
-    schema = pa.schema({"items": pa.list_(pa.int64()), "basket_count": pa.int64()})
+    """Grow each item's sets from its prefixes. A path is a prefix as (item, mask) entries."""
 
     def grow(chosen: list[int], mask: int, paths: list[tuple[tuple, int]]) -> Iterator[dict]:
         counts = Counter()
@@ -85,12 +85,15 @@ def _mine(prefixes: DataFrame, min_count: int) -> DataFrame:
             yield {"items": sorted(grown), "basket_count": counts[entry]}
             yield from grow(grown, mask & entry[1], list(shorter.items()))
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (item, mask), group in groupby(rows, lambda row: (row["item"], row["masks"][-1])):
-            paths = [(tuple(zip(row["items"], row["masks"]))[:-1], row["weight"]) for row in group]
-            if found := list(grow([item], mask, paths)):
-                yield pa.RecordBatch.from_pylist(found, schema)
+    def paths_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, int]]:
+        for batch in batches:
+            for items, masks, weight in zip(batch["items"], batch["masks"], batch["weight"]):
+                yield tuple(zip(items.tolist(), masks.tolist())), weight
+
+    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (item, mask), group in groupby(paths_of(batches), lambda weighted: weighted[0][-1]):
+            if found := list(grow([item], mask, [(path[:-1], weight) for path, weight in group])):
+                yield pd.DataFrame(found)
 
     by_item = prefixes.repartition("item").sortWithinPartitions("item")
-    return by_item.mapInArrow(mine, "items array<bigint>, basket_count bigint")
+    return by_item.mapInPandas(mine, "items array<bigint>, basket_count bigint")

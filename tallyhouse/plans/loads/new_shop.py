@@ -99,7 +99,10 @@ def generate_orders(
     target_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """Give every customer a starter order, and deduct the valid ones from stock."""
+    """Give every customer a starter order, and deduct the valid ones from stock.
+
+    The orders are staged in a new table each time, so nothing left by a stopped run is read.
+    """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     products = database.read_or("products", tables["products"])
     _add_starter_orders(database, tables["customer_profiles"], products, as_of)

@@ -84,17 +84,17 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
         .groupBy("measure", "merit")
         .agg(F.count("*").alias("equal"))
     )
-    score = F.expr(f"(reached - equal) * {TOP_SCORE} DIV {max(habits.count(), 1)}")
+    score = F.expr(f"1 + (reached - equal) * {TOP_SCORE} DIV {max(habits.count(), 1)}")
     floors = (
         with_running(histogram, ["measure"], ["merit"], reached=running_sum("equal"))
-        .groupBy("measure", score)
+        .groupBy("measure", score.alias("score"))
         .agg(F.min("merit").alias("floor"))
         .collect()  # at most one row per measure and score
     )
     scores = {}
     for index, (name, merit) in enumerate(merits.items()):
-        passed = [(merit >= row.floor).cast("int") for row in floors if row.measure == index]
-        scores[name] = sum(passed, F.lit(0))
+        earned = [F.when(merit >= row.floor, row.score) for row in floors if row.measure == index]
+        scores[name] = F.array_max(F.array(F.lit(1), *earned))
     return habits.withColumns(scores)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder, OwnFolder
 
+# This process's own folder under each shared root that it has used.
 _workspaces: dict[str, OwnFolder] = {}
 
 
@@ -18,15 +19,16 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh location inside this application's working space."""
-    application = spark.sparkContext.applicationId
-    if application not in _workspaces:
-        _workspaces[application] = Folder(spark, shared_root(spark)).new_subfolder("tallyhouse")
-    return f"{_workspaces[application].location}/{purpose}-{uuid4().hex}"
+    root = shared_root(spark)
+    if root not in _workspaces:
+        _workspaces[root] = Folder(spark, root).new_subfolder("tallyhouse")
+    return f"{_workspaces[root].location}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this application's working space. Frames that read from it stop working."""
-    workspace = _workspaces.pop(spark.sparkContext.applicationId, None)
-    if workspace is not None:
+def clear_scratch() -> None:
+    """Remove the working space that this process made. Frames that read from it stop working."""
+    while _workspaces:
+        _, workspace = _workspaces.popitem()
         workspace.remove()

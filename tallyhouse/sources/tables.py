@@ -1,6 +1,7 @@
 """Finding source tables by name and reading them with their declared schemas."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ class SourceTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, source_dir: SourceDir):
         self.spark = spark
-        self.folders = [source_dir] if isinstance(source_dir, str) else list(source_dir)
+        folders = [source_dir] if isinstance(source_dir, str | PathLike) else source_dir
+        self.folders = [str(folder) for folder in folders]
         self._databases: dict[str, Database] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

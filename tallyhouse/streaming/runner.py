@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.database import Change, Database
-from tallyhouse.sources.schemas import SCHEMAS, ddl
 from tallyhouse.sources.tables import SourceTables
 
 
@@ -16,21 +16,31 @@ def read_stream(tables: SourceTables, name: str, database: Database, batches: in
     """A source table as a stream that takes its present files in about `batches` micro-batches.
 
     A directory of files is read in place, and a later run picks up the files added since. Any
-    other table is cut into pieces once, which are kept in `database` for a restart to find.
+    other table is first cut into pieces, in an inbox beside the database's tables.
     """
-    spark, rows, place = tables.spark, tables[name], tables.locate(name)
-    files = rows.inputFiles()
-    if not any(f"/{name}.parquet/" in file for file in files):
-        inbox = f"{name}_inbox"
-        if inbox not in database:
-            piece_rows = math.ceil(rows.count() / batches)
-            with database.change() as change:
-                change.append(inbox, rows, maxRecordsPerFile=piece_rows)
-        (part,) = database.tables[inbox].parts
-        place, files = f"{database.folder}/{part}", database.read(inbox).inputFiles()
+    spark, rows, folder = tables.spark, tables[name], tables.locate(name)
+    if not any(f"/{name}.parquet/" in file for file in rows.inputFiles()):
+        folder = f"{database.folder}/inbox/{name}"
+        _deliver_in_pieces(rows, folder, database, batches)
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
     per_batch = max(len(files) // batches, 1)
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(place)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder)
+
+
+def _deliver_in_pieces(rows: DataFrame, inbox: str, database: Database, pieces: int) -> None:
+    """Add `rows` to the inbox as several files, unless the same source is there already.
+
+    After a stop half-way, or if the source has changed, all rows are delivered again. That is
+    harmless, because every stream ignores redeliveries.
+    """
+    size = rows.count()
+    source = repr((sorted(rows.inputFiles()), rows.columns, size))
+    step = f"deliver {sha256(source.encode()).hexdigest()}"
+    if not database.has_run(step):
+        with database.change(step):
+            writer = rows.write.mode("append").option("maxRecordsPerFile", math.ceil(size / pieces))
+            writer.parquet(inbox)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

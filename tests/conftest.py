@@ -22,13 +22,18 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # On tables this small, most time goes into describing and compiling plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC and with daylight saving, to expose any dependence on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    clear_scratch(session)
+    clear_scratch()
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -57,6 +58,16 @@ def test_conflicts_are_settled_as_if_one_by_one(spark, rows, rows_per_pass):
     assert bag(settled) == bag(brute_force.settle(rows()))
 
 
+def test_a_busy_key_with_separate_clashes_takes_two_passes(spark, monkeypatch):
+    rows = [(n, 0, n // 3 * 10 + n % 3, n // 3 * 10 + 10) for n in range(900)]
+    one_pass = Mock(wraps=intervals._settle_first_slices)
+    monkeypatch.setattr(intervals, "_settle_first_slices", one_pass)
+
+    settled = intervals.first_come_first_served(frame(spark, rows), SPAN, 50)
+    assert bag(settled) == bag(brute_force.settle(rows))
+    assert one_pass.call_count == 2
+
+
 @pytest.mark.parametrize("rows", [crowded, chain])
 def test_packing_is_valid_and_uses_the_fewest_slots(spark, rows):
     packed = records(intervals.pack(frame(spark, rows()), SPAN))

@@ -173,13 +173,22 @@ def test_segments_are_tight_and_settled(spark, large_sample):
     assert (np.diff(means[:, 2]) > 0).all()
 
 
-def test_customers_who_are_all_alike_share_one_segment(spark, extract):
+@pytest.mark.parametrize(
+    ("quantities", "expected"),
+    [
+        ([1, 1, 1], [1, 1, 1]),
+        ([9, 1, 9, 3], [3, 1, 3, 2]),
+        ([1, 10, 100, 101, 1_000, 30_000], [1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_few_kinds_of_customer_get_a_segment_each(spark, extract, quantities, expected):
     source = extract(
-        customer_profiles=[(n, None, None, None, None) for n in range(3)],
+        customer_profiles=[(n, None, None, None, None) for n in range(len(quantities))],
         products=[(1, "Lamp", Decimal(5), 0)],
-        shop_orders=[(n, n, 1, 1, None, at("01-01"), None) for n in range(3)],
+        shop_orders=[(n, n, 1, q, None, at("01-01"), None) for n, q in enumerate(quantities)],
     )
-    assert [row.segment for row in learning.segment_customers(spark, source).collect()] == [1, 1, 1]
+    rows = sorted(learning.segment_customers(spark, source).collect())
+    assert [row.segment for row in rows] == expected
 
 
 def test_planted_payments_rank_as_the_most_unusual(spark, extract):

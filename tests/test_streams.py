@@ -24,6 +24,10 @@ FEEDS = {
 PIECES = 4
 
 
+def stated_result(source, name):
+    return bag(sql(source, (Path(streaming.__file__).parent / f"{name}.sql").read_text()))
+
+
 def deliver(folder, feeds, pieces):
     """Drop some quarters of the feeds into directories, as an upstream system would."""
     tables = messy_tables(seed=1)
@@ -52,8 +56,7 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(
         with pytest.raises(StreamingQueryException, match="simulated"):
             run()
 
-    expected = bag(sql(messy, (Path(streaming.__file__).parent / f"{name}.sql").read_text()))
-    assert bag(run()) == expected != partial
+    assert bag(run()) == stated_result(messy, name) != partial
 
 
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, messy, target):
@@ -63,3 +66,12 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, messy
 
     assert bag(JOBS["stream_daily_revenue"](spark, messy, target)) == first
     assert Database(spark, target).version == database.version
+
+
+def test_a_newer_extract_adds_only_its_new_rows(spark, messy, extract, target):
+    tables = messy_tables(seed=1)
+    older = extract(**tables | {"shop_orders": tables["shop_orders"][:500]})
+    JOBS["stream_stock_levels"](spark, older, target, batches=1)
+
+    result = JOBS["stream_stock_levels"](spark, messy, target, batches=1)
+    assert bag(result) == stated_result(messy, "stream_stock_levels")

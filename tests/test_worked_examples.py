@@ -119,3 +119,15 @@ def test_one_product_that_runs_out_and_recovers(spark, extract):
             (4, "unfilled", None, 1),
         ]
     )
+
+
+def test_a_large_tie_skips_scores(spark, extract):
+    # Seven of ten customers share the lowest spend, so the next one is already in the fourth fifth.
+    quantities = [1] * 7 + [2, 3, 4]
+    source = extract(
+        customer_profiles=[(n, None, None, None, None) for n in range(10)],
+        products=[(1, "Lamp", Decimal(10), 0)],
+        shop_orders=[(n, n, 1, q, None, at("01-01"), None) for n, q in enumerate(quantities)],
+    )
+    scores = marketing.customer_rfm_scores(spark, source).select("r_score", "f_score", "m_score")
+    assert bag(scores) == bag([(1, 1, 1)] * 7 + [(1, 1, 4), (1, 1, 5), (1, 1, 5)])
