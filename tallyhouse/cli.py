@@ -14,6 +14,8 @@ from tallyhouse.sources.scratch import clear_scratch
 
 _OPTIONS = {
     int: {"type": int},
+    int | None: {"type": int},
+    tuple[int, int] | None: {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
     float: {"type": float},
     Decimal: {"type": Decimal},
     str: {},

@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's row that is greatest in `order_by`, where null is less than any value."""
-    others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(rows.columns)
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], fixed: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's row that is greatest in `order_by`, where null is less than any value.
+
+    The columns `fixed` never change for a key, and come from whichever of its rows has them.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order_by, *fixed)]
+    latest = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order_by, *others)).alias("latest"), *[F.max(n).alias(n) for n in fixed]
+    )
+    return latest.select(*keys, *fixed, "latest.*").select(rows.columns)
+
+
+def first_rows(rows: DataFrame, order_by: str, limit: int | None) -> DataFrame:
+    """The first `limit` rows by a unique column, or all rows if there is no limit."""
+    return rows if limit is None else rows.orderBy(order_by).limit(limit)
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cutting the ordered rows of busy keys into slices of about equal size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ LAST_SLICE = "_last_slice"
 # Several slices per shuffle partition, so that hashing them evens out the partitions.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
+_BUDGET_PER_THINNING = 128
 
 
 def slice_budget(rows: DataFrame) -> int:
@@ -35,30 +37,38 @@ def with_slices(
     sliced = lookup(rows, cuts, keys).withColumns(
         {
             "_position": F.struct(*order_by),
-            SLICE: F.lit(0),
+            "_passed": F.lit(0),
             LAST_SLICE: F.zeroifnull(F.array_size("_cuts")),
         }
     )
     # A binary search for the number of cuts at or before the row, one projection per step.
     for bit in reversed(range((budget - 1).bit_length())):
-        ahead = f"{SLICE} + {1 << bit}"
-        step = F.expr(f"if(try_element_at(_cuts, {ahead}) <= _position, {ahead}, {SLICE})")
-        sliced = sliced.withColumn(SLICE, step)
-    return sliced.drop("_cuts", "_position")
+        ahead = f"_passed + {1 << bit}"
+        step = F.expr(f"if(try_element_at(_cuts, {ahead}) <= _position, {ahead}, _passed)")
+        sliced = sliced.withColumn("_passed", step)
+    # Exploding a single value changes no row. It stops the optimizer from inlining the steps into
+    # one another when the slice is joined or filtered on, which would take exponential time.
+    return sliced.select(*rows.columns, F.explode(F.array("_passed")).alias(SLICE), LAST_SLICE)
 
 
 def _cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], budget: int) -> DataFrame:
     """The sorted positions at which each busy key starts a new slice.
 
-    Rows are hashed into a fixed number of lots, and each lot yields its row with the lowest hash.
-    That is a uniform sample of known size, drawn in one pass and without counting first.
+    Rows are hashed into lots, and a fixed number of lots yield their row with the lowest hash.
+    That is a uniform sample of bounded size, drawn in one pass and without counting first. The
+    larger the budget, the more lots stay unused, so that each task sends only a few of its rows.
     """
     columns = [*keys, *order_by]
+    used_lots = budget * SAMPLES_PER_SLICE
+    all_lots = used_lots * math.ceil(budget / _BUDGET_PER_THINNING)
     sample = (
         rows.withColumn("_draw", F.xxhash64(*columns))
-        .groupBy(F.pmod("_draw", F.lit(budget * SAMPLES_PER_SLICE)))
+        .withColumn("_lot", F.pmod("_draw", F.lit(all_lots)))
+        .groupBy("_lot")
         .agg(*[F.min_by(name, "_draw").alias(name) for name in columns])
     )
+    if all_lots > used_lots:
+        sample = sample.where(F.col("_lot") < used_lots)
     positions = F.sort_array(F.collect_list(F.struct(*order_by)))
     spaced = F.expr(f"filter(_sample, (cut, i) -> i > 0 AND i % {SAMPLES_PER_SLICE} = 0)")
     return (

@@ -1,7 +1,8 @@
 """Filling a new shop, one table at a time or all in one run.
 
 Every step is published on its own and knows whether it has been, so a stopped run resumes without
-doubling a row, an id or a stock change.
+doubling a row, an id or a stock change. The loads take their whole sources, unless they are given
+limits in order to make a small demonstration shop.
 """
 
 from datetime import datetime
@@ -16,6 +17,7 @@ from tallyhouse.plans import EXTRACT_TIME
 from tallyhouse.plans.loads.feeds import replenish
 from tallyhouse.plans.outcomes import stack_tables, with_stock
 from tallyhouse.shop import orders, seeding, stock
+from tallyhouse.shop.seeding import IdRange
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schemas import ID
 from tallyhouse.sources.tables import SourceDir, SourceTables
@@ -24,9 +26,6 @@ ADDRESSES = catalog.ADDRESSES.traced_by(source_id=ID)
 PRODUCTS = catalog.PRODUCTS.traced_by(pair_number=ID, line_count="bigint")
 SNAPSHOT = "order_snapshot"
 
-# The customers whose starter order is for the bulk quantity, both ends included.
-BULK_BUYERS = (100, 130)
-
 # The summary of a full load: a label, and its table's name, id column and quantity column.
 _SUMMARY = {
     "customers": (catalog.CUSTOMERS.name, "customer_id", None),
@@ -57,31 +56,38 @@ def derive_customers(
     source_dir: SourceDir,
     target_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
+    max_derived: int | None = None,
 ) -> DataFrame:
     """Add a lookalike of every source person as a further customer, under an unused id."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     profiles = tables["customer_profiles"]
-    derived = seeding.lookalikes(seeding.people(tables["contacts"], profiles))
+    derived = seeding.lookalikes(seeding.people(tables["contacts"], profiles), max_derived)
     last_source_id = greatest_id(profiles, "customer_id")
     _add_customers(database, derived, "derived", as_of, after_id=last_source_id)
     return _customer_outcome(database, "derived")
 
 
 def load_addresses(
-    spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: SourceDir,
+    target_dir: str | None = None,
+    max_addresses: int | None = None,
 ) -> DataFrame:
     """Load the outside database's addresses, giving the n-th to customer n."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    _add_addresses(database, tables, tables["customer_profiles"])
+    _add_addresses(database, tables, tables["customer_profiles"], max_addresses)
     return load_outcome(database, ADDRESSES)
 
 
 def load_products(
-    spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: SourceDir,
+    target_dir: str | None = None,
+    max_products: int | None = None,
 ) -> DataFrame:
     """Load a catalogue from the outside database's product names and sales prices."""
     database = Database(spark, target_dir)
-    _add_products(database, SourceTables(spark, source_dir))
+    _add_products(database, SourceTables(spark, source_dir), max_products)
     return load_outcome(database, PRODUCTS).select(
         "pair_number",
         "product_id",
@@ -98,6 +104,7 @@ def generate_orders(
     source_dir: SourceDir,
     target_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
+    buyers: IdRange | None = None,
 ) -> DataFrame:
     """Give every customer a starter order, and deduct the valid ones from stock.
 
@@ -105,7 +112,7 @@ def generate_orders(
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     products = database.read_or("products", tables["products"])
-    _add_starter_orders(database, tables["customer_profiles"], products, as_of)
+    _add_starter_orders(database, tables["customer_profiles"], products, as_of, buyers)
     return with_stock(load_outcome(database, catalog.ORDERS), database, "stock_left").select(
         "customer_id",
         "order_id",
@@ -137,16 +144,20 @@ def load_shop_database(
     source_dir: SourceDir,
     target_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
+    max_derived: int | None = None,
+    max_addresses: int | None = None,
+    max_products: int | None = None,
+    buyers: IdRange | None = None,
 ) -> DataFrame:
     """Run all loads of a new shop, each on what the earlier ones accepted; sum up its tables."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     people = seeding.people(tables["contacts"], tables["customer_profiles"])
     _add_customers(database, people, "loaded", as_of)
-    _add_customers(database, seeding.lookalikes(people), "derived", as_of)
+    _add_customers(database, seeding.lookalikes(people, max_derived), "derived", as_of)
     customers = database.read(catalog.CUSTOMERS.name)
-    _add_addresses(database, tables, customers)
-    _add_products(database, tables)
-    _add_starter_orders(database, customers, database.read("products"), as_of)
+    _add_addresses(database, tables, customers, max_addresses)
+    _add_products(database, tables, max_products)
+    _add_starter_orders(database, customers, database.read("products"), as_of, buyers)
     starter_orders, products = database.read(catalog.ORDERS.name), database.read("products")
     _freeze_orders(database, SNAPSHOT, starter_orders, products, as_of)
     replenish(database, starter_orders, products, as_of)
@@ -178,28 +189,34 @@ def _customer_outcome(database: Database, origin: str) -> DataFrame:
     return load_outcome(database, catalog.CUSTOMERS).where(F.col("origin") == origin).drop("origin")
 
 
-def _add_addresses(database: Database, tables: SourceTables, customers: DataFrame) -> None:
+def _add_addresses(
+    database: Database, tables: SourceTables, customers: DataFrame, limit: int | None
+) -> None:
     if database.has_run("seed addresses"):
         return
-    staged = seeding.addresses(tables["customer"], tables["nation"], tables["region"])
+    staged = seeding.addresses(tables["customer"], tables["nation"], tables["region"], limit)
     with database.change("seed addresses") as change:
         insert(change, ADDRESSES, staged, parents={"customer_profiles": customers})
 
 
-def _add_products(database: Database, tables: SourceTables) -> None:
+def _add_products(database: Database, tables: SourceTables, limit: int | None) -> None:
     if database.has_run("seed products"):
         return
-    staged = seeding.catalogue(tables["part"], tables["lineitem"])
+    staged = seeding.catalogue(tables["part"], tables["lineitem"], limit)
     with database.change("seed products") as change:
         insert(change, PRODUCTS, staged, number_by=["pair_number"])
 
 
 def _add_starter_orders(
-    database: Database, customers: DataFrame, products: DataFrame, as_of: datetime
+    database: Database,
+    customers: DataFrame,
+    products: DataFrame,
+    as_of: datetime,
+    buyers: IdRange | None,
 ) -> None:
     if database.has_run("seed orders"):
         return
-    staged = seeding.starter_orders(customers, BULK_BUYERS, as_of)
+    staged = seeding.starter_orders(customers, as_of, buyers)
     parents = {"customer_profiles": customers, "products": products}
     with database.change("seed orders") as change:
         inserted = insert(

@@ -9,15 +9,21 @@ from tallyhouse.functions.dates import add_weeks, add_years, current_time
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.text import concat_values
 from tallyhouse.operators.numbering import join_by_position, number_rows
+from tallyhouse.operators.ranking import first_rows
 from tallyhouse.sources.scratch import materialize
 
-FIRST_OPENING_STOCK = 100
-_PRICE_ORDER = ("l_partkey", "unit_price")
+# The first and last of some ids, both included.
+IdRange = tuple[int, int]
 
-# What a starter order looks like: the first product ordered, and the usual and bulk quantities.
+# What a new shop starts with: the first product's stock, the first product ordered, the usual and
+# the bulk quantity of a starter order, and the customers who order in bulk.
+FIRST_OPENING_STOCK = 100
 FIRST_STARTER_PRODUCT = 2
 STARTER_QUANTITY = 2
 BULK_QUANTITY = 3
+BULK_BUYERS = (100, 130)
+
+_PRICE_ORDER = ("l_partkey", "unit_price")
 
 
 def people(contacts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -34,9 +40,9 @@ def people(contacts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def lookalikes(staged_people: DataFrame) -> DataFrame:
+def lookalikes(staged_people: DataFrame, limit: int | None = None) -> DataFrame:
     """A second, distinguishable customer for each of the `people`."""
-    return staged_people.withColumns(
+    return first_rows(staged_people, "source_id", limit).withColumns(
         {
             "first_name": F.col("last_name"),
             "last_name": F.col("first_name"),
@@ -46,7 +52,9 @@ def lookalikes(staged_people: DataFrame) -> DataFrame:
     )
 
 
-def addresses(streets: DataFrame, states: DataFrame, countries: DataFrame) -> DataFrame:
+def addresses(
+    streets: DataFrame, states: DataFrame, countries: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Source addresses with their state and country; the n-th goes to customer n."""
     places = states.join(countries, F.col("n_regionkey") == F.col("r_regionkey"))
     flat = streets.join(places, F.col("c_nationkey") == F.col("n_nationkey")).select(
@@ -56,12 +64,12 @@ def addresses(streets: DataFrame, states: DataFrame, countries: DataFrame) -> Da
         F.col("n_name").alias("state_name"),
         F.col("r_name").alias("country_name"),
     )
-    return number_rows(flat, ["source_id"], "customer_id").rows
+    return number_rows(first_rows(flat, "source_id", limit), ["source_id"], "customer_id").rows
 
 
-def catalogue(source_products: DataFrame, sales_lines: DataFrame) -> DataFrame:
+def catalogue(parts: DataFrame, sales_lines: DataFrame, limit: int | None = None) -> DataFrame:
     """Products made by pairing the n-th source name with the n-th price that a product sold at."""
-    names = source_products.select("p_partkey", F.col("p_name").alias("product_name"))
+    names = first_rows(parts, "p_partkey", limit).withColumnRenamed("p_name", "product_name")
     prices = _leading_prices(sales_lines, names.count())
     pairs = join_by_position(names, prices, ["p_partkey"], _PRICE_ORDER, "pair_number")
     opening_stock = F.col("pair_number") + (FIRST_OPENING_STOCK - 1)
@@ -91,16 +99,14 @@ def _leading_prices(sales_lines: DataFrame, needed: int) -> DataFrame:
 
 
 def starter_orders(
-    customers: DataFrame, bulk_buyers: tuple[int, int], as_of: datetime | None = None
+    customers: DataFrame, as_of: datetime | None = None, buyers: IdRange | None = None
 ) -> DataFrame:
-    """One order per customer, each for the next product: placed a week ago, due in two weeks.
-
-    Customers with an id in the range `bulk_buyers` order the bulk quantity.
-    """
-    numbered = number_rows(
-        customers.select("customer_id"), ["customer_id"], "product_id", FIRST_STARTER_PRODUCT
-    )
-    in_bulk = F.col("customer_id").between(*bulk_buyers)
+    """One order per customer, each for the next product: placed a week ago, due in two weeks."""
+    ids = customers.select("customer_id")
+    if buyers is not None:
+        ids = ids.where(F.col("customer_id").between(*buyers))
+    numbered = number_rows(ids, ["customer_id"], "product_id", FIRST_STARTER_PRODUCT)
+    in_bulk = F.col("customer_id").between(*BULK_BUYERS)
     return numbered.rows.withColumns(
         {
             "product_quantity": F.when(in_bulk, BULK_QUANTITY).otherwise(STARTER_QUANTITY),

@@ -17,12 +17,14 @@ VERSION = "_version"
 class MergeRule:
     """A key's rows are added up in the columns `summed`, or else the latest one holds.
 
-    The latest row is the one greatest in `order`, and among equals that of the last batch. If its
-    flag `removed_by` is true, the key is no longer in the table.
+    The latest row is the one greatest in `order`, and among equals that of the last batch. It may
+    leave the columns `fixed` null to keep their values. If its flag `removed_by` is true, the key
+    is no longer in the table.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ()
+    fixed: Sequence[str] = ()
     summed: Sequence[str] = ()
     removed_by: str | None = None
 
@@ -31,7 +33,8 @@ class MergeRule:
         if self.summed:
             sums = [F.sum(name).alias(name) for name in self.summed]
             return rows.groupBy(*self.key).agg(*sums, F.max(VERSION).alias(VERSION))
-        return self._without_removed(latest_per_key(rows, self.key, [*self.order, VERSION]))
+        latest = latest_per_key(rows, self.key, [*self.order, VERSION], self.fixed)
+        return self._without_removed(latest)
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """What readers see of a table that holds each key once."""

@@ -50,19 +50,16 @@ def booking_upsert_writer(
     Rows of the copy are ranked by the time of their update, not by their batch, so a late older
     update never replaces a newer one.
     """
-    rule = MergeRule(["booking_id"], order=UPDATE_ORDER)
+    rule = MergeRule(["booking_id"], order=UPDATE_ORDER, fixed=["booking_placement_date"])
     initial = bookings.withColumns(
         {"update_id": F.lit(None).cast(ID), "updated_at": F.lit(None).cast(TIME)}
     )
     if BOOKINGS not in database:
         with database.change() as change:
             change.merge(BOOKINGS, initial, rule)
-    placed = bookings.select("booking_id", "booking_placement_date")
 
     def store(change: Change, batch: DataFrame) -> None:
-        latest = latest_per_key(batch, ["booking_id"], UPDATE_ORDER)
-        rows = latest.join(placed, "booking_id", "left").select(initial.columns)
-        change.merge(BOOKINGS, rows, rule)
+        change.merge(BOOKINGS, latest_per_key(batch, rule.key, rule.order), rule)
 
     return publish_batches(updates, database, BOOKINGS, store)
 

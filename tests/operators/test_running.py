@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import running
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, with_slices
-from tests.support import bag, records
+from tests.support import bag, plan_of, records
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,20 @@ def test_a_busy_key_is_cut_evenly_and_others_are_left_whole(spark):
     assert all(index == last == 0 for key, index, last, _ in sizes if key != 0)
 
 
+def test_a_large_budget_still_gives_ordered_slices(spark):
+    rows = spark.range(50_000).selectExpr("id", "id % 2 AS key")
+    sliced = with_slices(rows, ["key"], ["id"], 4_000)
+    indexes = [index for _, index in sorted(records(sliced.where("key = 0").select("id", SLICE)))]
+    assert indexes == sorted(indexes) and len(set(indexes)) > 20
+
+
+def test_planning_stays_quick_for_a_large_cluster(rows, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    started = time.monotonic()
+    plan_of(running.with_running(rows, ["key"], ["id"], number=running.running_count()))
+    assert time.monotonic() - started < 15
+
+
 def test_slices_do_not_depend_on_partitioning(rows):
     one, other = (with_slices(rows.repartition(n), ["key"], ["time", "id"]) for n in (1, 7))
     assert bag(one) == bag(other)

@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans.hotel import accounts, front_desk
+from tallyhouse.plans.loads.new_shop import load_shop_database
 from tallyhouse.plans.shop import inventory, marketing, sales
 from tallyhouse.plans.upkeep.bookings import daily_cancellation_sweep
+from tallyhouse.sources.database import Database
 from tests.support import at, bag, records, write_extract
 
 
@@ -131,3 +133,30 @@ def test_a_large_tie_skips_scores(spark, extract):
     )
     scores = marketing.customer_rfm_scores(spark, source).select("r_score", "f_score", "m_score")
     assert bag(scores) == bag([(1, 1, 1)] * 7 + [(1, 1, 4), (1, 1, 5), (1, 1, 5)])
+
+
+def test_a_small_shop_quarantines_what_its_sizes_leave_over(spark, extract, target):
+    # The people and places are made up for the test.
+    born = at("1980-02-29")
+    source = extract(
+        contacts=[(n, "Ada", None, "Bo", "555", "ada@example.test") for n in range(290)],
+        customer_profiles=[(n, n, "F", born, None) for n in range(290)],
+        region=[(0, "Aland")],
+        nation=[(0, "North", 0)],
+        customer=[(n, "1 Elm Row", 0, "Ville") for n in range(400)],
+        part=[(n, "bolt") for n in range(80)],
+        lineitem=[(n, n % 70, 9.5) for n in range(2_000)],
+    )
+    summary = load_shop_database(
+        spark, source, target, max_derived=1, max_addresses=300, max_products=50, buyers=(200, 249)
+    )
+    assert records(summary) == [
+        ("customers", 291, 1, 291, None),
+        ("addresses", 291, 1, 291, None),
+        ("products", 50, 1, 50, sum(range(100, 150))),
+        *[(table, 49, 100, 148, 98) for table in ("orders", "order_snapshot", "purchases")],
+    ]
+    database = Database(spark, target)
+    homeless = database.read("customer_addresses_quarantine").select("customer_id")
+    assert sorted(records(homeless)) == [(n,) for n in range(292, 301)]
+    assert column(database.read("shop_orders_quarantine"), "customer_id", "product_id") == {249: 51}
