@@ -24,12 +24,22 @@ CHANGEABLE = ("room_id", "client_id", "entry_date", "exit_date")
 UPDATE_ORDER = ("updated_at", "update_id")
 
 
-def merge_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every booking as its latest update leaves it, with that `update_id` if there is one."""
-    winners = latest_per_key(updates, ["booking_id"], UPDATE_ORDER).select(
-        "booking_id", F.struct("update_id", *CHANGEABLE).alias("update")
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each booking's latest update."""
+    return latest_per_key(updates, ["booking_id"], UPDATE_ORDER)
+
+
+def merge_updates(bookings: DataFrame, updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The bookings after new `updates`, except where one that was `applied` earlier is newer.
+
+    The earlier ones are not applied again, which would undo whatever changed a booking since.
+    """
+    contenders = updates.withColumn("is_new", F.lit(True)).unionByName(
+        applied.select("booking_id", *UPDATE_ORDER), allowMissingColumns=True
     )
-    return _apply_update(bookings.join(winners, "booking_id", "left"))
+    winners = winning_updates(contenders).where("is_new")
+    changes = winners.select("booking_id", F.struct(*CHANGEABLE).alias("update"))
+    return _apply_update(bookings.join(changes, "booking_id", "left")).select(bookings.columns)
 
 
 def versions(bookings: DataFrame, updates: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def payments_as_booked(
     return with_cost(_apply_update(matched.join(bookings, "booking_id")), rates).select(
         "confirmation_id",
         "booking_id",
-        "update_id",
+        "update.update_id",
         "room_id",
         "entry_date",
         "exit_date",
@@ -99,4 +109,4 @@ def _apply_update(rows: DataFrame) -> DataFrame:
     """Overwrite the changeable values from the struct `update`, where there is one."""
     updated = F.isnotnull("update")
     values = {n: F.when(updated, F.col(f"update.{n}")).otherwise(F.col(n)) for n in CHANGEABLE}
-    return rows.withColumns({**values, "update_id": F.col("update.update_id")}).drop("update")
+    return rows.withColumns(values)

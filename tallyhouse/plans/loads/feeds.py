@@ -1,8 +1,8 @@
 """Taking the shop's daily feeds into its tables.
 
-Rows and their effect on stock are published together. Stock starts from the source's product
-table and from then on lives in the target. With `strict`, one bad row fails the load and nothing
-is written.
+Rows and their effect on stock are published together. Products and customers are those of the
+target once it has any, and until then those of the source. With `strict`, one bad row fails the
+load and nothing is written.
 """
 
 from dataclasses import replace
@@ -32,12 +32,11 @@ def intake_orders(
 ) -> DataFrame:
     """Take in the order feed: store each good order once and deduct it from stock."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    products = database.read_or("products", tables["products"])
-    parents = {"customer_profiles": tables["customer_profiles"], "products": products}
+    current = tables.behind(database)
     with database.change() as change:
         batch = not_yet_loaded(database, catalog.ORDERS, tables.once("shop_orders"), "order_id")
-        inserted = insert(change, catalog.ORDERS, batch, parents=parents, strict=strict)
-        change.replace("products", stock.deduct(products, inserted))
+        inserted = insert(change, catalog.ORDERS, batch, parents=current, strict=strict)
+        change.replace("products", stock.deduct(current["products"], inserted))
     outcome = with_stock(load_outcome(database, catalog.ORDERS), database, "stock_left")
     return outcome.select("order_id", "product_id", "product_quantity", REJECT_REASON, "stock_left")
 
@@ -47,12 +46,11 @@ def intake_purchases(
 ) -> DataFrame:
     """Take in the purchase feed: store each good purchase once and add it to stock."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table = catalog.PURCHASES
-    products = database.read_or("products", tables["products"])
+    table, current = catalog.PURCHASES, tables.behind(database)
     with database.change() as change:
         batch = not_yet_loaded(database, table, tables.once("purchases"), "transaction_id")
-        inserted = insert(change, table, batch, parents={"products": products}, strict=strict)
-        change.replace("products", stock.restock(products, inserted))
+        inserted = insert(change, table, batch, parents=current, strict=strict)
+        change.replace("products", stock.restock(current["products"], inserted))
     added = (
         database.read(table.name)
         .groupBy("product_id")
@@ -88,8 +86,8 @@ def intake_addresses(
     step = f"intake addresses {batch_name or ', '.join(tables.folders)}"
     if not database.has_run(step):
         with database.change(step) as change:
-            staged = tables["customer_addresses"]
-            insert(change, catalog.ADDRESSES, staged, parents=tables, strict=strict)
+            staged, current = tables["customer_addresses"], tables.behind(database)
+            insert(change, catalog.ADDRESSES, staged, parents=current, strict=strict)
     return load_outcome(database, catalog.ADDRESSES)
 
 
@@ -101,7 +99,7 @@ def replenish_from_orders(
 ) -> DataFrame:
     """Buy back what every order took, with one new purchase per order."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    products = database.read_or("products", tables["products"])
+    products = tables.behind(database)["products"]
     replenish(database, tables["shop_orders"], products, as_of, tables.once("purchases"))
     proposed = load_outcome(database, REPLENISHMENTS).where(F.isnotnull("order_id"))
     return with_stock(proposed, database, "stock_after").select(

@@ -1,7 +1,8 @@
 """Loading the hotel's tables.
 
 Each load skips the source rows that an earlier run has accepted or rejected, so it can be rerun
-on the same or a grown source. With `strict`, one bad row fails the load and nothing is written.
+on the same or a grown source. Parents are looked up in the target if it has their table, and else
+in the source. With `strict`, one bad row fails the load and nothing is written.
 """
 
 from dataclasses import replace
@@ -45,11 +46,11 @@ def intake_bookings(
 ) -> DataFrame:
     """Take in a batch of bookings under new ids; `source_id` keeps the old one."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table = RENUMBERED_BOOKINGS
+    table, current = RENUMBERED_BOOKINGS, tables.behind(database)
     bookings = tables["bookings"].withColumnRenamed("booking_id", "source_id")
     with database.change() as change:
         batch = not_yet_loaded(database, table, bookings, "source_id")
-        insert(change, table, batch, parents=tables, number_by=["source_id"], strict=strict)
+        insert(change, table, batch, parents=current, number_by=["source_id"], strict=strict)
     return load_outcome(database, table)
 
 
@@ -58,10 +59,10 @@ def intake_payments(
 ) -> DataFrame:
     """Take in the payment feed, storing each good payment once."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    payments = tables.once("booking_payments")
+    payments, current = tables.once("booking_payments"), tables.behind(database)
     with database.change() as change:
         batch = not_yet_loaded(database, catalog.PAYMENTS, payments, "confirmation_id")
-        insert(change, catalog.PAYMENTS, batch, parents=tables, strict=strict)
+        insert(change, catalog.PAYMENTS, batch, parents=current, strict=strict)
     return load_outcome(database, catalog.PAYMENTS)
 
 

@@ -111,7 +111,7 @@ def generate_orders(
     The orders are staged in a new table each time, so nothing left by a stopped run is read.
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    products = database.read_or("products", tables["products"])
+    products = tables.behind(database)["products"]
     _add_starter_orders(database, tables["customer_profiles"], products, as_of, buyers)
     return with_stock(load_outcome(database, catalog.ORDERS), database, "stock_left").select(
         "customer_id",

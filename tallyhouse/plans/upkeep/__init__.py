@@ -1 +1,6 @@
-"""Jobs that change or remove the rows of stored tables."""
+"""Jobs that change or remove the rows of stored tables.
+
+They read the current tables from `source_dir` and publish their next state in `target_dir`.
+Listing the target first among the sources makes a job work in place. The jobs that take in the
+update feed work like loads instead: they build on the target's tables as soon as it has them.
+"""

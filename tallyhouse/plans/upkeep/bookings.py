@@ -1,10 +1,7 @@
-"""Changing the stored bookings.
-
-Each job reads the current tables from `source_dir` and publishes their next state in
-`target_dir`. Listing the target first among the sources makes a job work in place.
-"""
+"""Changing the stored bookings and their cancellation log."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +39,16 @@ def daily_cancellation_sweep(
     swept again.
     """
     folder = Database(spark, target_dir).folder
-    database = with_retries(
-        lambda: _sweep(SourceTables(spark, source_dir), Database(spark, folder), as_of),
-        retries,
-        retry_seconds,
-    )
-    swept = with_match_flag(database.read("bookings"), database.read(LAST_SWEPT), "swept")
-    return swept.join(database.read(LOG), "booking_id", "left")
+    attempt = partial(_sweep, spark, source_dir, folder, as_of)
+    database = with_retries(attempt, retries, retry_seconds)
+    bookings = database.read("bookings").select(*catalog.BOOKINGS.columns)
+    log = database.read(LOG).select(*catalog.CANCELLATIONS.columns)
+    swept = with_match_flag(bookings, database.read(LAST_SWEPT), "swept")
+    return swept.join(log, "booking_id", "left")
 
 
-def _sweep(tables: SourceTables, database: Database, as_of: datetime) -> Database:
+def _sweep(spark: SparkSession, source_dir: SourceDir, folder: str, as_of: datetime) -> Database:
+    tables, database = SourceTables(spark, source_dir, all_columns=True), Database(spark, folder)
     step = f"sweep {as_of.isoformat()}"
     if database.has_run(step):
         return database
@@ -61,7 +58,8 @@ def _sweep(tables: SourceTables, database: Database, as_of: datetime) -> Databas
         change.replace(LAST_SWEPT, due.select("booking_id"))
         swept = change.read(LAST_SWEPT)
         change.replace("bookings", cancellations.cancel(bookings, swept))
-        change.replace(LOG, log.unionByName(cancellations.new_log_rows(swept, log, as_of)))
+        entries = cancellations.new_log_rows(swept, log, as_of)
+        change.replace(LOG, log.unionByName(entries, allowMissingColumns=True))
     return database
 
 
@@ -110,16 +108,20 @@ def apply_booking_updates(
     """Merge a batch of changes into the bookings; each booking's latest valid change wins.
 
     Accepted changes are kept in the target, so one that arrives late in another batch still loses
-    to a newer one.
+    to a newer one. Returns every booking, with the id of its winning change.
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table = catalog.BOOKING_UPDATES
+    table, current = catalog.BOOKING_UPDATES, tables.behind(database)
     with database.change() as change:
         batch = not_yet_loaded(database, table, tables.once(table.name), "update_id")
-        insert(change, table, batch, parents=tables, strict=strict)
-        valid = change.read(table.name)
-        change.replace("bookings", history.merge_updates(tables["bookings"], valid))
-    return database.read("bookings")
+        valid = insert(change, table, batch, parents=current, strict=strict)
+        applied = database.read_or(table.name, valid.limit(0))
+        change.replace("bookings", history.merge_updates(current["bookings"], valid, applied))
+    winners = history.winning_updates(
+        database.read(table.name).select("booking_id", *history.UPDATE_ORDER)
+    )
+    merged = database.read("bookings").join(winners, "booking_id", "left")
+    return merged.select(*catalog.BOOKINGS.columns, "update_id")
 
 
 def purge_bookings_restricted(
@@ -129,7 +131,8 @@ def purge_bookings_restricted(
     cutoff: datetime = datetime(2023, 7, 1),
 ) -> DataFrame:
     """Delete the bookings placed before `cutoff`, unless a payment or the log points at them."""
-    tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    tables = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     bookings = tables["bookings"]
     requested = F.col("booking_placement_date") < timestamp(cutoff)
     old = bookings.where(requested).select("booking_id")

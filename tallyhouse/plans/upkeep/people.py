@@ -41,7 +41,8 @@ def delete_customers_cascade(
 
     Returns how many rows each customer id has in each of the three tables afterwards.
     """
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     names = ("customer_profiles", "shop_orders", "customer_addresses")
     tables = {name: source.once(name) for name in names}
     keys = materialize(customers.lapsed(tables["customer_profiles"], source["shop_orders"], cutoff))
@@ -62,7 +63,8 @@ def delete_clients_keep_history(
     The bookings move to a new placeholder contact, and the payments lose their payer. Returns the
     client of every row of the three tables afterwards.
     """
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     names = ("contacts", "bookings", "booking_payments")
     step = f"delete clients before {cutoff.isoformat()}"
     if not database.has_run(step):
@@ -92,7 +94,8 @@ def merge_duplicate_clients(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
 ) -> DataFrame:
     """Merge each person's registrations into the first, and list every row that changes hands."""
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     contacts = source["contacts"]
     with database.change() as change:
         change.replace(MERGED_CONTACTS, clients.retired_ids(contacts))

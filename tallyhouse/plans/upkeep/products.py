@@ -20,7 +20,8 @@ def delete_products_restricted(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
 ) -> DataFrame:
     """Delete every product that no order holds; its purchases stay, without a product."""
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     tables = {"products": source["products"], "purchases": source.once("purchases")}
     requested = tables["products"].select("product_id")
     keys = materialize(deletable(source, catalog.SHOP, "products", requested))

@@ -19,7 +19,8 @@ def renumber_products_cascade(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
 ) -> DataFrame:
     """Number the products from 1 by name, in orders and purchases too."""
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     return _renumber(source, database, "products", "product_name")
 
 
@@ -27,7 +28,8 @@ def renumber_customers_cascade(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
 ) -> DataFrame:
     """Number the customers from 1 by sign-up date, undated first, in orders and addresses too."""
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     return _renumber(source, database, "customer_profiles", "sign_up_date")
 
 

@@ -23,7 +23,8 @@ def reprice_rooms(
     factor: Decimal = Decimal("1.1"),
 ) -> DataFrame:
     """Change the day price of some room types, and show every booking whose cost moves with it."""
-    tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    tables = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     structures = tables["room_structures"]
     with database.change() as change:
         change.replace("room_structures", pricing.reprice(structures, room_types, factor))
@@ -36,7 +37,8 @@ def delete_rooms_restricted(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
 ) -> DataFrame:
     """Delete the rooms that were never booked, and then the structures left without a room."""
-    source, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    source = SourceTables(spark, source_dir, all_columns=True)
+    database = Database(spark, target_dir)
     tables = {name: source[name] for name in ("bookings", "rooms", "room_structures")}
     outcomes = {}
     with database.change() as change:

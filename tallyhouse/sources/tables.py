@@ -17,19 +17,24 @@ class SourceTables(Mapping[str, DataFrame]):
 
     A folder is either an extract, with a `<table>.parquet` file or directory per table, or a
     database written by an earlier job. That is how one job's output becomes the next one's input.
+
+    Loads add columns that tell where a row came from. A job that writes a table back asks for
+    `all_columns`, so that these are not lost.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: SourceDir):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, source_dir: SourceDir, all_columns: bool = False):
         folders = [source_dir] if isinstance(source_dir, str | PathLike) else source_dir
+        self.spark = spark
         self.folders = [str(folder) for folder in folders]
+        self._all_columns = all_columns
         self._databases: dict[str, Database] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         place = self.locate(name)
-        if isinstance(place, Database):
-            return place.read(name).select(*SCHEMAS[name])
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(place)
+        if not isinstance(place, Database):
+            return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(place)
+        rows = place.read(name)
+        return rows if self._all_columns else rows.select(*SCHEMAS[name])
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -41,14 +46,18 @@ class SourceTables(Mapping[str, DataFrame]):
         """A table without redeliveries, which only the feeds have."""
         return self[name].distinct() if name in FEEDS else self[name]
 
+    def behind(self, database: Database) -> "SourceTables":
+        """The tables as a load into `database` sees them: its own, or else those of the source."""
+        return SourceTables(self.spark, [database.folder, *self.folders], all_columns=True)
+
     def locate(self, name: str) -> str | Database:
         """The path of a table's extract, or the database that holds it."""
         for folder in self.folders:
-            if Folder(self.spark, folder).holds(f"{name}.parquet"):
-                return f"{folder}/{name}.parquet"
             # Opened once, so that all its tables are read from the same version.
             if folder not in self._databases:
                 self._databases[folder] = Database(self.spark, folder)
             if name in self._databases[folder]:
                 return self._databases[folder]
+            if Folder(self.spark, folder).holds(f"{name}.parquet"):
+                return f"{folder}/{name}.parquet"
         raise FileNotFoundError(f"No table {name} in {', '.join(self.folders)}")
