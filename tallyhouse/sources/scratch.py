@@ -27,7 +27,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh location inside this application's working space."""
     root = shared_root(spark)
     if root not in _workspaces:
-        _workspaces[root] = Folder(spark, root).new_subfolder("tallyhouse")
+        _workspaces.setdefault(root, Folder(spark, root).new_subfolder("tallyhouse"))
     return f"{_workspaces[root].location}/{purpose}-{uuid4().hex}"
 
 

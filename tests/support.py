@@ -1,7 +1,9 @@
 """Building small extracts and comparing results."""
 
+import inspect
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -71,3 +73,16 @@ def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def run_cases(request, run):
+    """Call `run` for each selected test that uses the requesting fixture, several at a time.
+
+    A job on small tables keeps one or two cores busy, so this shortens the suite a lot. `run` takes
+    the tests' parameters. Returns its finished futures by those parameters.
+    """
+    names = list(inspect.signature(run).parameters)
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [tuple(item.callspec.params[name] for name in names) for item in users]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(run, *case) for case in cases}

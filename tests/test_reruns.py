@@ -10,7 +10,7 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.sources.database import Database
 from tests.messy import messy_tables
-from tests.support import at, bag, contents, records
+from tests.support import at, bag, contents, records, run_cases
 
 JOBS = all_jobs()
 
@@ -19,13 +19,24 @@ def jobs_with(parameter):
     return [name for name, job in JOBS.items() if parameter in inspect.signature(job).parameters]
 
 
-@pytest.mark.parametrize("name", [n for n in jobs_with("target_dir") if "stream" not in n])
-def test_a_second_run_changes_nothing(spark, messy, target, name):
-    first = bag(JOBS[name](spark, messy, target))
-    stored = contents(Database(spark, target))
+@pytest.fixture(scope="module")
+def repeated_runs(request, spark, messy, tmp_path_factory):
+    targets = tmp_path_factory.mktemp("targets")
+
+    def run_twice(name):
+        target = str(targets / name)
+        return [
+            (bag(JOBS[name](spark, messy, target)), contents(Database(spark, target)))
+            for _ in range(2)
+        ]
+
+    return run_cases(request, run_twice)
 
-    assert bag(JOBS[name](spark, messy, target)) == first
-    assert contents(Database(spark, target)) == stored
+
+@pytest.mark.parametrize("name", [n for n in jobs_with("target_dir") if "stream" not in n])
+def test_a_second_run_changes_neither_the_result_nor_the_tables(repeated_runs, name):
+    first, second = repeated_runs[(name,)].result()
+    assert second == first
 
 
 @pytest.mark.parametrize("name", jobs_with("strict"))

@@ -7,7 +7,7 @@ import pytest
 
 import tallyhouse
 from tallyhouse.jobs import all_jobs
-from tests.support import bag, plan_of, sql
+from tests.support import bag, plan_of, run_cases, sql
 
 JOBS = all_jobs()
 STATEMENTS = {file.stem: file for file in sorted(Path(tallyhouse.__file__).parent.rglob("*.sql"))}
@@ -15,21 +15,36 @@ STATEMENTS = {file.stem: file for file in sorted(Path(tallyhouse.__file__).paren
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.fixture(scope="module")
+def sources(sample, messy, empty):
+    return {"sample": sample, "messy": messy, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sources):
+    def run(name, tables):
+        result = JOBS[name](spark, sources[tables])
+        return result, result.toArrow()
+
+    return run_cases(request, run)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_a_job_returns_what_its_sql_states(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    result = JOBS[name](spark, source)
-    assert not SLOW_OPERATORS.search(plan_of(result))
+def test_a_job_returns_what_its_sql_states(runs, sources, name, tables):
+    frame, actual = runs[name, tables].result()
+    expected = sql(sources[tables], STATEMENTS[name].read_text())
 
-    actual, expected = result.toArrow(), sql(source, STATEMENTS[name].read_text())
-    assert len(expected) > 0
+    assert len(expected) > 0 or tables == "empty"
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)
+    assert not SLOW_OPERATORS.search(plan_of(frame))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_copes_with_empty_tables(spark, empty, name):
-    expected = sql(empty, STATEMENTS[name].read_text()) if name in STATEMENTS else []
-    assert bag(JOBS[name](spark, empty)) == bag(expected)
+@pytest.mark.parametrize("tables", ["messy", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_a_job_without_sql_copes_with_odd_tables(runs, name, tables):
+    frame, actual = runs[name, tables].result()
+    assert (len(actual) == 0) == (tables == "empty")
+    assert not SLOW_OPERATORS.search(plan_of(frame))
