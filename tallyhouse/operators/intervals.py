@@ -145,7 +145,8 @@ def first_come_first_served(
     slice_rows = max(min_rows_per_pass, math.ceil(remaining / slice_budget(rows)))
     settled = []
     while remaining > slice_rows:
-        grouped = _regroup_by_busy_period(pending) if settled else pending
+        # After passes 1, 2, 4, ...: a group that holds together is not worth sweeping each time.
+        grouped = _regroup_by_busy_period(pending) if len(settled).bit_count() == 1 else pending
         sliced = with_slices(grouped, ["group"], ["id"], math.ceil(remaining / slice_rows))
         verdicts = materialize(_settle_first_slices(sliced))
         settled.append(verdicts.where(F.col("kept").isNotNull()))

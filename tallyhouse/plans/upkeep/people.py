@@ -105,7 +105,7 @@ def merge_duplicate_clients(
         for name in ("bookings", "booking_payments", "customer_profiles"):
             change.replace(name, remap(source.once(name), _CONTACT_COLUMNS[name], merged))
     holders = {name: _contact_ids(source[name], name, "old_id") for name in _CONTACT_COLUMNS}
-    return lookup(stack_tables(holders), merged, ["old_id"], "inner").distinct()
+    return lookup(stack_tables(holders).distinct(), merged, ["old_id"], "inner")
 
 
 def _contact_ids(rows: DataFrame, table: str, alias: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -59,6 +59,15 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A micro-batch as a frame of `spark`, so that its joins are planned with those settings.
+
+    A stateful stream turns adaptive execution off in its own session, and with it the splitting
+    of skewed joins. A union belongs to the session of its first input.
+    """
+    return spark.createDataFrame([], batch.schema).limit(0).union(batch)
+
+
 def publish_batches(
     stream: DataFrame, database: Database, name: str, apply: Callable[[Change, DataFrame], None]
 ) -> DataStreamWriter:

@@ -19,7 +19,13 @@ from tallyhouse.shop.orders import with_order_cost, with_price
 from tallyhouse.sources.database import Change, Database
 from tallyhouse.sources.merging import MergeRule
 from tallyhouse.sources.tables import SourceDir, SourceTables
-from tallyhouse.streaming.runner import catch_up, first_deliveries, publish_batches, read_stream
+from tallyhouse.streaming.runner import (
+    catch_up,
+    first_deliveries,
+    in_session,
+    publish_batches,
+    read_stream,
+)
 
 STOCK = "live_stock"
 REVENUE = "daily_revenue"
@@ -57,7 +63,9 @@ def order_intake_writer(
     parents = {"customer_profiles": customers, "products": products}
 
     def store(change: Change, batch: DataFrame) -> None:
-        checked = with_order_cost(validate(batch, PRICED_ORDERS.rules, parents), products)
+        # Priced first: Spark would not split a busy product across two adjacent joins on it.
+        priced = with_order_cost(in_session(batch, database.spark), products)
+        checked = validate(priced, PRICED_ORDERS.rules, parents)
         cost = F.when(accepted(), F.col("order_cost"))
         store_validated(change, PRICED_ORDERS, checked.withColumn("order_cost", cost))
 
@@ -76,13 +84,17 @@ def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -
     )
 
     def store(change: Change, batch: DataFrame) -> None:
+        # Summed per product first, so that a busy product reaches the join as a few rows.
+        per_product = batch.groupBy(*rule.key, "product_id").agg(
+            F.count("*").alias("orders"), F.sum("product_quantity").alias("quantity")
+        )
         added = (
-            with_price(batch, products, "inner")
+            with_price(per_product, products, "inner")
             .groupBy(*rule.key)
             .agg(
-                F.count("*").alias("order_count"),
-                F.sum("product_quantity").alias("units"),
-                sum_money(F.col("unit_price") * F.col("product_quantity")).alias("revenue"),
+                F.sum("orders").alias("order_count"),
+                F.sum("quantity").alias("units"),
+                sum_money(F.col("unit_price") * F.col("quantity")).alias("revenue"),
             )
         )
         change.merge(REVENUE, added, rule)
