@@ -22,7 +22,10 @@ def reprice_rooms(
     room_types: tuple[str, ...] = ("Mega", "Enterprise"),
     factor: Decimal = Decimal("1.1"),
 ) -> DataFrame:
-    """Change the day price of some room types, and show every booking whose cost moves with it."""
+    """Change the day price of some room types, and show every booking whose cost moves with it.
+
+    The factor applies to the source's prices, so every run in place applies it once more.
+    """
     tables = SourceTables(spark, source_dir, all_columns=True)
     database = Database(spark, target_dir)
     structures = tables["room_structures"]
