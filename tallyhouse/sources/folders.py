@@ -69,3 +69,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._files.delete(self._path, True)
+
+    def child(self, name: str) -> "OwnFolder":
+        """A folder directly inside this one."""
+        return OwnFolder(self._files, self._path.suffix(f"/{name}"), name)
