@@ -9,8 +9,8 @@ Tokens are the words of a text, with A-Z in lower case, and then one end token.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -22,7 +22,7 @@ from tallyhouse.llm.documents import slices, utf8, with_slice_results
 from tallyhouse.llm.gram_counts import BLOCK_TYPE, GramCounts, gram_keys
 from tallyhouse.llm.hash_arrays import HashArrays
 from tallyhouse.llm.hashing import word_hashes
-from tallyhouse.llm.staging import staged
+from tallyhouse.llm.staging import in_waves, staged
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -39,6 +39,10 @@ _BASE_SMOOTHING = 0.1
 _COUNT_BYTES = 4 << 20
 _SCORE_BYTES = 2 << 20
 
+# An order's shards are stored in waves, so that only part of its blocks is in a shuffle at once.
+_WAVES = 4
+_MIN_WAVE_SHARDS = 16
+
 _BLOCKS = "shard int, block array<array<binary>>, tally array<long>"
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -191,22 +195,30 @@ def _highest_order(
     return texts.mapInArrow(count, _BLOCKS)
 
 
-def _store_orders(blocks: DataFrame, tables: list[HashArrays]) -> list[list[int]]:
+def _store_orders(blocks: DataFrame, tables: list[HashArrays]) -> np.ndarray:
     """Store all orders. Returns the tally of each: its summed counts, and its count spectrum."""
-    tallies, spark = [], blocks.sparkSession
-    with ExitStack() as current:
-        for length in range(len(tables), 0, -1):
-            with current.pop_all():  # the blocks of the order above go once they have been read
-                output = current.enter_context(staged(_store_order(blocks, tables[:length])))
-            shards = output.where(F.isnotnull("tally")).select("shard", "tally").collect()
-            tables[length - 1].publish(spark, frozenset(row.shard for row in shards))
-            tallies.append([sum(row.tally[index] for row in shards) for index in range(6)])
-            blocks = output.where(F.isnotnull("block"))
-    return tallies[::-1]
-
-
-def _store_order(blocks: DataFrame, tables: list[HashArrays]) -> DataFrame:
-    """Sum and store the last of `tables`. Gives a tally per shard and blocks for the next lower."""
+    shards = 2 ** tables[0].shard_bits
+    wave_shards = min(shards, max(shards // _WAVES, _MIN_WAVE_SHARDS))
+    outputs = [blocks]
+    for length in range(len(tables), 0, -1):
+        waves = in_waves(outputs, F.floor(F.col("shard") / wave_shards), _WAVES)
+        outputs = map(partial(_store_wave, tables[:length], wave_shards), waves)
+
+    tallies, filled = np.zeros((len(tables), 6), np.int64), [set() for _ in tables]
+    for output in outputs:
+        for shard, _, (length, *tally) in output.collect():  # one row per order and shard
+            tallies[length - 1] += tally
+            filled[length - 1].add(shard)
+    for table, written in zip(tables, filled):
+        table.publish(blocks.sparkSession, frozenset(written))
+    return tallies
+
+
+def _store_wave(tables: list[HashArrays], shards: int, rows: DataFrame) -> DataFrame:
+    """Sum and store some consecutive `shards` of the last of `tables`, one in each task.
+
+    Gives the blocks for the next lower order, and the tallies of these and earlier shards.
+    """
     length, table = len(tables), tables[-1]
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,11 +229,13 @@ def _store_order(blocks: DataFrame, tables: list[HashArrays]) -> DataFrame:
         table.write(shard, grams.keys, grams.counts)
         counts = grams.counts[0]
         spectrum = np.bincount(np.minimum(counts, 5).astype(np.intp), minlength=6)
-        yield _rows([shard], [None], [[int(counts.sum()), *spectrum[1:].tolist()]])
+        yield _rows([shard], [None], [[length, int(counts.sum()), *spectrum[1:].tolist()]])
         if length > 1 and counts.any():
             yield _blocks(_next_lower(grams), tables[-2])
 
-    return blocks.repartitionById(2**table.shard_bits, "shard").mapInArrow(store, _BLOCKS)
+    blocks = rows.where(F.isnull("tally")).repartitionById(shards, F.col("shard") % shards)
+    earlier = rows.where(F.isnotnull("tally")).withColumn("block", F.lit(None))
+    return blocks.mapInArrow(store, _BLOCKS).union(earlier)
 
 
 def _next_lower(grams: GramCounts) -> GramCounts:

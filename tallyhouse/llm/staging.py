@@ -1,11 +1,11 @@
 """Tables between the steps of a long job, with only one step's shuffle on disk at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.scratch import scratch_folder, shared_root
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,27 +13,55 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space, where lost executors cannot harm them."""
-    return _write(rows, scratch_folder(rows.sparkSession, "stage"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, for a table that is removed again when the block ends."""
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_root(spark)).new_subfolder("stage")
+    folder = _own_folder(rows.sparkSession)
     try:
-        yield _write(rows, folder.location)
+        yield _write_and_read(rows, folder.location)
     finally:
         folder.remove()
 
 
-def _write(rows: DataFrame, location: str) -> DataFrame:
+def in_waves(tables: Iterable[DataFrame], wave: Column, waves: int) -> Iterator[DataFrame]:
+    """Stage `tables` one by one, and hand their rows out by `wave`, a number below `waves`.
+
+    A wave is removed when the next is asked for, so a job that turns each into something else
+    never holds all of its input and all of its output on disk together.
+    """
+    folder = None
+    for rows in tables:
+        spark = rows.sparkSession
+        folder = folder or _own_folder(spark)
+        writer = rows.withColumn("wave", wave).write.partitionBy("wave").mode("append")
+        _write(spark, writer, folder.location)
+    if folder is None:
+        return
+    for number in range(waves):
+        part = folder.child(f"wave={number}")
+        if Folder(spark, folder.location).holds(part.name):
+            yield spark.read.schema(rows.schema).parquet(part.location)
+            part.remove()
+    folder.remove()
+
+
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    return Folder(spark, shared_root(spark)).new_subfolder("stage")
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    _write(rows.sparkSession, rows.write, location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _write(spark: SparkSession, writer: DataFrameWriter, location: str) -> None:
     """Spark would keep the shuffle files until a garbage collection; the table supersedes them."""
-    spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(location, compression="zstd")
+        writer.parquet(location, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(location)
