@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents, by circulant MinHash, banding and exact Jaccard checks.
 
 The signature is that of Li and Li, "C-MinHash: Rigorously Reducing K Permutations to Two" (2021).
-Pairs within a band bucket are never listed wholesale. Members are checked against a few pivots,
-and only those whose bucket still spans several groups go on to a pass with more pivots.
+Pairs within a band bucket are never listed. Each member is checked against the bucket's most
+central one, which settles a group of near copies in linear work. Where a bucket still spans
+several groups, an exact prefix filter finds the links that are left.
 """
 
 import hashlib
@@ -21,9 +22,6 @@ from tallyhouse.llm.staging import stage, staged
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, with_group_totals
 
-# Each pass takes this many times the pivots of the one before, so passes stay logarithmic.
-_PIVOT_GROWTH = 16
-
 
 def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     """Add `n_shingles`, `component_id` and `kept` to each row, as `find_groups` gives them."""
@@ -142,80 +140,82 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _link(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The `root` of every `node` that verified links connect to a smaller one."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
 
     def shingles(text: bytes) -> tuple[np.ndarray]:
         return (shingle_set(text, shingle_words).view(np.int64),)
 
-    with staged(lookup(entries, shared, ["bucket"], "left_semi")) as members:
+    with staged(lookup(entries, shared, ["bucket"], "inner")) as members:
         wanted = nodes.join(members.select("node").distinct(), "node").select(*KEY, "node")
         own_texts = lookup(texts, wanted, KEY, "inner").select("node", "text")
         sets = with_row_results(
             own_texts.dropDuplicates(["node"]), shingles, [utf8()], "shingles array<long>"
         )
-        with staged(sets.drop("text")) as sets:
-            return _settle_buckets(members.join(_linkable(sets, percent), "node"), sets, percent)
+        with staged(sets.drop("text")) as sets, staged(_around_pivots(members)) as spokes:
+            roots = connected_components(_verified(spokes.select("pivot", "node"), sets, percent))
+            others = _remaining_pairs(sets.join(_undecided(spokes, roots), "node"), percent)
+            return connected_components(roots.union(_verified(others, sets, percent)))
 
 
-def _linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """The `size` of each set, and how much of it is `shared` with any other, if that is enough.
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """Each bucket's other members with its `pivot`: the one whose buckets are the fullest."""
+    ranked = with_group_totals(members, ["node"], centrality=F.sum("crowd"))
+    pivot = F.max(F.struct("centrality", "node"))["node"]
+    pivots = ranked.groupBy("bucket").agg(pivot.alias("pivot"))
+    return lookup(members.drop("crowd"), pivots, ["bucket"], "inner").where("node != pivot")
 
-    This exactly rules out the many documents that meet in a bucket over a common passage alone.
-    """
-    owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = owners.agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-    sizes = sets.select("node", F.size("shingles").cast("long").alias("size"))
-    return (
-        sizes.join(alone.groupBy("node").count(), "node", "left")
-        .select("node", "size", (F.col("size") - F.zeroifnull("count")).alias("shared"))
-        .where(100 * F.col("shared") >= percent * F.col("size"))
-    )
+
+def _undecided(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `node`, with its `group`, that shares a bucket with another group and has not met it."""
+    grouped = _with_group(spokes, roots)
+    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    members = lookup(grouped, mixed.where("is_mixed"), ["bucket"], "left_semi")
+    return members.select("node", "group").distinct()
 
 
-def _settle_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Check pivots against their buckets until no bucket spans two groups.
+def _remaining_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets from different groups that can be similar enough.
 
-    A pivot leaves its bucket once it has met all other groups there, so no link is lost. Members
-    of small groups go first, and among them those that are most like the rest.
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (2008). With the rarest shingles first, two sets overlap in no more than the `rest`
+    of either from their first common shingle on. That bound is first held against whole groups, so
+    neither a large group nor the sets that just miss it are paired up member by member.
     """
-    roots = sets.select("node", F.col("node").alias("root")).limit(0)
-    own_shingles = F.col("size") - F.col("shared")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", own_shingles, "node"))
-    pivot_count = 1
-    while not (members := stage(_undecided(members, roots))).isEmpty():
-        pivots = members.withColumn("rank", rank).where(F.col("rank") <= pivot_count)
-        roots = connected_components(roots.union(stage(_links(members, pivots, sets, percent))))
-        members = members.join(pivots, ["bucket", "node"], "left_anti").drop("group", "peers")
-        pivot_count *= _PIVOT_GROWTH
-    return roots
-
-
-def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, and how many `peers` of their group are there."""
-    grouped = _with_group(members, roots)
-    peers = grouped.groupBy("bucket", "group").agg(F.count("*").alias("peers"))
-    mixed = peers.groupBy("bucket").count().where("count > 1").select("bucket")
-    undecided = lookup(peers, mixed, ["bucket"], "left_semi")
-    return lookup(grouped, undecided, ["bucket", "group"], "inner")
-
-
-def _links(members: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a pivot and a member of another group whose full sets are similar enough."""
-    names = ("node", "group", "size", "shared")
-    others = pivots.select("bucket", *[F.col(name).alias(f"other_{name}") for name in names])
-    sizes = F.col("size") + F.col("other_size")
-    ends = F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")
-    pairs = (
-        members.join(others, "bucket")
-        .where(F.col("group") != F.col("other_group"))
-        .where(_similar(F.least("shared", "other_shared"), sizes, percent))
-        .select(*ends)
-        .distinct()
+    size, rest = F.col("size"), F.col("rest")
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    tokens = sized.select("node", "group", "size", F.explode("shingles").alias("shingle"))
+    rarest_first = Window.partitionBy("node").orderBy("owners", "shingle")
+    prefixes = stage(
+        with_group_totals(tokens, ["shingle"], owners=F.count("*"))
+        .withColumn("rest", size + 1 - F.row_number().over(rarest_first))
+        .where((F.col("owners") > 1) & (100 * rest >= percent * size))
+        .drop("owners")
     )
-    both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
+    # The smaller set of a pair needs a shorter prefix.
+    smaller = prefixes.where(_similar(rest, 2 * size, percent)).withColumnsRenamed(
+        {name: f"other_{name}" for name in ("node", "group", "size", "rest")}
+    )
+    alike = ["shingle", "other_group", "other_size"]
+    best_cases = smaller.groupBy(*alike).agg(F.max("other_rest").alias("other_rest"))
+    in_reach = _similar(F.least(rest, "other_rest"), size + F.col("other_size"), percent)
+    return (
+        lookup(prefixes, best_cases, ["shingle"], "inner")
+        .where((F.col("group") != F.col("other_group")) & (F.col("other_size") <= size) & in_reach)
+        .drop("other_rest")
+        .join(smaller, alike)
+        .where(in_reach)
+        .select("node", "other_node")
+    )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the `pairs` of nodes whose full sets are similar enough."""
+    ends = F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")
+    distinct = pairs.select(*ends).distinct()
+    both = distinct.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
     overlap = F.size(F.array_intersect("left", "right")).cast("long")
     sizes = F.size("left").cast("long") + F.size("right")
-    return both.where(_similar(overlap, sizes, percent)).select("a", "b")
+    return stage(both.where(_similar(overlap, sizes, percent)).select("a", "b"))
 
 
 def _similar(overlap: Column, summed_sizes: Column, percent: int) -> Column:
