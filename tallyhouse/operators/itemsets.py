@@ -1,24 +1,21 @@
-"""Exact frequent item sets by parallel pattern growth (Li et al., "PFP", 2008).
+"""Exact frequent item sets by pattern growth (Han et al., 2000), one set size per pass.
 
-Spark's own FPGrowth brings every frequent item to one machine and every basket into one array.
-With a small absolute threshold nearly the whole catalogue is frequent, so here the items stay a
-table, and the widest baskets are never gathered at all.
+A path says that `weight` baskets hold the `chosen` items and also the `rest`, all of which come
+earlier in a fixed order of the items. Each pass counts the rest per chosen set, drops what is not
+frequent, and moves each remaining item over. All of that is grouping and joining, so the paths of
+a popular item never meet in one task.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
 WIDE_BASKET = 64
-_MASK_BITS = 62
 
 
 def frequent_itemsets(
@@ -27,73 +24,74 @@ def frequent_itemsets(
     """All sets of two or more items that occur in at least `min_count` baskets.
 
     Returns sorted `items`, their `basket_count`, and `support`, its share of all baskets.
+    """
+    lines = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
+    entries = materialize(lines.distinct())
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    paths, found = _first_paths(entries, sizes, min_count, wide), []
+    while True:
+        steps = paths.select("path", "chosen", "weight", F.posexplode("rest").alias("at", "item"))
+        counts = steps.groupBy("chosen", "item").agg(F.sum("weight").alias("basket_count"))
+        found.append(materialize(counts.where(F.col("basket_count") >= min_count)))
+        frequent = lookup(steps, found[-1], ["chosen", "item"], "left_semi")
+        paths = _stored(_extend(frequent.groupBy("path", "chosen", "weight").agg(_rest("at"))))
+        if paths.isEmpty():
+            break
+    return reduce(DataFrame.union, found).select(
+        F.sort_array(F.array_append("chosen", F.col("item"))).alias("items"),
+        "basket_count",
+        (F.col("basket_count") / sizes.agg(F.count("*")).scalar()).alias("support"),
+    )
+
+
+def _first_paths(entries: DataFrame, sizes: DataFrame, min_count: int, wide: int) -> DataFrame:
+    """The paths with one chosen item, without pairing up all items of a `wide` basket.
 
-    A frequent set must occur outside any `min_count - 1` baskets. So that many of the baskets with
-    more than `wide` items propose no sets. They still count: each item carries a bit mask of the
-    wide baskets that hold it, and a set is in those that all its masks share.
+    An item is scarce if fewer than `min_count` wide baskets hold it. A frequent set with a scarce
+    item must also occur in a narrow basket, so wide baskets are only asked about the partners that
+    the item has there. Scarce items come last in the order, and popular ones first.
     """
-    entries = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-    sizes = entries.groupBy(*basket).agg(F.count("*").alias("size"))
-    widest = top_rows(
-        sizes.where(F.col("size") > wide),
-        [F.desc("size"), *map(F.col, basket)],
-        min(min_count - 1, _MASK_BITS),
-    ).select(*basket, F.expr("shiftleft(1L, place)").alias("bit"))
-    marked = lookup(entries, F.broadcast(widest), basket)
-
-    frequent = (
-        marked.groupBy("item")
-        .agg((-F.count("*")).alias("rarity"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-        .where(F.col("rarity") <= -min_count)
+    widths = sizes.where(F.col("size") > 1).select("basket", (F.col("size") > wide).alias("wide"))
+    marked = lookup(entries, widths, ["basket"], "inner")
+    ranks = marked.groupBy("item").agg(
+        (F.count_if("wide") < min_count).alias("scarce"), (-F.count("*")).alias("rarity")
     )
-    baskets = (
-        lookup(marked.where(F.col("bit").isNull()), frequent, ["item"], "inner")
-        .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list(F.struct("rarity", "item", "mask"))).alias("contents"))
+    frequent = ranks.where(F.col("rarity") <= -min_count)
+    ranked = materialize(lookup(marked, frequent, ["item"], "inner"))
+
+    held_back, in_order = F.col("wide") & F.col("scarce"), _rest("scarce", "rarity")
+    once = F.lit(1).cast("bigint").alias("weight")
+    baskets = ranked.where(~held_back).groupBy("basket").agg(in_order)
+    nothing = F.array().cast("array<bigint>").alias("chosen")
+    proposed = _extend(baskets.select(nothing, "rest", once))
+
+    asked = (
+        ranked.where(held_back)
+        .select("basket", F.array("item").alias("chosen"))
+        .join(proposed, "chosen")
+        .select("basket", "chosen", F.explode("rest").alias("item"))
+        .distinct()
     )
-    # An item is mined from the more common items that share a basket with it. The busier the
-    # item, the fewer these are and the more often they repeat, so its rows collapse into weights.
-    prefixes = (
-        baskets.select("contents", F.posexplode("contents.item").alias("index", "item"))
-        .where(F.col("index") > 0)
-        .withColumn("prefix", F.slice("contents", 1, F.col("index") + 1))
-        .groupBy("item", F.col("prefix.item").alias("items"), F.col("prefix.mask").alias("masks"))
-        .agg(F.count("*").alias("weight"))
+    answers = asked.join(ranked.where("wide"), ["basket", "item"]).groupBy("basket", "chosen")
+    return _stored(proposed.union(answers.agg(in_order).select("chosen", "rest", once)))
+
+
+def _extend(paths: DataFrame) -> DataFrame:
+    """Choose each item of the rest in turn; what comes before it is the new rest."""
+    return (
+        paths.select("*", F.posexplode("rest").alias("at", "item"))
+        .where(F.col("at") > 0)
+        .groupBy(
+            F.array_append("chosen", F.col("item")).alias("chosen"),
+            F.slice("rest", 1, F.col("at")).alias("rest"),
+        )
+        .agg(F.sum("weight").alias("weight"))
     )
-    found = _mine(prefixes, min_count)
-    all_baskets = sizes.agg(F.count("*")).scalar()
-    return found.withColumn("support", F.col("basket_count") / all_baskets)
-
-
-def _mine(prefixes: DataFrame, min_count: int) -> DataFrame:
-    """Grow each item's sets from its prefixes. A path is a prefix as (item, mask) entries."""
-
-    def grow(chosen: list[int], mask: int, paths: list[tuple[tuple, int]]) -> Iterator[dict]:
-        counts = Counter()
-        for path, weight in paths:
-            for entry in path:
-                counts[entry] += weight
-        for entry in counts:
-            counts[entry] += (mask & entry[1]).bit_count()
-        below = defaultdict(Counter)
-        for path, weight in paths:
-            kept = tuple(entry for entry in path if counts[entry] >= min_count)
-            for index, entry in enumerate(kept):
-                below[entry][kept[:index]] += weight
-        for entry, shorter in below.items():
-            grown = [*chosen, entry[0]]
-            yield {"items": sorted(grown), "basket_count": counts[entry]}
-            yield from grow(grown, mask & entry[1], list(shorter.items()))
-
-    def paths_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, int]]:
-        for batch in batches:
-            for items, masks, weight in zip(batch["items"], batch["masks"], batch["weight"]):
-                yield tuple(zip(items.tolist(), masks.tolist())), weight
-
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (item, mask), group in groupby(paths_of(batches), lambda weighted: weighted[0][-1]):
-            if found := list(grow([item], mask, [(path[:-1], weight) for path, weight in group])):
-                yield pd.DataFrame(found)
-
-    by_item = prefixes.repartition("item").sortWithinPartitions("item")
-    return by_item.mapInPandas(mine, "items array<bigint>, basket_count bigint")
+
+
+def _rest(*order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, "item")))["item"].alias("rest")
+
+
+def _stored(paths: DataFrame) -> DataFrame:
+    return materialize(paths.withColumn("path", F.monotonically_increasing_id()))

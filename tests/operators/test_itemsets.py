@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tallyhouse.operators import itemsets
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tests import brute_force
 from tests.support import records
@@ -36,3 +37,20 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     found = {tuple(items): count for items, count, _ in mine(spark, baskets, 3)}
 
     assert found == {(4, 7): 3, (4, 9): 3, (7, 9): 3, (4, 7, 9): 3}
+
+
+@pytest.mark.parametrize("width", [100, 200])
+def test_wide_baskets_that_share_nothing_take_linear_room(spark, monkeypatch, width):
+    # Each item is frequent through two small baskets, so pruning by counts alone keeps them all.
+    items = range(1, 100 * width + 1)
+    baskets = [items[start::100] for start in range(100)] + [[0, item] for item in items] * 2
+    sizes, store = [], itemsets._stored
+
+    def measured(paths):
+        stored = store(paths)
+        sizes.append(stored.selectExpr("explode(rest)").count())
+        return stored
+
+    monkeypatch.setattr(itemsets, "_stored", measured)
+    assert mine(spark, baskets, 3) == []
+    assert sum(sizes) == len(items)
