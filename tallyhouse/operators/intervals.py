@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.chains import follow_chains
@@ -25,7 +25,7 @@ from tallyhouse.operators.running import (
     with_running,
 )
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, slice_budget, with_slices
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # How many consecutive starts and ends share a join key when overlaps are listed.
 EVENTS_PER_BLOCK = 32
@@ -62,16 +62,7 @@ def overlaps(rows: DataFrame, span: Span) -> DataFrame:
     start between its own two numbers, which an equi-join on blocks of numbers finds. The work
     follows the size of the answer, and a crowded key spreads over many blocks.
     """
-    swept = with_running(
-        rows,
-        [span.key],
-        [span.start, span.id],
-        _covered_until=max_before(span.end),
-        _next_start=following(span.start),
-    )
-    entangled = swept.where(
-        (F.col("_covered_until") > F.col(span.start)) | (F.col("_next_start") < F.col(span.end))
-    )
+    entangled = _with_entanglement(rows, span).where("_entangled")
     events = _events(entangled, span, F.struct(*rows.columns).alias("_interval"))
     placed = number_rows(events, [span.key, "_time", "_opens", span.id], "_at").rows
     starts = placed.where("_opens").select(span.id, "_interval", "_at")
@@ -135,29 +126,75 @@ def first_come_first_served(
 
     Adds `kept` and `displaced_by`, the lowest kept id that the interval overlaps.
 
-    An ordinary key is settled in one pass. A crowded key is cut into slices by id: a pass settles
-    its first slice and screens all others, in parallel, against the intervals kept there. Those
-    that still fit go on to the next pass, regrouped so that intervals which no longer reach each
-    other are settled independently.
+    A sweep keeps the intervals that overlap nothing, and of the others an ordinary key is settled
+    in one pass. A crowded key is cut into slices by id: a pass settles its first slice and screens
+    all others, in parallel, against the intervals kept there. Those that still fit are regrouped,
+    so that intervals which no longer reach each other are settled independently. If two passes do
+    not halve what is left, the verdicts hang on one another, and the slices are settled in a relay.
     """
-    pending = rows.select(span.key, span.key, span.id, span.start, span.end).toDF(*_PENDING)
-    remaining = pending.count()
-    slice_rows = max(min_rows_per_pass, math.ceil(remaining / slice_budget(rows)))
-    settled = []
-    while remaining > slice_rows:
-        # After passes 1, 2, 4, ...: a group that holds together is not worth sweeping each time.
-        grouped = _regroup_by_busy_period(pending) if len(settled).bit_count() == 1 else pending
-        sliced = with_slices(grouped, ["group"], ["id"], math.ceil(remaining / slice_rows))
-        verdicts = materialize(_settle_first_slices(sliced))
+    narrow = rows.select(span.key, span.key, span.id, span.start, span.end).toDF(*_PENDING)
+    swept = materialize(_with_entanglement(narrow, Span("id", "key", "start", "end")))
+    free = {"kept": F.lit(True), "displaced_by": F.lit(None).cast("bigint")}
+    settled = [swept.where(~F.col("_entangled")).withColumns(free)]
+    pending = swept.where("_entangled").select(*_PENDING)
+    left = [pending.count()]
+    slice_rows = max(min_rows_per_pass, math.ceil(left[0] / slice_budget(rows)))
+    while left[-1] > slice_rows:
+        grouped = _regroup_by_busy_period(pending) if len(left) > 1 else pending
+        sliced = with_slices(grouped, ["group"], ["id"], math.ceil(left[-1] / slice_rows))
+        stalled = len(left) > 2 and 2 * left[-1] > left[-3]
+        verdicts = _relay(sliced) if stalled else materialize(_settle_first_slices(sliced))
         settled.append(verdicts.where(F.col("kept").isNotNull()))
         pending = verdicts.where(F.col("kept").isNull()).select(*_PENDING)
-        remaining = pending.count()
-    if remaining or not settled:
-        unsliced = pending.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
-        settled.append(_settle_first_slices(unsliced))
-    return reduce(DataFrame.unionByName, settled).select(
-        F.col("id").alias(span.id), F.col("key").alias(span.key), "kept", "displaced_by"
+        left.append(pending.count())
+    if left[-1]:
+        settled.append(_settle_whole(pending))
+    columns = F.col("id").alias(span.id), F.col("key").alias(span.key), "kept", "displaced_by"
+    return reduce(DataFrame.union, [verdicts.select(*columns) for verdicts in settled])
+
+
+def _with_entanglement(rows: DataFrame, span: Span) -> DataFrame:
+    """Add `_entangled`: whether an interval overlaps any other of its key."""
+    swept = with_running(
+        rows,
+        [span.key],
+        [span.start, span.id],
+        _covered=max_before(span.end),
+        _next_start=following(span.start),
+    )
+    touched = (F.col("_covered") > F.col(span.start)) | (F.col("_next_start") < F.col(span.end))
+    return swept.select(*rows.columns, touched.eqNullSafe(True).alias("_entangled"))
+
+
+def _relay(sliced: DataFrame) -> DataFrame:
+    """Settle slices in turn. Each is written once, and meets the kept intervals still in reach."""
+    spark = sliced.sparkSession
+    waiting, done = scratch_folder(spark, "slices"), scratch_folder(spark, "verdicts")
+    sliced.repartition("group", SLICE).write.partitionBy(SLICE).parquet(waiting)
+    stored = spark.read.schema(sliced.schema).parquet(waiting)
+
+    from_here_on = Window.partitionBy("group").orderBy(F.desc(SLICE))
+    since, until = F.min(F.min("start")).over(from_here_on), F.max(F.max("end")).over(from_here_on)
+    reach = materialize(
+        stored.where(F.col(SLICE) > 0)
+        .groupBy("group", SLICE)
+        .agg(since.alias("since"), until.alias("until"))
     )
+    in_reach = (F.col("end") > F.col("since")) & (F.col("start") < F.col("until"))
+    kept = stored.select(*_PENDING).limit(0)
+    for index in range((reach.agg(F.max(SLICE)).first()[0] or 0) + 1):
+        here = F.col(SLICE) == index
+        passed_on = kept.join(reach.where(here), "group").where(in_reach).select(*_PENDING)
+        verdicts = _settle_whole(stored.where(here).select(*_PENDING).union(passed_on))
+        verdicts.write.parquet(f"{done}/{index}")
+        written = spark.read.schema(verdicts.schema).parquet(f"{done}/{index}")
+        kept = written.where("kept").select(*_PENDING)
+    # An interval that was passed on has been kept again, with the same verdict.
+    return spark.read.schema(verdicts.schema).parquet(done, recursiveFileLookup=True).distinct()
+
+
+def _settle_whole(pending: DataFrame) -> DataFrame:
+    return _settle_first_slices(pending.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)}))
 
 
 def _regroup_by_busy_period(pending: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Replaying deposits and withdrawals on balances that may not be overdrawn.
 
-A refused withdrawal changes every later balance, so this is no running sum. A busy key is still
-replayed in parallel slices, once the balance on entering each slice is known. To find these, the
-slices are tried with assumed balances. A trial shows for which range of entry balances it would
-decide every row the same way, so chaining trials whose ranges fit gives exact balances. Where
-none fits, the next pass tries a better assumption. Balances that run low soon converge whatever
-they started from, so two or three passes are usual, and each settles at least one more slice.
+Up to a key's first refusal the balance is a running sum. From there on, every refusal changes all
+later balances. A busy key is still replayed in parallel slices, once the balance on entering each
+is known. To find these, the slices are tried with assumed balances. A trial shows for which range
+of entry balances it would decide every row the same way, so chaining trials whose ranges fit gives
+exact balances. Balances that run low mostly converge whatever they started from, and two passes
+of trials then suffice. Where they do not, the exact balance is relayed through the remaining
+slices. Either way, a slice is replayed a bounded number of times.
 """
 
 import math
@@ -17,12 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.running import running_sum, with_running
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, with_slices
 from tallyhouse.sources.scratch import materialize
 
 # A balance at which every withdrawal passes; at its negative, none does.
 _PLENTY = 2**61
 
+# Passes in which all unsettled slices are tried, and how many a relay then takes on at a time.
+_GUESSING_PASSES = 3
+RELAY_SLICES = 16
+
+
+class _Attempt(NamedTuple):
+    """A slice to replay, as part of a run that enters the slice `run` with the balance `entry`."""
+
+    key: int
+    slice: int
+    run: int
+    entry: int
+
 
 class _Trial(NamedTuple):
     """Entering a slice with any balance from `lowest` to `highest` adds `change` to it."""
@@ -49,40 +65,60 @@ def replay_without_overdraft(
     A negative delta that would leave the balance below zero is skipped. `key`, `delta` and
     `opening` are whole numbers that are never null.
     """
-    sliced = materialize(with_slices(rows, [key], order_by))
-    entries = _entry_balances(sliced, key, order_by, delta, opening)
-    started = _with_entries(sliced, key, entries, "left")
-    started = started.withColumn("_entry", F.coalesce("_entry", opening))
-    return _replay(started, key, order_by, delta).select(*rows.columns, "applied", "balance")
+    running = with_running(rows, [key], order_by, balance=running_sum(delta))
+    summed = materialize(running.withColumn("balance", F.col("balance") + F.col(opening)))
+    position, before = F.struct(*order_by), F.col("balance") - F.col(delta)
+    refusals = (
+        summed.where((F.col(delta) < 0) & (F.col("balance") < 0))
+        .groupBy(key)
+        .agg(F.min(F.struct(position.alias("at"), before.alias("balance"))).alias("_refusal"))
+    )
+    marked = lookup(summed, materialize(refusals), [key])
+    contested = (position >= F.col("_refusal.at")).eqNullSafe(True)
+    plain = marked.where(~contested).withColumn("applied", F.lit(True))
+
+    rest = marked.where(contested).select(*rows.columns, F.col("_refusal.balance").alias("_start"))
+    sliced = materialize(with_slices(rest, [key], order_by))
+    started = _with_attempts(sliced, key, _entry_balances(sliced, key, order_by, delta), "left")
+    started = started.withColumns({"_run": F.col(SLICE), "_entry": F.coalesce("_entry", "_start")})
+    columns = [*rows.columns, "applied", "balance"]
+    return plain.select(columns).union(_replay(started, key, order_by, delta).select(columns))
 
 
 def _entry_balances(
-    sliced: DataFrame, key: str, order_by: Sequence[str], delta: str, opening: str
-) -> list[tuple[int, int, int]]:
-    """(key, slice, balance on entering it) for every slice but the first of its key."""
+    sliced: DataFrame, key: str, order_by: Sequence[str], delta: str
+) -> list[_Attempt]:
+    """The exact balance on entering every slice but the first of its key."""
     inner = sliced.where(F.col(SLICE) < F.col(LAST_SLICE))
-    slices = inner.groupBy(key).agg(F.max(opening), F.max(LAST_SLICE)).collect()
+    slices = inner.groupBy(key).agg(F.max("_start"), F.max(LAST_SLICE)).collect()
     wanted = []
     for name, start, last in slices:
         assumed = (0, _PLENTY) if start >= 0 else (0, _PLENTY, -_PLENTY)
-        wanted.append((name, 0, start))
-        wanted += [(name, index, balance) for index in range(1, last) for balance in assumed]
+        wanted.append(_Attempt(name, 0, 0, start))
+        wanted += [_Attempt(name, n, n, balance) for n in range(1, last) for balance in assumed]
 
     trials: dict[tuple[int, int], list[_Trial]] = defaultdict(list)
-    entries = []
+    entries, passes = [], 0
     while wanted:
-        attempts = _with_entries(inner, key, wanted, "inner")
+        first, last = min(each.slice for each in wanted), max(each.slice for each in wanted)
+        attempts = _with_attempts(inner.where(F.col(SLICE).between(first, last)), key, wanted)
         for name, index, trial in _run_trials(attempts, key, order_by, delta):
             trials[name, index].append(trial)
-        wanted, entries = [], []
+        wanted, entries, passes = [], [], passes + 1
         for name, balance, last in slices:
+            unsettled = []
             for index in range(last):
                 if known := trials[name, index]:
                     closest = min(known, key=lambda trial: trial.distance(balance))
                     if closest.distance(balance):
-                        wanted.append((name, index, balance))
+                        unsettled.append(_Attempt(name, index, index, balance))
                     balance = closest.exit_balance(balance)
-                entries.append((name, index + 1, balance))
+                entries.append(_Attempt(name, index + 1, index + 1, balance))
+            if unsettled and passes >= _GUESSING_PASSES:
+                exact = unsettled[0]
+                relayed = range(exact.slice, min(exact.slice + RELAY_SLICES, last))
+                unsettled = [exact._replace(slice=index) for index in relayed]
+            wanted += unsettled
     return entries
 
 
@@ -90,26 +126,27 @@ def _run_trials(
     attempts: DataFrame, key: str, order_by: Sequence[str], delta: str
 ) -> Iterator[tuple[int, int, _Trial]]:
     applied, balance, change = F.col("applied"), F.col("balance"), F.col(delta)
-    narrow = attempts.select(*dict.fromkeys([key, SLICE, "_entry", *order_by, delta]))
+    narrow = attempts.select(*dict.fromkeys([key, SLICE, "_run", "_entry", *order_by, delta]))
     summary = (
         _replay(narrow, key, order_by, delta)
         .groupBy(key, SLICE, "_entry")
         .agg(
+            F.min_by(balance - F.when(applied, change).otherwise(0), F.struct(*order_by)),
             F.min(F.when(applied & (change < 0), balance)),
             F.min(F.when(~applied, -change - balance)),
             F.zeroifnull(F.sum(F.when(applied, change))),
             F.min(F.when(change < 0, -change)),
         )
     )
-    for name, index, entry, least_left, least_lacking, net, smallest in summary.collect():
+    for name, index, _, entry, least_left, least_lacking, net, smallest in summary.collect():
         lowest = -math.inf if least_left is None else entry - least_left
         highest = math.inf if least_lacking is None else entry + least_lacking - 1
         yield name, index, _Trial(lowest, highest, net, smallest or 1)
 
 
 def _replay(rows: DataFrame, key: str, order_by: Sequence[str], delta: str) -> DataFrame:
-    """Stream through each slice from its `_entry` balance, holding one batch at a time."""
-    run = [key, SLICE, "_entry"]
+    """Stream through each run from its `_entry` balance, holding one batch at a time."""
+    run = [key, "_run", "_entry"]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -131,10 +168,10 @@ def _replay(rows: DataFrame, key: str, order_by: Sequence[str], delta: str) -> D
     return ordered.mapInArrow(fold, f"{rows.schema.toDDL()}, applied boolean, balance bigint")
 
 
-def _with_entries(
-    sliced: DataFrame, key: str, entries: list[tuple[int, int, int]], how: str
+def _with_attempts(
+    sliced: DataFrame, key: str, attempts: list[_Attempt], how: str = "inner"
 ) -> DataFrame:
-    """Join `_entry` balances to their slices. There are at most three for each slice cut."""
-    schema = pa.schema({key: pa.int64(), SLICE: pa.int32(), "_entry": pa.int64()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
+    """Join the `_run` and `_entry` of attempts to their slices; at most three per slice cut."""
+    kinds = {key: pa.int64(), SLICE: pa.int32(), "_run": pa.int32(), "_entry": pa.int64()}
+    table = pa.Table.from_pylist([dict(zip(kinds, each)) for each in attempts], pa.schema(kinds))
     return sliced.join(F.broadcast(sliced.sparkSession.createDataFrame(table)), [key, SLICE], how)

@@ -73,3 +73,26 @@ def test_packing_is_valid_and_uses_the_fewest_slots(spark, rows):
     packed = records(intervals.pack(frame(spark, rows()), SPAN))
     assert len(packed) == len(rows())
     brute_force.check_packing(rows(), {number: rest for number, _, *rest in packed})
+
+
+@pytest.mark.parametrize("slices", [16, 64])
+def test_an_unbroken_chain_takes_linear_work_and_free_stays_none(
+    spark, settings, monkeypatch, slices
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    monkeypatch.setattr(intervals, "slice_budget", lambda rows: slices)
+    chained = [(number, 0, 2 * number, 2 * number + 3) for number in range(40 * slices)]
+    free = [(-number, 1, number, number + 1) for number in range(1, 2 * len(chained))]
+    handled, run_python = spark.sparkContext.accumulator(0), type(spark.range(0)).mapInArrow
+
+    def counted(batch):
+        handled.add(len(batch))
+        return batch
+
+    def counting(rows, settle, schema):
+        return run_python(rows, lambda batches: settle(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", counting)
+    settled = intervals.first_come_first_served(frame(spark, chained + free), SPAN, 40)
+    assert bag(settled) == bag(brute_force.settle(chained + free))
+    assert handled.value <= 6 * len(chained)

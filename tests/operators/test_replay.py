@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tallyhouse.operators import replay
+from tallyhouse.operators.slices import SLICES_PER_PARTITION
 from tests import brute_force
 from tests.support import bag
 
@@ -34,4 +35,34 @@ def test_a_busy_key_replays_exactly_and_in_few_passes(spark, monkeypatch, settin
     replayed = replay.replay_without_overdraft(table, "key", ["position"], "delta", "opening")
 
     assert bag(replayed.drop("delta", "opening")) == bag(expected)
-    assert 1 <= len(passes) <= 6
+    assert len(passes) in ([0] if pattern == "never short" else range(1, 7))
+
+
+@pytest.fixture
+def replayed_rows(monkeypatch):
+    """How many rows each replay hands to Python."""
+    counts, fold = [], replay._replay
+    monkeypatch.setattr(replay, "_replay", lambda *a: counts.append(a[0].count()) or fold(*a))
+    return counts
+
+
+def check_one_key(spark, opening, deltas):
+    rows = [(0, position, delta, opening) for position, delta in enumerate(deltas)]
+    table = spark.createDataFrame(rows, "key bigint, position int, delta bigint, opening bigint")
+    replayed = replay.replay_without_overdraft(table, "key", ["position"], "delta", "opening")
+    expected = [(n, *step) for n, step in enumerate(brute_force.replay(opening, deltas))]
+    assert bag(replayed.select("position", "applied", "balance")) == bag(expected)
+
+
+@pytest.mark.parametrize("slices", [16, 64])
+def test_large_mixed_quantities_take_linear_work(spark, settings, replayed_rows, slices):
+    settings({"spark.sql.shuffle.partitions": str(slices // SLICES_PER_PARTITION)})
+    dice = random.Random(3)
+    deltas = [dice.choice([-1, -1, 1]) * dice.randrange(20_000, 30_000) for _ in range(50 * slices)]
+    check_one_key(spark, 0, deltas)
+    assert sum(replayed_rows) <= 6 * len(deltas)
+
+
+def test_rows_before_the_first_refusal_stay_out_of_python(spark, replayed_rows):
+    check_one_key(spark, 990, [-1] * 1_000)
+    assert replayed_rows == [10]
