@@ -119,14 +119,15 @@ def aged_receivables(
 def statements(bookings: DataFrame, payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Each client's charges and payments in time order, with a running balance.
 
-    A payment is credited to the client who made the booking, whoever paid.
+    A payment is credited to the client who made the booking, whoever paid. A charge too large to
+    be shown still counts in the balance.
     """
     charges = billable_stays(bookings, rates).select(
         F.lit(False).alias("is_payment"),
         F.col("booking_id").alias("line_id"),
         "client_id",
         F.col("entry_date").alias("line_time"),
-        amount("cost").alias("amount"),
+        F.col("cost").alias("amount"),
     )
     paid = (
         received(payments.where(F.isnotnull("date_of_payment")), "date_of_payment")
@@ -152,7 +153,7 @@ def statements(bookings: DataFrame, payments: DataFrame, rates: DataFrame) -> Da
         "client_id",
         "line_number",
         "line_time",
-        "amount",
+        amount("amount").alias("amount"),
         total("balance").alias("balance"),
     )
 

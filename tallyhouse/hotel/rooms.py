@@ -1,6 +1,6 @@
 """Which rooms are taken, free or idle."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +60,9 @@ def free_rooms(
     midnight = F.col("arrival_day").cast("timestamp_ntz")
     check_in = midnight + F.expr(f"INTERVAL {CHECK_IN_HOUR} HOURS")
     check_out = midnight + F.expr(f"INTERVAL {nights} DAYS {CHECK_OUT_HOUR} HOURS")
+    starts_in_time = F.col("entry_date") < timestamp(first_day + timedelta(days + nights))
     blocked = (
-        bookings.where(is_stay() & (F.col("exit_date") > timestamp(first_day)))
+        bookings.where(is_stay() & starts_in_time & (F.col("exit_date") > timestamp(first_day)))
         .select("*", arrival_days)
         .where((F.col("entry_date") < check_out) & (F.col("exit_date") > check_in))
         .groupBy("room_id")

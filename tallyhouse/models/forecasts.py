@@ -17,8 +17,9 @@ SHARE_HALF_LIFE_WEEKS = 26
 # The shop's overall pace is taken from this many weeks.
 PACE_WEEKS = 4
 
-OCCUPANCY_HISTORY_NIGHTS = 56
-OCCUPANCY_LEVEL_NIGHTS = 28
+# After so many weeks a night counts half: towards level and trend, and towards the usual shares.
+LEVEL_HALF_LIFE_WEEKS = 2
+PATTERN_HALF_LIFE_WEEKS = 8
 # The part of the occupancy trend that survives from one night to the next.
 TREND_DAMPING = 0.95
 
@@ -68,36 +69,47 @@ def product_demand(orders: DataFrame, products: DataFrame, start: date, weeks: i
 def room_occupancy(bookings: DataFrame, rates: DataFrame, start: date, nights: int) -> DataFrame:
     """Each room type's forecast and actual occupied rooms for `nights` nights from `start`.
 
-    The whole hotel's recent level is moved along a fading trend and scaled by the weekday. Each
-    type gets its usual share of that, because a small type's own figures are mostly noise.
+    The whole hotel's level is moved along a fading trend and scaled by the weekday. Each type gets
+    its usual share of that, because a small type's own figures are mostly noise. All earlier
+    nights are learned from, the older ones with less weight.
     """
-    first = start - timedelta(OCCUPANCY_HISTORY_NIGHTS)
-    relevant = bookings.where(
-        (F.col("exit_date") > timestamp(first))
-        & (F.col("entry_date") < timestamp(start + timedelta(nights)))
-    )
+    relevant = bookings.where(F.col("entry_date") < timestamp(start + timedelta(nights)))
+    [days_open] = relevant.agg(days_crossed(F.min("entry_date"), F.lit(start))).first()
+    history = max(days_open or 0, 0)
     occupied = occupancy(relevant, rates).select("room_type", "night", "rooms_occupied")
     calendar = (
         rooms_per_type(rates)
-        .withColumn("night", F.explode(days_from(first, OCCUPANCY_HISTORY_NIGHTS + nights)))
+        .withColumn("night", F.explode(days_from(start - timedelta(history), history + nights)))
         .join(occupied, ["room_type", "night"], "left")
         .withColumn("actual_rooms", F.zeroifnull("rooms_occupied"))
     )
     ahead = days_crossed(F.lit(start), "night")
     known = F.when(ahead < 0, F.col("actual_rooms"))
+    # Weighting and regressing by whole weeks keeps the weekday pattern out of level and trend.
+    week = F.floor(ahead / 7)
+    recent = F.when(ahead < 0, F.pow(2.0, week / LEVEL_HALF_LIFE_WEEKS))
+    usual = known * F.pow(2.0, week / PATTERN_HALF_LIFE_WEEKS)
+
     # These windows see one row per night and room type, however many bookings there are.
-    hotel, tonight = Window.partitionBy(), Window.partitionBy("night")
-    learned = calendar.withColumn("in_hotel", F.sum(known).over(tonight)).withColumns(
+    def mean(value: Column) -> Column:
+        hotel = Window.partitionBy()
+        return F.try_divide(F.sum(recent * value).over(hotel), F.sum(recent).over(hotel))
+
+    in_hotel = F.col("in_hotel")
+    tonight = F.sum(known).over(Window.partitionBy("night"))
+    learned = calendar.withColumn("in_hotel", tonight).withColumns(
         {
-            "level": F.avg(F.when(ahead >= -OCCUPANCY_LEVEL_NIGHTS, F.col("in_hotel"))).over(hotel),
-            # Regressing on whole weeks keeps the weekday pattern out of the trend.
-            "trend": F.regr_slope("in_hotel", F.floor(ahead / 7) * 7).over(hotel),
-            "weekday_share": _share_of_total(known, F.weekday("night")),
-            "type_share": _share_of_total(known, F.col("room_type")),
+            "level": mean(in_hotel),
+            "mean_week": mean(week),
+            "covariance": mean(week * in_hotel) - mean(week) * mean(in_hotel),
+            "variance": F.round(mean(week * week) - mean(week) * mean(week), DECIMALS),
+            "weekday_share": _share_of_total(usual, F.weekday("night")),
+            "type_share": _share_of_total(usual, F.col("room_type")),
         }
     )
-    since_level = ahead + OCCUPANCY_LEVEL_NIGHTS / 2
-    drift = F.col("trend") * (1 - F.pow(TREND_DAMPING, since_level)) / (1 - TREND_DAMPING)
+    trend = F.zeroifnull(F.try_divide("covariance", 7 * F.col("variance")))
+    since_level = ahead - (7 * F.col("mean_week") + 3)
+    drift = trend * (1 - F.pow(TREND_DAMPING, since_level)) / (1 - TREND_DAMPING)
     per_week = 7 * (F.col("level") + drift)
     forecast = F.greatest(per_week * F.col("weekday_share") * F.col("type_share"), F.lit(0.0))
     return learned.where(ahead >= 0).select(

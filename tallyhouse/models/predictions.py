@@ -15,9 +15,6 @@ from tallyhouse.operators.feeds import once
 CANCELLATION_FACTORS = {"room_type": 100, "time_of_day": 100, "client_id": 10}
 DELIVERY_FACTORS = {"payment_means": 20, "order_size": 20, "product_id": 0.25}
 
-# Longer deliveries count as this long in training, so that a mistyped year moves no estimate far.
-LONGEST_DELIVERY_DAYS = 90
-
 
 def cancellation_risk(bookings: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` that each booking placed from `cutoff` on is cancelled, and whether it is.
@@ -44,7 +41,8 @@ def cancellation_risk(bookings: DataFrame, rates: DataFrame, cutoff: date) -> Da
 def delivery_days(orders: DataFrame, cutoff: date) -> DataFrame:
     """The expected days to deliver each order placed from `cutoff` on, next to the actual days.
 
-    The estimate rests on the payment means, the size of the order and the product.
+    The estimate rests on the payment means, the size of the order and the product. It is learned
+    on a log scale, where a mistyped year moves it little and a slow product still shows in full.
     """
     ordered, quantity = F.col("order_date"), F.col("product_quantity")
     actual = F.when(ordered < F.col("delivery_date"), days_crossed(ordered, "delivery_date"))
@@ -56,10 +54,10 @@ def delivery_days(orders: DataFrame, cutoff: date) -> DataFrame:
         return once(features, "order_id", "actual_days", *DELIVERY_FACTORS)
 
     training = describe(orders.where((ordered < timestamp(cutoff)) & actual.isNotNull()))
-    days = F.least("actual_days", F.lit(LONGEST_DELIVERY_DAYS))
+    days = F.log1p("actual_days")
     model = fit_effects(training.withColumn("days", days), "days", DELIVERY_FACTORS)
     return model.predict(describe(orders.where(ordered >= timestamp(cutoff)))).select(
         "order_id",
         "actual_days",
-        F.round(F.greatest("prediction", F.lit(0.0)), DECIMALS).alias("predicted_days"),
+        F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), DECIMALS).alias("predicted_days"),
     )

@@ -10,7 +10,6 @@ from tallyhouse.functions.money import amount
 from tallyhouse.functions.text import concat_values
 from tallyhouse.operators.numbering import join_by_position, number_rows
 from tallyhouse.operators.ranking import first_rows
-from tallyhouse.sources.scratch import materialize
 
 # The first and last of some ids, both included.
 IdRange = tuple[int, int]
@@ -70,34 +69,13 @@ def addresses(
 def catalogue(parts: DataFrame, sales_lines: DataFrame, limit: int | None = None) -> DataFrame:
     """Products made by pairing the n-th source name with the n-th price that a product sold at."""
     names = first_rows(parts, "p_partkey", limit).withColumnRenamed("p_name", "product_name")
-    prices = _leading_prices(sales_lines, names.count())
+    priced = sales_lines.withColumn("unit_price", amount("l_extendedprice"))
+    prices = priced.groupBy(*_PRICE_ORDER).agg(F.count("l_partkey").alias("line_count"))
     pairs = join_by_position(names, prices, ["p_partkey"], _PRICE_ORDER, "pair_number")
     opening_stock = F.col("pair_number") + (FIRST_OPENING_STOCK - 1)
     return pairs.drop("p_partkey", "l_partkey").withColumn("quantity", opening_stock)
 
 
-def _leading_prices(sales_lines: DataFrame, needed: int) -> DataFrame:
-    """The start of the ordered list of (product, price) groups: `needed` groups or more, or all.
-
-    There are far more groups than names, and those past the last name are never paired. So groups
-    are formed up to a product that should be far enough, and further whenever they fall short.
-    """
-
-    def groups(lines: DataFrame) -> DataFrame:
-        priced = lines.withColumn("unit_price", amount("l_extendedprice"))
-        return priced.groupBy(*_PRICE_ORDER).agg(F.count("l_partkey").alias("line_count"))
-
-    product = F.col("l_partkey")
-    share = 2 * needed / max(sales_lines.count(), 1)
-    while share < 1:
-        last = sales_lines.agg(F.percentile_approx(product, share, 1_000)).first()[0]
-        leading = materialize(groups(sales_lines.where(product.isNull() | (product <= last))))
-        if leading.count() >= needed:
-            return leading
-        share *= 4
-    return groups(sales_lines)
-
-
 def starter_orders(
     customers: DataFrame, as_of: datetime | None = None, buyers: IdRange | None = None
 ) -> DataFrame:
