@@ -1,6 +1,9 @@
 """Reading feeds that are delivered at least once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def once(feed: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -10,3 +13,15 @@ def once(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     shuffle small, and filters on the kept columns still reach the scan.
     """
     return (feed.select(key, *columns) if columns else feed).distinct()
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of a row's values that also tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def content_digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes: repeats count, order and place do not."""
+    summed = F.zeroifnull(F.sum(row_digest(rows.columns).cast("decimal(38,0)")))
+    count, total = rows.agg(F.count("*"), summed).first()
+    return count, int(total)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import (
@@ -14,12 +14,20 @@ from tallyhouse.operators.constraints import (
     require_none,
     validate,
 )
+from tallyhouse.operators.feeds import row_digest
 from tallyhouse.operators.joins import lookup, with_match_flag
 from tallyhouse.operators.mutations import with_computed
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.database import Change, Database
 from tallyhouse.sources.schemas import Columns
 
+# The reason for which a row under an id that the table already holds is rejected.
+IN_TARGET = "in_target"
+
+# Where a stored row came from: the digest of a feed's row as it was delivered, or this mark if
+# its id was generated. It is null for rows that the table took over as they were.
+_ORIGIN, _GENERATED = "_origin", 0
+
 
 @dataclass(frozen=True)
 class Identity:
@@ -93,30 +101,74 @@ def insert(
     after_id: int | None = None,
     as_of: datetime | None = None,
     strict: bool = False,
+    new_keys: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Append the rows that keep the table's rules, and quarantine the others.
 
     With `number_by`, accepted rows get ids in that order, continuing after both the table's last
     id and `after_id`. Otherwise they keep the ids that they bring, and the counter moves past
     them. With `strict`, any rejected row raises `ConstraintViolation` before anything is written.
+    See `with_new_keys` for `new_keys`.
 
     Returns the accepted rows as written, for effects that belong to the same change.
     """
     checked = validate(table.conform(rows, as_of), table.rules, parents)
-    if strict:
-        require_none(checked.where(~accepted()), f"Rows break the rules of {table.name}")
+    checked = with_new_keys(checked, new_keys or {})
     if not number_by:
-        return store_validated(change, table, checked)
+        return store_validated(change, table, checked, strict)
 
+    if strict:
+        _require_accepted(table, checked)
     used = [n for n in (last_used_id(change, table), after_id) if n is not None]
     identity = table.identity
     first = identity.after(max(used, default=None))
     numbered = number_rows(checked, number_by, identity.column, first, identity.step, accepted())
-    inserted = _route(change, table, numbered.rows)
+    generated = numbered.rows.withColumn(_ORIGIN, F.lit(_GENERATED).cast("bigint"))
+    inserted = _route(change, table, generated)
     change.raise_last_id(table.name, numbered.last)
     return inserted
 
 
+def screen_feed(
+    database: Database, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The rows of a feed that no earlier load has seen, once each, with their `reject_reason`.
+
+    Only an exact copy of a delivered row counts as seen, even if upkeep has since changed the
+    stored one. Any other row under a stored id, a generated one above all, is a clash.
+    """
+    key = table.identity.column
+    fresh = rows.distinct().withColumn(_ORIGIN, row_digest(rows.columns))
+    for name in (table.name, table.quarantine):
+        if name in database:
+            stored = _read_with_origin(database, name)
+            shared = [column for column in rows.columns if column in stored.columns]
+            seen = stored.select(key, _ORIGIN, row_digest(shared)).toDF("_id", "_from", "_values")
+            as_delivered = F.col("_from") == F.col(_ORIGIN)
+            is_copy = F.coalesce(as_delivered, F.col("_values") == row_digest(shared))
+            fresh = fresh.join(seen, (F.col(key) == F.col("_id")) & is_copy, "left_anti")
+    return refuse_clashes(database, table, validate(fresh, table.rules, parents))
+
+
+def refuse_clashes(database: Database, table: Table, checked: DataFrame) -> DataFrame:
+    """Reject the otherwise accepted rows whose id the table already holds."""
+    if table.name not in database:
+        return checked
+    stored = database.read(table.name).select(table.identity.column)
+    reason = F.coalesce(REJECT_REASON, F.when(F.col("_stored"), IN_TARGET))
+    flagged = with_match_flag(checked, stored, "_stored")
+    return flagged.withColumn(REJECT_REASON, reason).drop("_stored")
+
+
+def with_new_keys(checked: DataFrame, new_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Translate columns of accepted rows by maps of (old, new) ids. Rejected rows keep the old."""
+    for column, key_map in new_keys.items():
+        value = F.when(accepted(), F.col("_new_key")).otherwise(F.col(column))
+        mapped = lookup(checked, key_map.toDF(column, "_new_key"), [column])
+        checked = mapped.withColumn(column, value).drop("_new_key")
+    return checked
+
+
 def insert_explicit_ids(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows under their own ids, checking the primary key and nothing else.
 
@@ -129,7 +181,7 @@ def insert_explicit_ids(change: Change, table: Table, rows: DataFrame) -> DataFr
     counts = rows.groupBy(key).agg(F.count("*").alias("copies"))
     refusal = (
         F.when(F.col(key).isNull(), "missing")
-        .when(F.col("_stored"), "in_target")
+        .when(F.col("_stored"), IN_TARGET)
         .when(F.col("copies") > 1, "repeated")
     )
     verdicts = with_match_flag(counts, stored, "_stored").withColumn(REJECT_REASON, refusal)
@@ -140,8 +192,12 @@ def insert_explicit_ids(change: Change, table: Table, rows: DataFrame) -> DataFr
     return verdicts.select(key, "copies", outcome.alias("outcome"))
 
 
-def store_validated(change: Change, table: Table, checked: DataFrame) -> DataFrame:
+def store_validated(
+    change: Change, table: Table, checked: DataFrame, strict: bool = False
+) -> DataFrame:
     """Write rows that have their ids and their `reject_reason`; returns the accepted ones."""
+    if strict:
+        _require_accepted(table, checked)
     inserted = _route(change, table, checked)
     if table.identity and change.tables[table.name].last_id is not None:
         change.raise_last_id(table.name, greatest_id(inserted, table.identity.column))
@@ -171,10 +227,15 @@ def not_yet_loaded(database: Database, table: Table, rows: DataFrame, *key: str)
     return rows
 
 
-def load_outcome(database: Database, table: Table) -> DataFrame:
-    """A table and its quarantine together; accepted rows have a null `reject_reason`."""
-    stored, rejected = database.read(table.name), database.read(table.quarantine)
+def load_outcome(database: Database, table: Table, generated: bool | None = None) -> DataFrame:
+    """A table and its quarantine together; accepted rows have a null `reject_reason`.
+
+    `generated` narrows this to the rows whose ids were to be generated, or to the others.
+    """
+    stored, rejected = (_read_with_origin(database, n) for n in (table.name, table.quarantine))
     both = stored.unionByName(rejected, allowMissingColumns=True)
+    if generated is not None:
+        both = both.where(_is_generated() == generated)
     return both.select(*table.columns, REJECT_REASON)
 
 
@@ -183,7 +244,21 @@ def greatest_id(rows: DataFrame, column: str) -> int | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def _is_generated() -> Column:
+    return F.col(_ORIGIN).eqNullSafe(_GENERATED)
+
+
+def _read_with_origin(database: Database, name: str) -> DataFrame:
+    rows = database.read(name, internal=True)
+    return rows if _ORIGIN in rows.columns else rows.withColumn(_ORIGIN, F.lit(None).cast("bigint"))
+
+
+def _require_accepted(table: Table, checked: DataFrame) -> None:
+    require_none(checked.where(~accepted()), f"Rows break the rules of {table.name}")
+
+
 def _route(change: Change, table: Table, checked: DataFrame) -> DataFrame:
     route = F.when(accepted(), table.name).otherwise(table.quarantine)
-    columns = {table.name: [*table.columns], table.quarantine: [*table.columns, REJECT_REASON]}
+    kept = [*table.columns, *{_ORIGIN} & set(checked.columns)]
+    columns = {table.name: kept, table.quarantine: [*kept, REJECT_REASON]}
     return change.append_routed(checked, route, columns)[table.name]

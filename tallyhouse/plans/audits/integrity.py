@@ -24,6 +24,7 @@ from tallyhouse.operators.constraints import (
     key_clashes,
 )
 from tallyhouse.plans.outcomes import stack_tables
+from tallyhouse.plans.parents import repointed
 from tallyhouse.sources.schemas import FEEDS, SCHEMAS, key_of
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
@@ -149,7 +150,7 @@ def audit_foreign_keys(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     findings = {}
     for name, rows, links in _tables_with(spark, source_dir, ForeignKey):
         per_link = []
-        for link in links:
+        for link in (repointed(tables, declared) for declared in links):
             used = rows.groupBy(link.column).agg(F.count("*").alias("row_count"))
             per_link.append(
                 link.orphans(used, tables[link.parent]).select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.hotel import billing, cancellations, history
 from tallyhouse.hotel.pricing import rates_of
 from tallyhouse.plans import EXTRACT_TIME
+from tallyhouse.plans.parents import parent_rows
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
 
@@ -59,8 +60,9 @@ def due_unpaid_bookings(
 ) -> DataFrame:
     """List the bookings that a sweep at `as_of` would cancel, and whom to call about them."""
     tables = SourceTables(spark, source_dir)
+    clients = parent_rows(tables, "contacts")
     return cancellations.reminder_list(
-        tables["bookings"], tables["booking_payments"], tables["contacts"], as_of.date()
+        tables["bookings"], tables["booking_payments"], clients, as_of.date()
     )
 
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.hotel.pricing import rates_of
 from tallyhouse.models import anomalies, forecasts, predictions, recommendations, segments
 from tallyhouse.plans import EXTRACT_TIME
+from tallyhouse.plans.parents import parent_rows
 from tallyhouse.shop.customers import buying_habits
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
@@ -50,7 +51,8 @@ def recommend_products(
     """Recommend to each customer products that they had not bought by `cutoff`."""
     tables = SourceTables(spark, source_dir)
     earlier = tables["shop_orders"].where(F.col("order_date") < timestamp(cutoff))
-    owned = recommendations.ownership(earlier, tables["products"], tables["customer_profiles"])
+    buyers = parent_rows(tables, "customer_profiles")
+    owned = recommendations.ownership(earlier, tables["products"], buyers)
     return recommendations.recommend(owned, count)
 
 
@@ -59,9 +61,8 @@ def segment_customers(
 ) -> DataFrame:
     """Cluster the buying customers by recency, frequency and spend."""
     tables = SourceTables(spark, source_dir)
-    habits = buying_habits(
-        tables["shop_orders"], tables["products"], tables["customer_profiles"], as_of.date()
-    )
+    buyers = parent_rows(tables, "customer_profiles")
+    habits = buying_habits(tables["shop_orders"], tables["products"], buyers, as_of.date())
     return segments.segment(habits, count)
 
 

@@ -12,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
-from tallyhouse.operators.constraints import REJECT_REASON, ForeignKey, Required
-from tallyhouse.operators.loading import adopt, insert, load_outcome, not_yet_loaded
+from tallyhouse.operators.constraints import REJECT_REASON, ForeignKey, Required, validate
+from tallyhouse.operators.feeds import content_digest
+from tallyhouse.operators.loading import (
+    adopt,
+    insert,
+    load_outcome,
+    not_yet_loaded,
+    refuse_clashes,
+    screen_feed,
+    store_validated,
+)
 from tallyhouse.plans import EXTRACT_TIME
 from tallyhouse.plans.outcomes import with_stock
+from tallyhouse.plans.parents import as_loaded
 from tallyhouse.shop import seeding, stock
-from tallyhouse.sources.database import Database
-from tallyhouse.sources.schemas import ID
+from tallyhouse.sources.database import Change, Database
+from tallyhouse.sources.schemas import ID, TEXT, key_of
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
 # An order of any size is bought back, so the range of ordinary purchases does not apply.
@@ -26,19 +36,86 @@ REPLENISHMENTS = replace(
     catalog.PURCHASES.traced_by(order_id=ID), rules=catalog.PURCHASES.rules_of(Required, ForeignKey)
 )
 
+# Orders that were judged again keep the reason for which they were first rejected.
+_FIRST_REASON = "_first_reason"
+
+
+def take_orders(
+    change: Change, tables: SourceTables, orders: DataFrame, strict: bool = False
+) -> None:
+    """Store the new, good ones among delivered `orders` and deduct them, for batch and stream."""
+    current = tables.behind(change.database)
+    table = as_loaded(current, catalog.ORDERS)
+    checked = screen_feed(change.database, table, orders, current)
+    inserted = store_validated(change, table, checked, strict)
+    change.replace("products", stock.deduct(current["products"], inserted))
+
+
+def take_purchases(
+    change: Change, tables: SourceTables, purchases: DataFrame, strict: bool = False
+) -> None:
+    """Store the new, good ones among delivered `purchases` and add them to stock."""
+    current, table = tables.behind(change.database), catalog.PURCHASES
+    checked = screen_feed(change.database, table, purchases, current)
+    inserted = store_validated(change, table, checked, strict)
+    change.replace("products", stock.restock(current["products"], inserted))
+
 
 def intake_orders(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Take in the order feed: store each good order once and deduct it from stock."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    with database.change() as change:
+        take_orders(change, tables, tables["shop_orders"], strict)
+    delivered = load_outcome(database, catalog.ORDERS, generated=False)
+    outcome = with_stock(delivered, database, "stock_left")
+    return outcome.select("order_id", "product_id", "product_quantity", REJECT_REASON, "stock_left")
+
+
+def readmit_quarantined_orders(
+    spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None
+) -> DataFrame:
+    """Take in the order feed, add the late customers and products, and judge the quarantine again.
+
+    A late row under a known id changes nothing. Returns the orders that were ever quarantined.
+    """
+    tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
+    with database.change() as change:
+        take_orders(change, tables, tables["shop_orders"])
+
+    before = tables.behind(database)
+    with database.change() as change:
+        for name in ("customer_profiles", "products"):
+            arrived = tables[f"late_{name}"].join(before[name], key_of(name), "left_anti")
+            if name not in database:
+                change.append(name, before[name])
+            change.append(name, arrived)
+
     current = tables.behind(database)
+    table = as_loaded(current, catalog.ORDERS).traced_by(**{_FIRST_REASON: TEXT})
+    set_aside = database.read(table.quarantine, internal=True)
+    # A generated order never got an id, and a migrated one names its customer by another's id.
+    is_migrated = F.isnotnull("source_id") if "source_id" in set_aside.columns else F.lit(False)
+    delivered = F.isnotnull("order_id") & ~is_migrated
+    reasons = [name for name in (_FIRST_REASON, REJECT_REASON) if name in set_aside.columns]
+    again = set_aside.where(delivered).withColumn(_FIRST_REASON, F.coalesce(*reasons))
+    checked = validate(again.drop(REJECT_REASON), table.rules, current)
     with database.change() as change:
-        batch = not_yet_loaded(database, catalog.ORDERS, tables.once("shop_orders"), "order_id")
-        inserted = insert(change, catalog.ORDERS, batch, parents=current, strict=strict)
+        change.replace(table.quarantine, set_aside.where(~delivered))
+        inserted = store_validated(change, table, refuse_clashes(database, table, checked))
         change.replace("products", stock.deduct(current["products"], inserted))
-    outcome = with_stock(load_outcome(database, catalog.ORDERS), database, "stock_left")
-    return outcome.select("order_id", "product_id", "product_quantity", REJECT_REASON, "stock_left")
+
+    judged = load_outcome(database, table).where(F.isnotnull(_FIRST_REASON))
+    return with_stock(judged, database, "stock_left").select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "product_quantity",
+        F.col(_FIRST_REASON).alias("first_reason"),
+        REJECT_REASON,
+        "stock_left",
+    )
 
 
 def intake_purchases(
@@ -46,13 +123,10 @@ def intake_purchases(
 ) -> DataFrame:
     """Take in the purchase feed: store each good purchase once and add it to stock."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table, current = catalog.PURCHASES, tables.behind(database)
     with database.change() as change:
-        batch = not_yet_loaded(database, table, tables.once("purchases"), "transaction_id")
-        inserted = insert(change, table, batch, parents=current, strict=strict)
-        change.replace("products", stock.restock(current["products"], inserted))
+        take_purchases(change, tables, tables["purchases"], strict)
     added = (
-        database.read(table.name)
+        database.read(catalog.PURCHASES.name)
         .groupBy("product_id")
         .agg(F.count("*").alias("purchases"), F.sum("quantity_purchased").alias("units"))
     )
@@ -79,18 +153,25 @@ def intake_addresses(
 ) -> DataFrame:
     """Move staged addresses into the address table, whose columns are narrower.
 
-    Addresses have no key and may truly repeat, so a rerun cannot be told by its rows. Instead a
-    batch is loaded once per `batch_name`, which defaults to the source folder.
+    Addresses have no key and may truly repeat, so a rerun cannot be told row by row. Instead a
+    batch is loaded once, as a whole. It is known by its content, wherever that is read from; to
+    load the same rows a second time, give them a `batch_name`.
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    step = f"intake addresses {batch_name or ', '.join(tables.folders)}"
+    staged, current = tables["customer_addresses"], tables.behind(database)
+    step = address_step(staged, batch_name)
     if not database.has_run(step):
         with database.change(step) as change:
-            staged, current = tables["customer_addresses"], tables.behind(database)
-            insert(change, catalog.ADDRESSES, staged, parents=current, strict=strict)
+            table = as_loaded(current, catalog.ADDRESSES)
+            insert(change, table, staged, parents=current, strict=strict)
     return load_outcome(database, catalog.ADDRESSES)
 
 
+def address_step(staged: DataFrame, batch_name: str | None = None) -> str:
+    """The step under which a database remembers that it has loaded a batch of addresses."""
+    return f"intake addresses {batch_name or content_digest(staged)}"
+
+
 def replenish_from_orders(
     spark: SparkSession,
     source_dir: SourceDir,

@@ -20,8 +20,15 @@ from tallyhouse.operators.constraints import (
     Required,
     accepted,
 )
-from tallyhouse.operators.loading import insert, load_outcome, not_yet_loaded
+from tallyhouse.operators.loading import (
+    insert,
+    load_outcome,
+    not_yet_loaded,
+    screen_feed,
+    store_validated,
+)
 from tallyhouse.plans.outcomes import stack_tables
+from tallyhouse.plans.parents import as_loaded, note_loaded
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schemas import ID, key_of
 from tallyhouse.sources.tables import SourceDir, SourceTables
@@ -32,10 +39,11 @@ RENUMBERED_BOOKINGS = catalog.BOOKINGS.traced_by(source_id=ID)
 def register_clients(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Turn raw contacts into clients with ids of their own."""
+    """Turn raw contacts into clients with ids of their own, which later rows must then name."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     contacts = tables["contacts"].drop("middle_name")
     with database.change() as change:
+        note_loaded(change, "contacts")
         batch = not_yet_loaded(database, catalog.CLIENTS, contacts, "contact_id")
         insert(change, catalog.CLIENTS, batch, number_by=["contact_id"], strict=strict)
     return load_outcome(database, catalog.CLIENTS)
@@ -46,7 +54,8 @@ def intake_bookings(
 ) -> DataFrame:
     """Take in a batch of bookings under new ids; `source_id` keeps the old one."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table, current = RENUMBERED_BOOKINGS, tables.behind(database)
+    current = tables.behind(database)
+    table = as_loaded(current, RENUMBERED_BOOKINGS)
     bookings = tables["bookings"].withColumnRenamed("booking_id", "source_id")
     with database.change() as change:
         batch = not_yet_loaded(database, table, bookings, "source_id")
@@ -59,11 +68,12 @@ def intake_payments(
 ) -> DataFrame:
     """Take in the payment feed, storing each good payment once."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    payments, current = tables.once("booking_payments"), tables.behind(database)
+    current = tables.behind(database)
+    table = as_loaded(current, catalog.PAYMENTS)
     with database.change() as change:
-        batch = not_yet_loaded(database, catalog.PAYMENTS, payments, "confirmation_id")
-        insert(change, catalog.PAYMENTS, batch, parents=current, strict=strict)
-    return load_outcome(database, catalog.PAYMENTS)
+        checked = screen_feed(database, table, tables[table.name], current)
+        store_validated(change, table, checked, strict)
+    return load_outcome(database, table, generated=False)
 
 
 def load_hotel_database(

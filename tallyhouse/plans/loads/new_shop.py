@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
-from tallyhouse.operators.constraints import REJECT_REASON
+from tallyhouse.operators.constraints import REJECT_REASON, accepted
 from tallyhouse.operators.loading import greatest_id, insert, load_outcome, not_yet_loaded
 from tallyhouse.plans import EXTRACT_TIME
 from tallyhouse.plans.loads.feeds import replenish
 from tallyhouse.plans.outcomes import stack_tables, with_stock
+from tallyhouse.plans.parents import note_loaded, parent_rows
 from tallyhouse.shop import orders, seeding, stock
 from tallyhouse.shop.seeding import IdRange
 from tallyhouse.sources.database import Database
@@ -47,7 +48,7 @@ def load_customers(
     """Make a customer of every profile that has a contact, signed up at `as_of`."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     people = seeding.people(tables["contacts"], tables["customer_profiles"])
-    _add_customers(database, people, "loaded", as_of, strict=strict)
+    add_customers(database, people, "loaded", as_of, strict=strict)
     return _customer_outcome(database, "loaded")
 
 
@@ -63,7 +64,7 @@ def derive_customers(
     profiles = tables["customer_profiles"]
     derived = seeding.lookalikes(seeding.people(tables["contacts"], profiles), max_derived)
     last_source_id = greatest_id(profiles, "customer_id")
-    _add_customers(database, derived, "derived", as_of, after_id=last_source_id)
+    add_customers(database, derived, "derived", as_of, after_id=last_source_id)
     return _customer_outcome(database, "derived")
 
 
@@ -75,7 +76,8 @@ def load_addresses(
 ) -> DataFrame:
     """Load the outside database's addresses, giving the n-th to customer n."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    _add_addresses(database, tables, tables["customer_profiles"], max_addresses)
+    customers = parent_rows(tables.behind(database), "customer_profiles")
+    _add_addresses(database, tables, customers, max_addresses)
     return load_outcome(database, ADDRESSES)
 
 
@@ -111,9 +113,9 @@ def generate_orders(
     The orders are staged in a new table each time, so nothing left by a stopped run is read.
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    products = tables.behind(database)["products"]
-    _add_starter_orders(database, tables["customer_profiles"], products, as_of, buyers)
-    return with_stock(load_outcome(database, catalog.ORDERS), database, "stock_left").select(
+    add_starter_orders(database, tables, as_of, buyers)
+    proposed = load_outcome(database, catalog.ORDERS, generated=True)
+    return with_stock(proposed, database, "stock_left").select(
         "customer_id",
         "order_id",
         "product_id",
@@ -152,19 +154,19 @@ def load_shop_database(
     """Run all loads of a new shop, each on what the earlier ones accepted; sum up its tables."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     people = seeding.people(tables["contacts"], tables["customer_profiles"])
-    _add_customers(database, people, "loaded", as_of)
-    _add_customers(database, seeding.lookalikes(people, max_derived), "derived", as_of)
+    add_customers(database, people, "loaded", as_of)
+    add_customers(database, seeding.lookalikes(people, max_derived), "derived", as_of)
     customers = database.read(catalog.CUSTOMERS.name)
     _add_addresses(database, tables, customers, max_addresses)
     _add_products(database, tables, max_products)
-    _add_starter_orders(database, customers, database.read("products"), as_of, buyers)
-    starter_orders, products = database.read(catalog.ORDERS.name), database.read("products")
+    starter_orders = add_starter_orders(database, tables, as_of, buyers)
+    products = database.read("products", internal=True)
     _freeze_orders(database, SNAPSHOT, starter_orders, products, as_of)
     replenish(database, starter_orders, products, as_of)
     return stack_tables({label: _summarize(database, *spec) for label, spec in _SUMMARY.items()})
 
 
-def _add_customers(
+def add_customers(
     database: Database,
     people: DataFrame,
     origin: str,
@@ -172,8 +174,14 @@ def _add_customers(
     after_id: int | None = None,
     strict: bool = False,
 ) -> None:
+    """Number and store the `people` of one `origin` that are not yet customers.
+
+    Loaded customers take the place of the profiles as parents; derived ones only add to them.
+    """
     staged = people.withColumn("origin", F.lit(origin))
     with database.change() as change:
+        if origin == "loaded":
+            note_loaded(change, "customer_profiles")
         insert(
             change,
             catalog.CUSTOMERS,
@@ -185,6 +193,32 @@ def _add_customers(
         )
 
 
+def add_starter_orders(
+    database: Database,
+    tables: SourceTables,
+    as_of: datetime,
+    buyers: IdRange | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Store and deduct an order per customer, once. Returns the orders with generated ids."""
+    if not database.has_run("seed orders"):
+        current = tables.behind(database)
+        customers, products = parent_rows(current, "customer_profiles"), current["products"]
+        with database.change("seed orders") as change:
+            inserted = insert(
+                change,
+                catalog.ORDERS,
+                seeding.starter_orders(customers, as_of, buyers),
+                parents={"customer_profiles": customers, "products": products},
+                number_by=["customer_id"],
+                as_of=as_of,
+                strict=strict,
+            )
+            change.replace("products", stock.deduct(products, inserted))
+    proposed = load_outcome(database, catalog.ORDERS, generated=True)
+    return proposed.where(accepted()).drop(REJECT_REASON)
+
+
 def _customer_outcome(database: Database, origin: str) -> DataFrame:
     return load_outcome(database, catalog.CUSTOMERS).where(F.col("origin") == origin).drop("origin")
 
@@ -207,24 +241,6 @@ def _add_products(database: Database, tables: SourceTables, limit: int | None) -
         insert(change, PRODUCTS, staged, number_by=["pair_number"])
 
 
-def _add_starter_orders(
-    database: Database,
-    customers: DataFrame,
-    products: DataFrame,
-    as_of: datetime,
-    buyers: IdRange | None,
-) -> None:
-    if database.has_run("seed orders"):
-        return
-    staged = seeding.starter_orders(customers, as_of, buyers)
-    parents = {"customer_profiles": customers, "products": products}
-    with database.change("seed orders") as change:
-        inserted = insert(
-            change, catalog.ORDERS, staged, parents=parents, number_by=["customer_id"], as_of=as_of
-        )
-        change.replace("products", stock.deduct(products, inserted))
-
-
 def _freeze_orders(
     database: Database, name: str, all_orders: DataFrame, products: DataFrame, as_of: datetime
 ) -> None:

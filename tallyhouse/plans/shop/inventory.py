@@ -11,8 +11,7 @@ from tallyhouse.sources.tables import SourceDir, SourceTables
 
 def stock_levels(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Recompute every product's stock from its opening quantity and all movements."""
-    tables = SourceTables(spark, source_dir)
-    return stock.levels(tables["products"], tables["purchases"], tables["shop_orders"])
+    return stock.levels(*_stock_tables(spark, source_dir))
 
 
 def purchase_cost(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
@@ -23,8 +22,7 @@ def purchase_cost(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
 
 def daily_stock_ledger(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show every product's movements and closing stock day by day."""
-    tables = SourceTables(spark, source_dir)
-    return stock.daily_ledger(tables["products"], tables["purchases"], tables["shop_orders"])
+    return stock.daily_ledger(*_stock_tables(spark, source_dir))
 
 
 def reorder_list(
@@ -35,34 +33,30 @@ def reorder_list(
     cover_days: int = 14,
 ) -> DataFrame:
     """List the products that are running out at their recent pace, with the quantity to buy."""
-    tables = SourceTables(spark, source_dir)
-    return stock.reorder_needs(
-        tables["products"],
-        tables["purchases"],
-        tables["shop_orders"],
-        as_of.date(),
-        history_days,
-        cover_days,
-    )
+    tables = _stock_tables(spark, source_dir)
+    return stock.reorder_needs(*tables, as_of.date(), history_days, cover_days)
 
 
 def stockout_periods(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Find the periods in which a product was oversold, and by how much."""
-    tables = SourceTables(spark, source_dir)
-    return fulfilment.stockouts(tables["products"], tables["purchases"], tables["shop_orders"])
+    return fulfilment.stockouts(*_stock_tables(spark, source_dir))
 
 
 def fifo_stock_allocation(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Trace which purchase supplied each order, and which units nothing supplied."""
-    tables = SourceTables(spark, source_dir)
-    return fulfilment.fifo_allocation(
-        tables["products"], tables["purchases"], tables["shop_orders"]
-    )
+    return fulfilment.fifo_allocation(*_stock_tables(spark, source_dir))
 
 
 def fill_orders_from_stock(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show which orders the shop could have filled had it never oversold."""
+    return fulfilment.fill_from_stock(*_stock_tables(spark, source_dir))
+
+
+def opening_products(tables: SourceTables) -> DataFrame:
+    """The products at their opening stock, also where loads have since moved the stored one."""
+    return stock.at_opening(tables.with_all_columns()["products"])
+
+
+def _stock_tables(spark: SparkSession, source_dir: SourceDir) -> tuple[DataFrame, ...]:
     tables = SourceTables(spark, source_dir)
-    return fulfilment.fill_from_stock(
-        tables["products"], tables["purchases"], tables["shop_orders"]
-    )
+    return opening_products(tables), tables["purchases"], tables["shop_orders"]

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import EXTRACT_TIME
+from tallyhouse.plans.parents import parent_rows
 from tallyhouse.shop import customers
 from tallyhouse.sources.tables import SourceDir, SourceTables
 
@@ -23,7 +24,7 @@ def customer_rfm_scores(
     """Score every buying customer from 1 to 5 on recency, frequency and spend."""
     tables = SourceTables(spark, source_dir)
     habits = customers.buying_habits(
-        tables["shop_orders"], tables["products"], tables["customer_profiles"], as_of.date()
+        tables["shop_orders"], tables["products"], _buyers(tables), as_of.date()
     )
     return customers.rfm_scores(habits)
 
@@ -42,16 +43,20 @@ def revenue_by_age_and_gender(
     """Total the revenue by age band and gender, with all subtotals."""
     tables = SourceTables(spark, source_dir)
     return customers.revenue_by_demographics(
-        tables["shop_orders"], tables["products"], tables["customer_profiles"], as_of
+        tables["shop_orders"], tables["products"], _buyers(tables), as_of
     )
 
 
 def signup_cohort_retention(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show what share of each sign-up month still orders in each later month."""
     tables = SourceTables(spark, source_dir)
-    return customers.cohort_retention(tables["customer_profiles"], tables["shop_orders"])
+    return customers.cohort_retention(_buyers(tables), tables["shop_orders"])
 
 
 def approx_monthly_buyers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Estimate the distinct buyers per month, per three months and to date."""
     return customers.monthly_buyers(SourceTables(spark, source_dir)["shop_orders"])
+
+
+def _buyers(tables: SourceTables) -> DataFrame:
+    return parent_rows(tables, "customer_profiles")

@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.operators.loading import adopt, insert, not_yet_loaded
 from tallyhouse.operators.referential import deletable, delete_parents
 from tallyhouse.plans import EXTRACT_TIME
+from tallyhouse.plans.parents import as_loaded
 from tallyhouse.plans.retries import with_retries
 from tallyhouse.sources.database import Change, Database
 from tallyhouse.sources.tables import SourceDir, SourceTables
@@ -111,19 +112,26 @@ def apply_booking_updates(
     to a newer one. Returns every booking, with the id of its winning change.
     """
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
-    table, current = catalog.BOOKING_UPDATES, tables.behind(database)
     with database.change() as change:
-        batch = not_yet_loaded(database, table, tables.once(table.name), "update_id")
-        valid = insert(change, table, batch, parents=current, strict=strict)
-        applied = database.read_or(table.name, valid.limit(0))
-        change.replace("bookings", history.merge_updates(current["bookings"], valid, applied))
+        take_updates(change, tables, strict)
     winners = history.winning_updates(
-        database.read(table.name).select("booking_id", *history.UPDATE_ORDER)
+        database.read(catalog.BOOKING_UPDATES.name).select("booking_id", *history.UPDATE_ORDER)
     )
     merged = database.read("bookings").join(winners, "booking_id", "left")
     return merged.select(*catalog.BOOKINGS.columns, "update_id")
 
 
+def take_updates(change: Change, tables: SourceTables, strict: bool = False) -> DataFrame:
+    """Store the new booking updates and merge them in. Returns those that were accepted."""
+    database, current = change.database, tables.behind(change.database)
+    table = as_loaded(current, catalog.BOOKING_UPDATES)
+    batch = not_yet_loaded(database, table, tables.once(table.name), "update_id")
+    valid = insert(change, table, batch, parents=current, strict=strict)
+    applied = database.read_or(table.name, valid.limit(0))
+    change.replace("bookings", history.merge_updates(current["bookings"], valid, applied))
+    return valid
+
+
 def purge_bookings_restricted(
     spark: SparkSession,
     source_dir: SourceDir,

@@ -1,5 +1,6 @@
 """Removing and merging people, together with the rows that point at them."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from tallyhouse import catalog
 from tallyhouse.hotel import clients
 from tallyhouse.operators.constraints import require_none
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.loading import greatest_id
+from tallyhouse.operators.loading import greatest_id, last_used_id
 from tallyhouse.operators.referential import children_of, delete_parents, remap
 from tallyhouse.plans.outcomes import stack_tables
+from tallyhouse.plans.parents import as_loaded, parent_of, parent_rows
 from tallyhouse.shop import customers
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schemas import key_of
@@ -22,14 +24,6 @@ PLACEHOLDER_NAME = "Deleted"
 # Which registration the latest merge folded into which; systems that still hold an old id need it.
 MERGED_CONTACTS = "merged_contacts"
 
-# The tables that hold a contact's id, and in which column.
-_CONTACT_COLUMNS = {
-    "contacts": "contact_id",
-    "bookings": "client_id",
-    "booking_payments": "client_id",
-    "customer_profiles": "contact_id",
-}
-
 
 def delete_customers_cascade(
     spark: SparkSession,
@@ -43,11 +37,13 @@ def delete_customers_cascade(
     """
     source = SourceTables(spark, source_dir, all_columns=True)
     database = Database(spark, target_dir)
-    names = ("customer_profiles", "shop_orders", "customer_addresses")
+    parent, _ = parent_of(source, "customer_profiles")
+    shop = [as_loaded(source, table) for table in catalog.SHOP]
+    names = (parent, "shop_orders", "customer_addresses")
     tables = {name: source.once(name) for name in names}
-    keys = materialize(customers.lapsed(tables["customer_profiles"], source["shop_orders"], cutoff))
+    keys = materialize(customers.lapsed(tables[parent], source["shop_orders"], cutoff))
     with database.change() as change:
-        change.replace_all(delete_parents(tables, catalog.SHOP, "customer_profiles", keys))
+        change.replace_all(delete_parents(tables, shop, parent, keys))
     owners = stack_tables({name: database.read(name).select("customer_id") for name in names})
     return owners.groupBy("table_name", "customer_id").agg(F.count("*").alias("row_count"))
 
@@ -65,29 +61,27 @@ def delete_clients_keep_history(
     """
     source = SourceTables(spark, source_dir, all_columns=True)
     database = Database(spark, target_dir)
-    names = ("contacts", "bookings", "booking_payments")
+    parent, key = parent_of(source, "contacts")
+    people = catalog.CONTACTS if parent == catalog.CONTACTS.name else catalog.CLIENTS
+    hotel = [as_loaded(source, table) for table in catalog.HOTEL]
+    holders = _client_columns(parent, key)
     step = f"delete clients before {cutoff.isoformat()}"
     if not database.has_run(step):
-        tables = {name: source.once(name) for name in names}
-        keys = materialize(clients.former_clients(tables["contacts"], tables["bookings"], cutoff))
-        new_id = catalog.CONTACTS.identity.after(greatest_id(tables["contacts"], "contact_id"))
-        placeholder = catalog.CONTACTS.single_row(
-            spark,
-            contact_id=new_id,
-            first_name=PLACEHOLDER_NAME,
-            last_name=PLACEHOLDER_NAME,
-            phone_number="",
-        )
+        tables = {name: source.once(name) for name in holders}
+        former = clients.former_clients(parent_rows(source, "contacts"), tables["bookings"], cutoff)
+        keys = materialize(former.toDF(key))
         with database.change(step) as change:
-            change.replace_all(delete_parents(tables, catalog.HOTEL, "contacts", keys, new_id))
-            change.append("contacts", placeholder)
-            change.raise_last_id("contacts", new_id)
-            for child, link in children_of("contacts", catalog.HOTEL):
+            used = [greatest_id(tables[parent], key), last_used_id(change, people)]
+            new_id = people.identity.after(max((n for n in used if n is not None), default=None))
+            blank = dict(first_name=PLACEHOLDER_NAME, last_name=PLACEHOLDER_NAME, phone_number="")
+            change.replace_all(delete_parents(tables, hotel, parent, keys, new_id))
+            change.append(parent, people.single_row(spark, **{key: new_id}, **blank))
+            change.raise_last_id(parent, new_id)
+            for child, link in children_of(parent, hotel):
                 in_use = change.read(child.name).select(link.column).distinct()
                 stale = in_use.join(keys.toDF(link.column), link.column, "left_semi")
-                require_none(stale, f"{child.name} still points at a deleted contact")
-    owners = {name: _contact_ids(database.read(name), name, "client_id") for name in names}
-    return stack_tables(owners)
+                require_none(stale, f"{child.name} still points at a deleted client")
+    return _held_ids(database.read, holders, "client_id")
 
 
 def merge_duplicate_clients(
@@ -96,19 +90,30 @@ def merge_duplicate_clients(
     """Merge each person's registrations into the first, and list every row that changes hands."""
     source = SourceTables(spark, source_dir, all_columns=True)
     database = Database(spark, target_dir)
-    contacts = source["contacts"]
+    parent, key = parent_of(source, "contacts")
+    holders = _client_columns(parent, key)
+    if parent == catalog.CONTACTS.name:
+        holders["customer_profiles"] = ("customer_id", "contact_id")
     with database.change() as change:
-        change.replace(MERGED_CONTACTS, clients.retired_ids(contacts))
+        change.replace(MERGED_CONTACTS, clients.retired_ids(parent_rows(source, "contacts")))
         merged = change.read(MERGED_CONTACTS)
-        retired = F.col("contact_id") == F.col("old_id")
-        change.replace("contacts", contacts.join(merged, retired, "left_anti"))
-        for name in ("bookings", "booking_payments", "customer_profiles"):
-            change.replace(name, remap(source.once(name), _CONTACT_COLUMNS[name], merged))
-    holders = {name: _contact_ids(source[name], name, "old_id") for name in _CONTACT_COLUMNS}
-    return lookup(stack_tables(holders).distinct(), merged, ["old_id"], "inner")
+        retired = F.col(key) == F.col("old_id")
+        change.replace(parent, source[parent].join(merged, retired, "left_anti"))
+        for name, (_, column) in holders.items():
+            if name != parent:
+                change.replace(name, remap(source.once(name), column, merged))
+    return lookup(_held_ids(source.get, holders, "old_id").distinct(), merged, ["old_id"], "inner")
+
 
+def _client_columns(parent: str, key: str) -> dict[str, tuple[str, str]]:
+    """The hotel's tables that hold a client's id, each with its own key and that column."""
+    children = {name: (key_of(name), "client_id") for name in ("bookings", "booking_payments")}
+    return {parent: (key, key), **children}
 
-def _contact_ids(rows: DataFrame, table: str, alias: str) -> DataFrame:
-    return rows.select(
-        F.col(key_of(table)).alias("row_id"), F.col(_CONTACT_COLUMNS[table]).alias(alias)
+
+def _held_ids(
+    read: Callable[[str], DataFrame], holders: dict[str, tuple[str, str]], alias: str
+) -> DataFrame:
+    return stack_tables(
+        {name: read(name).select(*pair).toDF("row_id", alias) for name, pair in holders.items()}
     )

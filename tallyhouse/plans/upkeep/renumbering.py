@@ -10,6 +10,7 @@ from tallyhouse import catalog
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.referential import children_of, rekey_parents
 from tallyhouse.plans.outcomes import stack_tables
+from tallyhouse.plans.parents import as_loaded, parent_of
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.tables import SourceDir, SourceTables
@@ -33,21 +34,23 @@ def renumber_customers_cascade(
     return _renumber(source, database, "customer_profiles", "sign_up_date")
 
 
-def _renumber(source: SourceTables, database: Database, parent: str, sort_by: str) -> DataFrame:
+def _renumber(source: SourceTables, database: Database, declared: str, sort_by: str) -> DataFrame:
     """Publish the renumbered tables, and return the old and new id that each of their rows has."""
-    key = key_of(parent)
+    parent, key = parent_of(source, declared)
+    shop = [as_loaded(source, table) for table in catalog.SHOP]
     old, new = f"old_{key}", f"new_{key}"
-    columns = {parent: key} | {t.name: link.column for t, link in children_of(parent, catalog.SHOP)}
+    columns = {parent: key} | {t.name: link.column for t, link in children_of(parent, shop)}
     tables = {name: source.once(name) for name in columns}
     numbered = number_rows(tables[parent].select(sort_by, key), [sort_by, key], new)
     key_map = numbered.rows.select(key, new)
     with database.change() as change:
-        rekeyed = rekey_parents(tables, catalog.SHOP, parent, key_map, keep_unmapped=False)
+        rekeyed = rekey_parents(tables, shop, parent, key_map, keep_unmapped=False)
         change.replace_all({**rekeyed, f"renumbered_{parent}": key_map.toDF(old, new)})
         change.raise_last_id(parent, numbered.last)
 
+    own_keys = {name: key if name == parent else key_of(name) for name in columns}
     holders = {
-        name: source[name].select(key_of(name), column).toDF("row_id", old)
+        name: source[name].select(own_keys[name], column).toDF("row_id", old)
         for name, column in columns.items()
     }
     return (

@@ -11,17 +11,26 @@ from tallyhouse.operators.feeds import once
 from tallyhouse.operators.mutations import update_increment
 from tallyhouse.shop.orders import with_price
 
+# Once rows have moved a product's stored `quantity`, this column keeps what it started with.
+_OPENING = "_opening_quantity"
+
 
 def restock(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """The product table after new purchases have come in."""
     units = F.col("quantity_purchased")
-    return update_increment(products, "quantity", purchases, "product_id", units)
+    return update_increment(_with_opening(products), "quantity", purchases, "product_id", units)
 
 
 def deduct(products: DataFrame, orders: DataFrame) -> DataFrame:
     """The product table after new orders have gone out."""
     units = -F.col("product_quantity").cast("bigint")
-    return update_increment(products, "quantity", orders, "product_id", units)
+    return update_increment(_with_opening(products), "quantity", orders, "product_id", units)
+
+
+def at_opening(products: DataFrame) -> DataFrame:
+    """The product table before any order or purchase, from one read with all its columns."""
+    opening = F.col(_OPENING).alias("quantity")
+    return _with_opening(products).select("product_id", "product_name", "unit_price", opening)
 
 
 def movements(purchases: DataFrame, orders: DataFrame) -> DataFrame:
@@ -123,6 +132,11 @@ def daily_ledger(products: DataFrame, purchases: DataFrame, orders: DataFrame) -
     )
 
 
+def _with_opening(products: DataFrame) -> DataFrame:
+    known = [name for name in (_OPENING, "quantity") if name in products.columns]
+    return products.withColumn(_OPENING, F.coalesce(*known))
+
+
 def _per_product(products: DataFrame, moves: DataFrame, **further: Column) -> DataFrame:
     """Products with their movement totals, 0 without movements, and the resulting `stock`."""
     sums = {"units_purchased": units_purchased(), "units_ordered": units_ordered(), **further}

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -25,13 +25,18 @@ from tallyhouse.sources.scratch import scratch_folder
 
 # A merged table is rewritten as one part when it would otherwise have more than this many.
 MAX_MERGED_PARTS = 16
+# This many appended parts are folded into one, as many such folds again, and so on.
+PARTS_PER_FOLD = 8
 
 _ROUTE = "route"
 
 
 @dataclass
 class StoredTable:
-    """What the manifest records about one table. `parts` are folders inside the database."""
+    """What the manifest records about one table. `parts` are folders inside the database.
+
+    `folds` tells how often the rows of a part have been rewritten, if at all.
+    """
 
     columns: dict[str, str] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
@@ -39,18 +44,21 @@ class StoredTable:
     computed: dict[str, str] = field(default_factory=dict)
     dropped: list[str] = field(default_factory=list)
     merge_rule: dict | None = None
+    folds: dict[str, int] = field(default_factory=dict)
 
 
 class Database:
     """The tables in `folder` as they stood when it was opened, plus its own later changes.
 
-    Without a folder, the database starts empty in the application's working space.
+    Without a folder, the database starts empty in the application's working space. `notes` are
+    small facts that jobs publish along with the tables, for later jobs to find.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark, "database"))
         self.tables: dict[str, StoredTable] = {}
+        self.notes: dict[str, str | list[str]] = {}
         self._steps: dict[str, int] = {}
         self._manifests = Folder(spark, f"{self.folder}/manifests")
         published = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -58,14 +66,23 @@ class Database:
         if self.version:
             manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
             self.tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-            self._steps = manifest["steps"]
+            self._steps, self.notes = manifest["steps"], manifest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
-        """A table with its computed columns evaluated at `as_of`, by default the wall clock."""
-        return _read_table(self, self.tables[name], as_of)
+    def read(self, name: str, as_of: datetime | None = None, internal: bool = False) -> DataFrame:
+        """A table with its computed columns evaluated at `as_of`, by default the wall clock.
+
+        Columns that start with an underscore are the jobs' own bookkeeping, shown with `internal`.
+        """
+        return _read_table(self, self.tables[name], as_of, internal)
+
+    def read_added(self, name: str, known_parts: Sequence[str]) -> DataFrame:
+        """The rows of a table outside some of its parts. A merged table is always read in full."""
+        table = self.tables[name]
+        added = [part for part in table.parts if table.merge_rule or part not in known_parts]
+        return _read_table(self, replace(table, parts=added))
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, or `initial` as long as none has been written."""
@@ -87,15 +104,17 @@ class Database:
             with ThreadPoolExecutor() as writers:
                 change = Change(self, staging.name, writers)
                 yield change
+                change.fold_parts()
                 change.wait()
         except BaseException:
             staging.remove()
             raise
         steps = self._steps if step is None else {**self._steps, step: sequence}
         tables = {name: asdict(table) for name, table in change.tables.items()}
-        manifest = json.dumps({"tables": tables, "steps": steps}, indent=1)
+        manifest = json.dumps({"tables": tables, "steps": steps, "notes": change.notes}, indent=1)
         self._manifests.publish_text(_manifest_name(version), manifest)
         self.version, self.tables, self._steps = version, change.tables, steps
+        self.notes = change.notes
 
 
 class Change:
@@ -104,6 +123,7 @@ class Change:
     def __init__(self, database: Database, staging: str, writers: ThreadPoolExecutor):
         self.database = database
         self.tables = deepcopy(database.tables)
+        self.notes = dict(database.notes)
         self._staging = staging
         self._writers = writers
         self._writes: list[Future] = []
@@ -177,6 +197,20 @@ class Change:
         table.dropped.append(column)
         self._check_readable(name)
 
+    def fold_parts(self) -> None:
+        """Keep the lists of parts short. A row is rewritten a logarithmic number of times."""
+        for name, table in self.tables.items():
+            while not table.merge_rule and len(table.parts) >= PARTS_PER_FOLD:
+                newest = table.parts[-PARTS_PER_FOLD:]
+                folds = {table.folds.get(part, 0) for part in newest}
+                if len(folds) > 1:
+                    break
+                self.wait()
+                folded = self._write(name, _read_parts(self.database, table.columns, newest).write)
+                table.parts[-PARTS_PER_FOLD:] = [folded]
+                table.folds = {part: n for part, n in table.folds.items() if part not in newest}
+                table.folds[folded] = folds.pop() + 1
+
     def wait(self) -> None:
         """Block until all writes have ended, raising the first failure."""
         for write in self._writes:
@@ -205,11 +239,15 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _read_table(database: Database, table: StoredTable, as_of: datetime | None = None) -> DataFrame:
+def _read_table(
+    database: Database, table: StoredTable, as_of: datetime | None = None, internal: bool = False
+) -> DataFrame:
     rows = _read_parts(database, table.columns, table.parts)
     if table.merge_rule:
         rule = MergeRule(**table.merge_rule)
         rows = rule.visible(rule.combine(rows) if len(table.parts) > 1 else rows)
+    if not internal:
+        rows = rows.drop(*[name for name in table.columns if name.startswith("_")])
     return with_computed(rows, table.computed, as_of) if table.computed else rows
 
 

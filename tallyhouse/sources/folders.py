@@ -31,6 +31,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path(name))

@@ -17,6 +17,15 @@ TIME = "timestamp_ntz"
 
 FEEDS = ("booking_payments", "booking_updates", "shop_orders", "purchases")
 
+_PROFILES = {
+    "customer_id": ID,
+    "contact_id": ID,
+    "gender": TEXT,
+    "date_of_birth": TIME,
+    "sign_up_date": TIME,
+}
+_PRODUCTS = {"product_id": ID, "product_name": TEXT, "unit_price": AMOUNT, "quantity": "bigint"}
+
 SCHEMAS: Mapping[str, Columns] = {
     "contacts": {
         "contact_id": ID,
@@ -26,13 +35,7 @@ SCHEMAS: Mapping[str, Columns] = {
         "phone_number": TEXT,
         "email_address": TEXT,
     },
-    "customer_profiles": {
-        "customer_id": ID,
-        "contact_id": ID,
-        "gender": TEXT,
-        "date_of_birth": TIME,
-        "sign_up_date": TIME,
-    },
+    "customer_profiles": _PROFILES,
     "customer_addresses": {
         "customer_id": ID,
         "street_address": TEXT,
@@ -86,12 +89,7 @@ SCHEMAS: Mapping[str, Columns] = {
         "reason": TEXT,
         "cancel_date": TIME,
     },
-    "products": {
-        "product_id": ID,
-        "product_name": TEXT,
-        "unit_price": AMOUNT,
-        "quantity": "bigint",
-    },
+    "products": _PRODUCTS,
     "shop_orders": {
         "order_id": ID,
         "customer_id": ID,
@@ -107,6 +105,9 @@ SCHEMAS: Mapping[str, Columns] = {
         "quantity_purchased": "int",
         "purchase_date": TIME,
     },
+    # A later delivery, with some of the ids that the first one lacks.
+    "late_customer_profiles": _PROFILES,
+    "late_products": _PRODUCTS,
     # The outside sales database that seeds a new shop; only the columns that the loads read.
     "customer": {"c_custkey": ID, "c_name": TEXT, "c_nationkey": "int", "c_mktsegment": TEXT},
     "nation": {"n_nationkey": "int", "n_name": TEXT, "n_regionkey": "int"},

@@ -33,8 +33,8 @@ class SourceTables(Mapping[str, DataFrame]):
         place = self.locate(name)
         if not isinstance(place, Database):
             return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(place)
-        rows = place.read(name)
-        return rows if self._all_columns else rows.select(*SCHEMAS[name])
+        rows = place.read(name, internal=self._all_columns)
+        return rows if self._all_columns or name not in SCHEMAS else declared_columns(rows, name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -46,6 +46,12 @@ class SourceTables(Mapping[str, DataFrame]):
         """A table without redeliveries, which only the feeds have."""
         return self[name].distinct() if name in FEEDS else self[name]
 
+    def with_all_columns(self) -> "SourceTables":
+        """The same versions of the same tables, read with `all_columns`."""
+        wider = SourceTables(self.spark, self.folders, all_columns=True)
+        wider._databases = self._databases
+        return wider
+
     def behind(self, database: Database) -> "SourceTables":
         """The tables as a load into `database` sees them: its own, or else those of the source."""
         return SourceTables(self.spark, [database.folder, *self.folders], all_columns=True)
@@ -53,11 +59,29 @@ class SourceTables(Mapping[str, DataFrame]):
     def locate(self, name: str) -> str | Database:
         """The path of a table's extract, or the database that holds it."""
         for folder in self.folders:
-            # Opened once, so that all its tables are read from the same version.
-            if folder not in self._databases:
-                self._databases[folder] = Database(self.spark, folder)
-            if name in self._databases[folder]:
-                return self._databases[folder]
+            if name in self._database(folder):
+                return self._database(folder)
             if Folder(self.spark, folder).holds(f"{name}.parquet"):
                 return f"{folder}/{name}.parquet"
         raise FileNotFoundError(f"No table {name} in {', '.join(self.folders)}")
+
+    def note(self, topic: str) -> str | list[str] | None:
+        """What the first database that has a note on `topic` says."""
+        notes = (self._database(folder).notes for folder in self.folders)
+        return next((found[topic] for found in notes if topic in found), None)
+
+    def _database(self, folder: str) -> Database:
+        """Opened once, so that all its tables are read from the same version."""
+        if folder not in self._databases:
+            self._databases[folder] = Database(self.spark, folder)
+        return self._databases[folder]
+
+
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Stored rows with just the columns of a source table. One that was dropped reads as null."""
+    return rows.selectExpr(
+        *[
+            f"`{column}`" if column in rows.columns else f"CAST(NULL AS {kind}) AS `{column}`"
+            for column, kind in SCHEMAS[name].items()
+        ]
+    )

@@ -2,18 +2,22 @@
 
 import math
 from collections.abc import Callable
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.feeds import content_digest
+from tallyhouse.session import STATE_SETTINGS
 from tallyhouse.sources.database import Change, Database
-from tallyhouse.sources.tables import SourceTables
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.tables import SourceTables, declared_columns
+
+# However long the backlog, a micro-batch reads at most this much per shuffle partition.
+BATCH_BYTES_PER_PARTITION = 16 << 20
 
 
 def read_stream(tables: SourceTables, name: str, database: Database, batches: int) -> DataFrame:
-    """A source table as a stream that takes its present files in about `batches` micro-batches.
+    """A source table as a stream of `batches` micro-batches, or more if they would be too large.
 
     A directory of files is read in place, and a later run picks up the files added since. Any
     other table is first cut into pieces, in an inbox beside the database's tables.
@@ -21,49 +25,42 @@ def read_stream(tables: SourceTables, name: str, database: Database, batches: in
     spark, rows, folder = tables.spark, tables[name], tables.locate(name)
     if not any(f"/{name}.parquet/" in file for file in rows.inputFiles()):
         folder = f"{database.folder}/inbox/{name}"
-        _deliver_in_pieces(rows, folder, database, batches)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    per_batch = max(len(files) // batches, 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+        _deliver_in_pieces(tables, name, folder, database, batches)
+    most = BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_batch = min(Folder(spark, folder).size() // batches + 1, most)
+    reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", per_batch)
     return reader.parquet(folder)
 
 
-def _deliver_in_pieces(rows: DataFrame, inbox: str, database: Database, pieces: int) -> None:
-    """Add `rows` to the inbox as several files, unless the same source is there already.
+def _deliver_in_pieces(
+    tables: SourceTables, name: str, inbox: str, database: Database, pieces: int
+) -> None:
+    """Add to the inbox, as several files, what a table has gained since its last delivery.
 
-    After a stop half-way, or if the source has changed, all rows are delivered again. That is
-    harmless, because every stream ignores redeliveries.
+    That is a database's new parts, which never change, or all of a file whose content is another.
+    Rows may come again that way, or after a stop half-way; every stream ignores redeliveries.
     """
-    size = rows.count()
-    source = repr((sorted(rows.inputFiles()), rows.columns, size))
-    step = f"deliver {sha256(source.encode()).hexdigest()}"
-    if not database.has_run(step):
-        with database.change(step):
+    place, topic = tables.locate(name), f"delivered {name}"
+    known = database.notes.get(topic)
+    if isinstance(place, Database):
+        rows = declared_columns(place.read_added(name, known or ()), name)
+        size, present = rows.count(), place.tables[name].parts
+    else:
+        rows = tables[name]
+        size, digest = content_digest(rows)
+        present = [f"{size} rows summing to {digest}"]
+    if present != known:
+        with database.change() as change:
+            change.notes[topic] = present
             writer = rows.write.mode("append").option("maxRecordsPerFile", math.ceil(size / pieces))
             writer.parquet(inbox)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy of a row to the same task. An aggregate folds the
-    copies before the shuffle instead. The current time is fixed for the length of a batch, so a
-    row is new as long as it has been seen at one time only.
-    """
-    return (
-        feed.withColumn("_seen", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """A micro-batch as a frame of `spark`, so that its joins are planned with those settings.
 
-    A stateful stream turns adaptive execution off in its own session, and with it the splitting
-    of skewed joins. A union belongs to the session of its first input.
+    A stream may turn adaptive execution off in its own session, and with it the splitting of
+    skewed joins. A union belongs to the session of its first input.
     """
     return spark.createDataFrame([], batch.schema).limit(0).union(batch)
 
@@ -74,8 +71,12 @@ def publish_batches(
     """A writer that hands each micro-batch to `apply`, inside one change of `database`.
 
     The batch number is published with the tables. When Spark repeats a batch after a stop, the
-    number shows whether it has been applied.
+    number shows whether it has been applied. State is kept on disk, unless the session has its
+    own setting for that.
     """
+    for setting, value in STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(setting, None) is None:
+            stream.sparkSession.conf.set(setting, value)
 
     def publish(batch: DataFrame, number: int) -> None:
         if database.has_run(name, number):

@@ -10,26 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import catalog
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import AMOUNT, sum_money
+from tallyhouse.functions.money import sum_money
 from tallyhouse.functions.text import label_form
-from tallyhouse.operators.constraints import REJECT_REASON, accepted, validate
-from tallyhouse.operators.loading import load_outcome, store_validated
+from tallyhouse.operators.constraints import REJECT_REASON, accepted
+from tallyhouse.operators.loading import load_outcome
+from tallyhouse.plans.loads.feeds import take_orders
+from tallyhouse.plans.shop.inventory import opening_products
 from tallyhouse.shop import stock
 from tallyhouse.shop.orders import with_order_cost, with_price
 from tallyhouse.sources.database import Change, Database
 from tallyhouse.sources.merging import MergeRule
 from tallyhouse.sources.tables import SourceDir, SourceTables
-from tallyhouse.streaming.runner import (
-    catch_up,
-    first_deliveries,
-    in_session,
-    publish_batches,
-    read_stream,
-)
+from tallyhouse.streaming.runner import catch_up, in_session, publish_batches, read_stream
 
 STOCK = "live_stock"
 REVENUE = "daily_revenue"
-PRICED_ORDERS = catalog.ORDERS.traced_by(order_cost=AMOUNT)
 
 
 def stock_writer(
@@ -52,24 +47,23 @@ def stock_writer(
         )
         change.merge(STOCK, moved.join(products.select("product_id"), "product_id"), rule)
 
-    moves = first_deliveries(stock.movements(purchases, orders).drop("moved_at"))
-    return publish_batches(moves, database, STOCK, store)
+    moves = stock.movements(purchases, orders).drop("moved_at")
+    once_each = moves.dropDuplicates(["is_order", "movement_id"])
+    return publish_batches(once_each, database, STOCK, store)
 
 
 def order_intake_writer(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, database: Database
+    orders: DataFrame, tables: SourceTables, database: Database, strict: bool = False
 ) -> DataStreamWriter:
-    """Send each order once to the order table, priced, or to quarantine."""
-    parents = {"customer_profiles": customers, "products": products}
+    """Send each order once to the order table, deducting its stock, or to quarantine.
+
+    The stream keeps no state. Like a batch load, it asks the stored tables what they have seen.
+    """
 
     def store(change: Change, batch: DataFrame) -> None:
-        # Priced first: Spark would not split a busy product across two adjacent joins on it.
-        priced = with_order_cost(in_session(batch, database.spark), products)
-        checked = validate(priced, PRICED_ORDERS.rules, parents)
-        cost = F.when(accepted(), F.col("order_cost"))
-        store_validated(change, PRICED_ORDERS, checked.withColumn("order_cost", cost))
+        take_orders(change, tables, in_session(batch, database.spark), strict)
 
-    return publish_batches(first_deliveries(orders), database, "order_intake", store)
+    return publish_batches(orders, database, "order_intake", store)
 
 
 def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -> DataStreamWriter:
@@ -99,7 +93,7 @@ def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -
         )
         change.merge(REVENUE, added, rule)
 
-    return publish_batches(first_deliveries(sold), database, REVENUE, store)
+    return publish_batches(sold.dropDuplicates(["order_id"]), database, REVENUE, store)
 
 
 def stream_stock_levels(
@@ -109,20 +103,21 @@ def stream_stock_levels(
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     purchases = read_stream(tables, "purchases", database, batches)
     orders = read_stream(tables, "shop_orders", database, batches)
-    catch_up(stock_writer(tables["products"], purchases, orders, database))
+    catch_up(stock_writer(opening_products(tables), purchases, orders, database))
     return database.read(STOCK)
 
 
 def stream_order_intake(
     spark: SparkSession, source_dir: SourceDir, target_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Validate and price orders as they arrive."""
+    """Validate orders as they arrive, deduct their stock, and show them at current prices."""
     tables, database = SourceTables(spark, source_dir), Database(spark, target_dir)
     orders = read_stream(tables, "shop_orders", database, batches)
-    catch_up(order_intake_writer(orders, tables["customer_profiles"], tables["products"], database))
-    return load_outcome(database, PRICED_ORDERS).select(
-        "order_id", "customer_id", "product_id", "order_cost", REJECT_REASON
-    )
+    catch_up(order_intake_writer(orders, tables, database))
+    delivered = load_outcome(database, catalog.ORDERS, generated=False)
+    cost = F.when(accepted(), F.col("order_cost")).alias("order_cost")
+    priced = with_order_cost(delivered, database.read("products"))
+    return priced.select("order_id", "customer_id", "product_id", cost, REJECT_REASON)
 
 
 def stream_daily_revenue(

@@ -99,3 +99,13 @@ def test_the_first_source_with_a_table_wins(spark, messy, target):
     assert (tables["rooms"].count(), tables["bookings"].count()) == (1, 600)
     with pytest.raises(FileNotFoundError, match="bookings"):
         SourceTables(spark, target)["bookings"]
+
+
+def test_many_appends_leave_a_short_list_of_parts(spark, target):
+    database, longest = Database(spark, target), 0
+    for number in range(50):
+        with database.change() as change:
+            change.append("log", spark.range(number, number + 1, numPartitions=1))
+        longest = max(longest, len(database.tables["log"].parts))
+    assert longest < 2 * database_module.PARTS_PER_FOLD
+    assert bag(Database(spark, target).read("log")) == bag(spark.range(50))

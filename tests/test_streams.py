@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import streaming
 from tallyhouse.jobs import all_jobs
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.tables import SourceTables
+from tallyhouse.streaming import runner
 from tests.messy import messy_tables
-from tests.support import arrow_table, bag, sql
+from tests.support import arrow_table, bag, run_cases, sql, write_extract
 
 JOBS = all_jobs()
 FEEDS = {
@@ -75,3 +77,42 @@ def test_a_newer_extract_adds_only_its_new_rows(spark, messy, extract, target):
 
     result = JOBS["stream_stock_levels"](spark, messy, target, batches=1)
     assert bag(result) == stated_result(messy, "stream_stock_levels")
+
+
+@pytest.fixture(scope="module")
+def replaced_files(request, spark, tmp_path_factory):
+    root, tables = tmp_path_factory.mktemp("replaced"), messy_tables(seed=1)
+
+    def run(name):
+        source = root / name
+        source.mkdir()
+        for end in (slice(None), slice(None, None, -1)):
+            halves = {feed: tables[feed][end][: len(tables[feed]) // 2 + 1] for feed in FEEDS[name]}
+            write_extract(source, **tables | halves)
+            result = JOBS[name](spark, str(source), str(root / f"{name}-target"), batches=1)
+        return bag(result)
+
+    return run_cases(request, run)
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_stream_takes_a_replaced_file_with_as_many_rows(replaced_files, messy, name):
+    assert replaced_files[(name,)].result() == stated_result(messy, name)
+
+
+def test_a_database_delivers_only_its_new_parts(spark, messy, tmp_path, target):
+    upstream, orders = Database(spark, tmp_path / "up"), SourceTables(spark, messy)["shop_orders"]
+    for remainder in (0, 1):
+        with upstream.change() as change:
+            change.append("shop_orders", orders.where(f"order_id % 2 = {remainder}"))
+        result = JOBS["stream_daily_revenue"](spark, [upstream.folder, messy], target, batches=1)
+
+    assert bag(result) == stated_result(messy, "stream_daily_revenue")
+    assert spark.read.parquet(f"{target}/inbox/shop_orders").count() == orders.count()
+
+
+def test_a_long_backlog_is_cut_into_batches_by_bytes(spark, messy, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_PARTITION", 1)
+    deliver(tmp_path, ["booking_updates"], range(PIECES))
+    JOBS["stream_booking_upserts"](spark, [str(tmp_path), messy], target, batches=1)
+    assert Database(spark, target).has_run("bookings", PIECES - 1)
