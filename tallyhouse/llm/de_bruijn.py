@@ -46,12 +46,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     gathered = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("kept_text"))
 
-    def cut(text: bytes, bounds: np.ndarray | None) -> tuple[int, int, bytes]:
+    def cut(text: bytes, bounds: np.ndarray | None) -> tuple[int, int, str]:
         words = kept = text.split()
         if bounds is not None and len(words) >= window:
             removed = covered(len(words), bounds[::2], np.minimum(bounds[1::2], len(words)))
             kept = [word for word, goes in zip(words, removed.tolist()) if not goes]
-        return len(words), len(words) - len(kept), b" ".join(kept)
+        return len(words), len(words) - len(kept), b" ".join(kept).decode(errors="replace")
 
     # The spans travel under the name of the column that replaces them, so no other is displaced.
     inputs = [utf8(), F.flatten("kept_text")]
@@ -131,7 +131,7 @@ def _walk_steps(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _verified_spans(visits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The `start` and `end` of each visit to a path whose words equal those at an earlier source."""
+    """The `start` and `end` of each visit to a path that spells what an earlier source does."""
     is_source = F.struct(*KEY, "position") == F.col("source")
     visit = F.struct(
         F.col("position").alias("start"),

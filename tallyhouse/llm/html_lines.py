@@ -29,7 +29,7 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role that mark page furniture. Those of the second group also turn up on
-# wrappers of the whole page, as in "content-with-sidebar", so signs of content overrule them.
+# wrappers of the whole page, as in "layout-sidebar", so an article inside overrules them.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alertdialog breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal "

@@ -17,6 +17,7 @@ FIRST, SECOND, NOISE = sentence(1, 90), sentence(2, 70), sentence(3, 25)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Short</h2><p>{SECOND}<p>End."
 TEXT = f"Title {FIRST} Short {SECOND} End."
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(8))
+FRAGMENTS = "<p> </p> <b> </b> <td> </div> <div> <li> <![x < & a <nav>".split()
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -42,8 +43,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<p> un<b>broken</b>\n\t&amp;lt; caf&eacute;<br>&#x1F600; <a href=x>link</a><!-- no --> </p>"
-    assert main_text(page) == "unbroken &lt; café 😀 link"
+    page = "<p> un<b>broken</b>\n\t&amp;lt; caf&eacute;<br>&#x1F600; <a href=x>link</a>"
+    assert main_text(page + "<!-- no --> </p>") == "unbroken &lt; café 😀 link"
 
 
 def test_smoothing_bridges_a_short_line_between_dense_ones():
@@ -52,7 +53,7 @@ def test_smoothing_bridges_a_short_line_between_dense_ones():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <td> </div> <div> <li> <![x < & a <nav>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_text(parts):
     text = main_text(" ".join(parts))
     assert text == " ".join(text.split())

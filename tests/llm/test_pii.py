@@ -74,7 +74,8 @@ def test_votes_add_spans_and_leave_lookalikes_alone(spark, classifier):
 
 
 def test_long_runs_and_many_spans_take_no_stack_or_quadratic_time(spark, classifier):
-    texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000, "a@b" + ".c" * 150_000, "é a@b.c" * 20_000]
+    texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000, "a@b" + ".c" * 150_000]
+    texts.append("é a@b.c" * 20_000)
     masked = by_id(mask_personal_data(documents(spark, texts), classifier))
     assert [masked[n].text for n in range(5)] == [*texts[:3], "[EMAIL]", "é [EMAIL]" * 20_000]
 

@@ -27,7 +27,8 @@ def brute_force(text):
 
 
 def test_measures_equal_brute_force(spark):
-    texts = [*ODD_TEXTS, "a\n\n\na\n a\na\r\na\n \n ", "<#é|>*", "a a a a", sentence(9, 300_000, 90)]
+    texts = [*ODD_TEXTS, "a\n\n\na\n a\na\r\na\n \n ", "<#é|>*", "a a a a"]
+    texts.append(sentence(9, 300_000, 90))
     texts += [sentence(seed, 80, vocabulary=2 + seed) for seed in range(12)]
     judged = by_id(judge_quality(documents(spark, texts), NEUTRAL))
     assert [judged[index][2:8] for index in range(len(texts))] == list(map(brute_force, texts))
@@ -51,7 +52,7 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, large_sample):
     trusted = queries.trusted_documents(spark, large_sample).where(~unseen)
     labels = queries.read_table(spark, large_sample, "labels").where(unseen & (F.col("toxic") == 0))
     judged = judge_quality(docs.join(labels, "doc_id"), fit_log_ratios(docs, trusted))
-    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(shares.collect())
+    share = F.avg(F.col("kept").cast("int"))
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(share).collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.05

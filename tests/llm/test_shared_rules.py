@@ -14,6 +14,11 @@ from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import ODD_TEXTS, documents, sentence
 from tests.support import bag, run_cases
 
+
+def as_items(docs):
+    return docs.withColumnRenamed("doc_id", "item_id")
+
+
 # Each operator, and the name of one of its result columns.
 OPERATORS = {
     "pieces": (pieces.encode, "ids"),
@@ -22,7 +27,7 @@ OPERATORS = {
     "quality": (lambda docs: judge_quality(docs, fit_log_ratios(docs, docs)), "kept"),
     "passages": (remove_repeated_passages, "kept_text"),
     "personal": (lambda docs: find_personal_data(docs, fit_span_classifier(docs)), "spans"),
-    "leaks": (lambda docs: flag_contaminated(docs, docs.withColumn("item_id", F.lit(1))), "n_items"),
+    "leaks": (lambda docs: flag_contaminated(docs, as_items(docs)), "n_items"),
     "bytes": (remove_repeated_bytes, "kept_bytes"),
 }
 WORKING_NAMES = ["text_hash", "document", "digest", "start", "count", "_0", "a.b", "_lookup_doc_id"]
