@@ -73,10 +73,11 @@ def find_leaks(
     without words matches nothing. Repeated rows count once, and ids may be null.
     """
     profiles = stage(_profiles(items, shingle_words))
-    widths = [row.width for row in profiles.select("width").distinct().collect()]
+    longest = dict(profiles.groupBy("width").agg(F.max("span")).collect())  # a row per width
     texts = keyed(docs).select(*KEY, _words().alias("words"))
-    sized = texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    windows = stage(_windows(_shingles(sized), _vocabulary(profiles, min_similarity)))
+    sized = texts.withColumn("width", F.explode(F.lit(list(longest)).cast("array<int>")))
+    hits = _shingles(sized).join(_vocabulary(profiles, min_similarity), "shingle")
+    windows = stage(_windows(hits, max(longest.values(), default=1)))
 
     candidates = within_radius(windows, profiles.select(*_ITEM, *_SIZE, "fingerprint"), radius)
     own = profiles.select(*_ITEM, F.col("features").alias("item_features"), "weight")
@@ -135,9 +136,10 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     )
     differing = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
     close_blocks = F.transform(blocks(differing), lambda bits: F.bit_count(bits) <= slack)
+    # Spark judges the index by its size before the flips, and would broadcast it on that ground.
     return (
         by_block(probes)
-        .join(index, ["bits", "block", *shared])
+        .join(index.hint("merge"), ["bits", "block", *shared])
         .where(F.bit_count(differing) <= radius)
         .where(F.array_position(close_blocks, True) == F.col("block") + 1)
         .drop("bits", "block", "flip", "indexed")
@@ -195,19 +197,23 @@ def _vocabulary(profiles: DataFrame, min_similarity: float) -> DataFrame:
     return F.broadcast(vocabulary) if entries <= MAX_BROADCAST_ENTRIES else vocabulary
 
 
-def _windows(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _windows(hits: DataFrame, longest_span: int) -> DataFrame:
     """The `features` and `fingerprint` of every item-sized window that is heavy enough to match.
 
     Windows start at weighted shingles. That loses nothing: moving a window up to the first shingle
-    that it shares with an item keeps all that they share.
+    that it shares with an item keeps all that they share. A text's hits are gathered in
+    overlapping stretches, so one that quotes the whole benchmark makes no large group.
     """
-    hit = F.struct("position", F.struct("shingle", "weight").alias("feature"), "sizes")
-    gathered = (
-        shingles.join(vocabulary, "shingle")
-        .groupBy(*KEY, "width")
+    length, position = 4 * longest_span, F.col("position")
+    stretches = F.sequence(F.floor((position - longest_span) / length), F.floor(position / length))
+    hit = F.struct(position, F.struct("shingle", "weight").alias("feature"), "sizes")
+    starts = (
+        hits.withColumn("stretch", F.explode(stretches))
+        .groupBy(*KEY, "width", "stretch")
         .agg(F.array_sort(F.collect_set(hit)).alias("hits"))
+        .select("*", F.posexplode("hits").alias("index", "first"))
+        .where(F.floor(F.col("first.position") / length) == F.col("stretch"))
     )
-    starts = gathered.select("*", F.posexplode("hits").alias("index", "first"))
     sized = starts.select("*", F.col("first.position").alias("start"), F.inline("first.sizes"))
     inside = F.filter(
         F.slice("hits", F.col("index") + 1, "span"),
