@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallyhouse.llm.hashing import combine
+from tallyhouse.llm.hashing import combine, hash_order
 from tallyhouse.llm.ranges import run_starts
 
 BLOCK_TYPE = pa.list_(pa.list_(pa.binary()))
@@ -39,7 +39,7 @@ class GramCounts(NamedTuple):
     def sum(cls, words: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> "GramCounts":
         """Add up the counts of equal n-grams."""
         keys = gram_keys(words)
-        order = np.argsort(keys)
+        order = hash_order(keys)
         firsts = run_starts(keys[order])
         chosen = order[firsts]
         sums = [_narrow(np.add.reduceat(part[order], firsts, dtype=np.uint64)) for part in counts]

@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from tallyhouse.llm.hashing import hash_order
 from tallyhouse.llm.ranges import run_starts
 
 # After the bits that choose a shard, a hash gives so many bits to an index and 32 to the array.
@@ -74,24 +75,33 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key, with zeros for keys that are absent."""
-        wanted, which = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), self.width), np.int64)
+        found, which = self.lookup_distinct(keys)
+        return found.take(which, axis=0)
+
+    def lookup_distinct(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of values for each distinct key, and which of these rows each key has."""
+        order, which = hash_order(keys), np.empty(len(keys), np.intp)
+        ordered = keys.take(order)
+        firsts = run_starts(ordered)
+        which[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+        wanted, found = ordered.take(firsts), np.zeros((len(firsts), self.width), np.int64)
         for shard, stretch in self.shards(wanted):
             if shard in self.filled:
-                self._search(shard, wanted[stretch], found[stretch])
-        return found.take(which, axis=0)
+                found[stretch] = self._search(shard, wanted[stretch])
+        return found, which
 
-    def _search(self, shard: int, keys: np.ndarray, found: np.ndarray) -> None:
+    def _search(self, shard: int, keys: np.ndarray) -> np.ndarray:
         """Binary search for all keys in step, each within its slot of the index."""
         index, remainders, codes, values = self._map(shard)
         slots, wanted = self._split(keys)
-        first, end = index[slots].astype(np.intp), index[slots + 1]
+        first, end = index.take(slots).astype(np.intp), index.take(slots + 1).astype(np.intp)
         last, place = end - 1, first - 1
         for bit in reversed(range(int((end - first).max()).bit_length())):
             probe = np.minimum(place + (1 << bit), last)
-            place = np.where(remainders[probe] <= wanted, probe, place)
-        hits = np.flatnonzero((place >= first) & (remainders[place] == wanted))
-        found[hits] = values.reshape(-1, self.width)[codes[place[hits]]]
+            place += (probe - place) * (remainders.take(probe) <= wanted)
+        rows = values.reshape(-1, self.width).take(codes.take(place), axis=0)
+        rows[np.flatnonzero((place < first) | (remainders.take(place) != wanted))] = 0
+        return rows
 
     def _map(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:

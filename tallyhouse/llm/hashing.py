@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 # Odd multipliers with well-spread bits: the golden ratio and a SplitMix64 constant.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -13,7 +13,7 @@ _HALF = np.uint64(32)
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """One hash per word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -33,3 +33,15 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
         hashes = combine(hashes[:-step], hashes[step:])
         covered += step
     return hashes
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort well-spread hashes.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low
+    bits of its hash. A stable sort then mends, in linear time, the few ties that this causes.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    carried = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (carried & low_bits).view(np.int64)
+    return nearly.take(np.argsort(hashes.take(nearly), kind="stable"))

@@ -86,15 +86,16 @@ class KneserNeyModel:
         """Interpolate from the uniform distribution up. An unseen context changes nothing."""
         padded, places = _pad(ids, lengths, len(self.tables))
         probability = np.full(len(ids), 1 / (self.distinct_tokens + 1))
-        context = self.root[np.newaxis]
+        contexts, context_of = self.root[np.newaxis], np.zeros(1, np.intp)
         for length, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
             ending_here = [np.roll(padded, back) for back in reversed(range(length))]
-            entries = table.lookup(gram_keys(ending_here))
-            count, total = entries[places, 0], context[:, 0]
-            own = count - discounts[np.minimum(count, 3)]
-            shared = context[:, 1:] @ discounts[1:] * probability
-            np.divide(own + shared, total, out=probability, where=total > 0)
-            context = entries[places - 1, 1:]
+            entries, entry_at = table.lookup_distinct(gram_keys(ending_here))
+            kept = entries[:, 0] - discounts.take(entries[:, 0], mode="clip")
+            freed = sum(discounts[count] * contexts[:, count] for count in (1, 2, 3))
+            total = contexts[:, 0].astype(float).take(context_of)
+            mass = kept.take(entry_at.take(places)) + freed.take(context_of) * probability
+            np.divide(mass, total, out=probability, where=total > 0)
+            contexts, context_of = entries[:, 1:], entry_at.take(places - 1)
         return probability
 
 
