@@ -33,8 +33,8 @@ _ENDED_BY = {
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alertdialog breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal "
-    "newsletter pagination popup promo recommended related replies reply share sharing social "
-    "sponsor sponsored subscribe".split()
+    "newsletter pagination popup promo recommended related replies reply respond responses share "
+    "sharing signup social sponsor sponsored subscribe".split()
 )
 _LAYOUT_WORDS = frozenset(
     "alert aside banner copyright foot footer header masthead menu nav navbar navigation notice "
@@ -44,6 +44,12 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _QUALIFIED = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings with which pages open their readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(?:(?:reader )?comments?|comentarios|commentaires|kommentare|leave a (?:comment|reply))"
+    r"[ :(\d)]*",
+    re.IGNORECASE,
+)
 
 _FEED_CHARACTERS = 1 << 16
 
@@ -56,7 +62,7 @@ class Region:
     style: str = ""
     parent: "Region | None" = field(default=None, repr=False)
     first_line: int = 0
-    end_line: float = float("inf")
+    end_line: int = 0
 
 
 class Line(NamedTuple):
@@ -92,7 +98,6 @@ def parse_lines(html: str) -> list[Line]:
     for start in range(0, len(html), _FEED_CHARACTERS):
         parser.feed(html[start : start + _FEED_CHARACTERS])
     parser.close()
-    parser.end_line()
     return parser.lines
 
 
@@ -110,7 +115,7 @@ class _LineParser(HTMLParser):
         if tag in _BLOCKS:
             while tag in _ENDED_BY.get(self._open[-1].block, ()):
                 self._close(self._open[-1].block)
-            self.end_line()
+            self._end_line()
         elif tag == "br":
             self.handle_data(" ")
         self._tags += 1
@@ -122,7 +127,7 @@ class _LineParser(HTMLParser):
         if self._open_tags[tag] and (tag in _BLOCKS or self._may_close_inline(tag)):
             self._close(tag)
         if tag in _BLOCKS:
-            self.end_line()
+            self._end_line()
 
     def handle_data(self, data):
         element = self._open[-1]
@@ -131,17 +136,23 @@ class _LineParser(HTMLParser):
         if self._first is None or self._first.in_layout and not element.in_layout:
             if data.isspace():
                 return
-            self.end_line()
+            self._end_line()
             self._first = element
         if element.in_layout == self._first.in_layout:
             self._text.append(data)
             self._link_characters += len(data.strip()) * element.in_link
 
+    def close(self):
+        super().close()
+        self._end_line()
+        for element in self._open:
+            element.region.end_line = len(self.lines)
+
     def parse_marked_section(self, i, report=True):
         """Browsers read an unknown `<![...]>` as a comment, where the base class would raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         """Finish the current line. The tags of a line without text count towards the next one."""
         if (first := self._first) is None:
             return
@@ -150,6 +161,8 @@ class _LineParser(HTMLParser):
         roles = first.in_layout, first.block == "h1", first.claim
         self.lines.append(Line(text, *counts, *roles, first.region))
         self._text, self._tags, self._link_characters, self._first = [], 0, 0, None
+        if first.block in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
+            self._open[-1] = self._open[-1]._replace(excluded=True)
 
     def _may_close_inline(self, tag: str) -> bool:
         """A late `</b>` must not end the blocks that were opened since its start tag."""
@@ -160,7 +173,7 @@ class _LineParser(HTMLParser):
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             if element.tag in _BLOCKS:
-                self.end_line()
+                self._end_line()
             if element.region is not self._open[-1].region:
                 element.region.end_line = len(self.lines)
             if element.tag == tag:
@@ -180,7 +193,7 @@ class _LineParser(HTMLParser):
             in_layout = outer.in_layout and not (outer.tag == "form" and words & _CONTENT_WORDS)
 
         region = outer.region
-        if tag in _CONTAINERS and (outer.claim == 0 or claim > outer.claim):
+        if tag in _CONTAINERS and outer.claim < 2:
             region = Region(tag, attributes.get("class") or "", region, len(self.lines))
 
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")

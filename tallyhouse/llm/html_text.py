@@ -43,8 +43,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
     dense: Counter[Region] = Counter()
     for index in candidates[smoothed[candidates] >= threshold]:
-        dense[lines[index].region] += len(lines[index].text)
-    return " ".join(line.text for line in _content_lines(lines, dense))
+        dense[_home(lines[index])] += len(lines[index].text)
+    return " ".join(line.text for line in _content_lines(lines, max(dense, key=dense.get)))
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
@@ -74,12 +74,20 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(means[np.argmax(sums * means)] / 2)
 
 
-def _content_lines(lines: list[Line], dense: Counter[Region]) -> list[Line]:
-    """The lines of the densest region, of the siblings that continue it, and their headline."""
-    best = dense.most_common(1)[0][0]
-    parts = [best] + [region for region in dense if _continues(region, best)]
-    start = min(region.first_line for region in parts)
-    end = min(max(region.end_line for region in parts), len(lines))
+def _home(line: Line) -> Region:
+    """The region that a line counts for. An element around that line alone is but a paragraph."""
+    region = line.region
+    while region.end_line - region.first_line == 1 and region.parent:
+        if region.tag in ("article", "main") or region.parent.tag in ("", "body"):
+            break
+        region = region.parent
+    return region
+
+
+def _content_lines(lines: list[Line], best: Region) -> list[Line]:
+    """The lines of the `best` region, of the siblings that continue it, and their headline."""
+    parts = [best] + [line.region for line in lines if _continues(line.region, best)]
+    start, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
 
     def belongs(line: Line) -> bool:
         is_link_list = line.region is not best and 2 * line.link_characters > len(line.text)
@@ -93,6 +101,6 @@ def _content_lines(lines: list[Line], dense: Counter[Region]) -> list[Line]:
 
 
 def _continues(region: Region, best: Region) -> bool:
-    """Whether a region is laid out like `best` and beside it, as the parts of a split text are."""
+    """Whether a region is beside `best` and marked up like it. Two bare divs are not alike."""
     alike = (region.parent, region.tag, region.style) == (best.parent, best.tag, best.style)
-    return alike and best.tag in ("div", "section")
+    return alike and (best.tag == "section" or best.tag == "div" and bool(best.style))

@@ -33,6 +33,11 @@ LAYOUTS = {
     "split": f'<h1>Title</h1><div class="t"><p>{FIRST}</div><div class="promo">{NOISE}</div>'
     f'<div class="t"><h2>Short</h2><p>{SECOND}<p>End.</div>',
     "wrapped": f'<form><div class="layout-sidebar"><article>{BODY}</article></div></form>',
+    "div paragraphs": f"<div>{NOISE}</div><div><h1>Title</h1><div>{FIRST}</div><div>Short</div>"
+    f"<div><div>{SECOND}</div></div><div>End.</div></div><div><p>{NOISE * 3}<p>{NOISE}</div>",
+    "sections": f"<main><h1>Title</h1><section><p>{FIRST}<h2>Short</h2><p>{SECOND}</section>"
+    f"<section><p>End.</section><div><ul>{LINKS}</ul></div></main>",
+    "comments by heading": f"<div>{BODY}</div><div><h3>2 Comments</h3><p>{NOISE * 20}</div>",
     "teasers": f"<article>{BODY}</article><ul>{LINKS}</ul><article><p>Read this too</article>",
 }
 
