@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import gram_counts, queries
+from tallyhouse.llm import gram_counts, kneser_ney, queries
 from tallyhouse.llm.gram_counts import GramCounts
 from tallyhouse.llm.hash_arrays import HashArrays
 from tallyhouse.llm.kneser_ney import estimate_discounts, fit_kneser_ney
@@ -48,7 +48,8 @@ def zipf_text(chance):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_textbook_recursion(spark, order):
+def test_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "_MIN_WAVE_SHARDS", 2**order)
     chance = random.Random(order)
     training = [*ODD_TEXTS, *ODD_TEXTS, "w1 " * 70_000, *(zipf_text(chance) for _ in range(200))]
     texts = [*training[:30], "never seen", *(zipf_text(chance) for _ in range(20))]
