@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import replay_without_overdraft
 from tallyhouse.operators.running import last_known, running_count, running_sum, with_running
 from tallyhouse.shop.stock import movements
@@ -92,11 +93,8 @@ def fifo_allocation(products: DataFrame, purchases: DataFrame, orders: DataFrame
 
 def fill_from_stock(products: DataFrame, purchases: DataFrame, orders: DataFrame) -> DataFrame:
     """Whether each order is `filled` when stock may not be oversold, and the stock after it."""
-    moves = (
-        _dated_movements(purchases, orders)
-        .join(products, "product_id")
-        .select("product_id", *MOVEMENT_ORDER, _signed_units().alias("change"), "quantity")
-    )
+    known = lookup(_dated_movements(purchases, orders), products, ["product_id"], "inner")
+    moves = known.select("product_id", *MOVEMENT_ORDER, _signed_units().alias("change"), "quantity")
     replayed = replay_without_overdraft(moves, "product_id", MOVEMENT_ORDER, "change", "quantity")
     return replayed.where("is_order").select(
         F.col("movement_id").alias("order_id"),

@@ -1,8 +1,9 @@
 """Reading source tables as streams, and publishing each micro-batch exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,6 +57,21 @@ def _deliver_in_pieces(
             writer.parquet(inbox)
 
 
+def first_deliveries(feed: DataFrame, *key: str) -> DataFrame:
+    """Each row of a stream once, in the batch in which it first arrives. State holds `key` alone.
+
+    `dropDuplicates` sends every copy of a row to the same task, so the copies that are read
+    together are folded first.
+    """
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return feed.mapInArrow(fold_copies, feed.schema).dropDuplicates(list(key))
+
+
 def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """A micro-batch as a frame of `spark`, so that its joins are planned with those settings.
 

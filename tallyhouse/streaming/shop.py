@@ -21,7 +21,13 @@ from tallyhouse.shop.orders import with_order_cost, with_price
 from tallyhouse.sources.database import Change, Database
 from tallyhouse.sources.merging import MergeRule
 from tallyhouse.sources.tables import SourceDir, SourceTables
-from tallyhouse.streaming.runner import catch_up, in_session, publish_batches, read_stream
+from tallyhouse.streaming.runner import (
+    catch_up,
+    first_deliveries,
+    in_session,
+    publish_batches,
+    read_stream,
+)
 
 STOCK = "live_stock"
 REVENUE = "daily_revenue"
@@ -48,7 +54,7 @@ def stock_writer(
         change.merge(STOCK, moved.join(products.select("product_id"), "product_id"), rule)
 
     moves = stock.movements(purchases, orders).drop("moved_at")
-    once_each = moves.dropDuplicates(["is_order", "movement_id"])
+    once_each = first_deliveries(moves, "is_order", "movement_id")
     return publish_batches(once_each, database, STOCK, store)
 
 
@@ -93,7 +99,7 @@ def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -
         )
         change.merge(REVENUE, added, rule)
 
-    return publish_batches(sold.dropDuplicates(["order_id"]), database, REVENUE, store)
+    return publish_batches(first_deliveries(sold, "order_id"), database, REVENUE, store)
 
 
 def stream_stock_levels(
