@@ -3,7 +3,7 @@
 Every window of k words is an edge from its first k - 1 words to its last k - 1, so a document is
 a walk. Edges that several documents use are compacted into nonbranching paths. A walk that enters
 such a path follows it to its end, so one row stands for a whole repeated span, and that span is
-checked once against the words at the path's source coordinates.
+checked once against the words at the path's coordinates in the earliest document.
 """
 
 import hashlib
@@ -34,8 +34,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 2:
         raise ValueError("A window needs at least two words")
     texts = keyed(docs).where(F.isnotnull("doc_id"))
-    copies = stage(_later_copies(texts))
-    originals = lookup(texts, copies, KEY, "left_anti")
+    originals, copies = _set_copies_aside(texts)
 
     with staged(_walk_steps(originals, window)) as steps:
         with staged(repeated_edges(steps)) as edges:
@@ -60,23 +59,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def repeated_edges(steps: DataFrame) -> DataFrame:
-    """The edges that several documents walk, each with the coordinates of its first `source`.
+    """The edges that several documents walk, each with the `first_id` among those documents.
 
-    `entering` and `leaving` are checksums of where those walks are before and after the edge.
+    Every document is laid on one line of 63-bit coordinates, from an origin that its key hashes
+    to. An edge's `source` is its least coordinate, in the document at `origin`. `entering` and
+    `leaving` are checksums of where the walks are before and after the edge. These are all plain
+    numbers, which Spark aggregates by hashing; for a struct it would sort the steps twice.
     """
-
-    def walks_at(position: Column) -> Column:
-        return F.bit_xor(F.xxhash64(*KEY, position))
-
+    origin = F.shiftright(F.xxhash64(*KEY), 1)
+    coordinate = origin + F.col("position")
     return (
         steps.groupBy(*_EDGE)
         .agg(
-            F.min(F.struct(*KEY, "position")).alias("source"),
+            F.min(origin).alias("origin"),
+            F.min(coordinate).alias("source"),
+            F.min("doc_id").alias("first_id"),
             F.max("doc_id").alias("last_id"),
-            walks_at(F.col("position")).alias("entering"),
-            walks_at(F.col("position") + 1).alias("leaving"),
+            F.bit_xor(F.xxhash64(coordinate)).alias("entering"),
+            F.bit_xor(F.xxhash64(coordinate + 1)).alias("leaving"),
         )
-        .where(F.col("source.doc_id") < F.col("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
         .drop("last_id")
     )
 
@@ -87,28 +89,38 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     Two edges join at a node if exactly the walks that leave the one enter the other. All edges of
     a path therefore lie side by side in their source, where the next last edge is the path's own.
     """
-    departures = edges.select(
-        F.col("tail").alias("node"), F.col("entering").alias("walks"), "source", *_EDGE
-    )
-    arrivals = edges.select(
-        F.col("head").alias("node"), F.col("leaving").alias("walks"), F.col("source").alias("last")
-    )
-    junctions = departures.join(arrivals, ["node", "walks"], "full").where(
-        F.isnull("source") | F.isnull("last")
+
+    def junction(node: str, walks: str) -> Column:
+        return F.col(node).bitwiseXOR(F.col(walks)).alias("junction")
+
+    departures = edges.select(junction("tail", "entering"), "origin", "source", "first_id", *_EDGE)
+    arrivals = edges.select(junction("head", "leaving"), "origin", "source")
+    ends = departures.join(arrivals.toDF("junction", "last_origin", "last"), "junction", "full")
+    along_source = Window.partitionBy(F.coalesce("origin", "last_origin")).orderBy(
+        F.coalesce("source", "last"), F.isnull("source")
     )
-    place = F.coalesce("source", "last")
-    along_source = Window.partitionBy(*[place[name] for name in KEY]).orderBy(
-        place["position"], F.isnull("source")
+    length = F.lead("last").over(along_source) - F.col("source") + 1
+    return (
+        ends.where(F.isnull("source") | F.isnull("last"))
+        .select(*_EDGE, "source", "first_id", length.cast("int").alias("edges"))
+        .where(F.isnotnull("edges"))
     )
-    length = F.lead("last.position").over(along_source) - F.col("source.position") + 1
-    return junctions.select(*_EDGE, "source", length.alias("edges")).where(F.isnotnull("source"))
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """The keys of exact copies of an earlier document. Their walks would add nothing new."""
-    digests = texts.select(*KEY, F.sha2("text", 256).alias("digest")).distinct()
-    ranked = with_group_totals(digests, ["digest"], first_id=F.min("doc_id"))
-    return ranked.where(F.col("doc_id") > F.col("first_id")).select(*KEY)
+def _set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text once, under its smallest id, and the keys of its later copies.
+
+    The walks of copies would add nothing new. Only rows that are repeated, id and all, have their
+    texts shuffled.
+    """
+    with staged(texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"))) as digests:
+        counted = digests.groupBy(*KEY, "digest").count()
+        ranked = with_group_totals(counted, ["digest"], first_id=F.min("doc_id"))
+        marked = ranked.withColumn("is_later", F.col("doc_id") > F.col("first_id"))
+        copies = stage(marked.where("is_later OR count > 1").select(*KEY, "is_later"))
+    repeated = lookup(texts, copies.where("NOT is_later"), KEY, "left_semi")
+    originals = lookup(texts, copies, KEY, "left_anti").unionByName(repeated.distinct())
+    return originals, copies.where("is_later").select(*KEY)
 
 
 def _walk_steps(texts: DataFrame, window: int) -> DataFrame:
@@ -126,23 +138,19 @@ def _walk_steps(texts: DataFrame, window: int) -> DataFrame:
     suspects = with_suspect_runs(texts, words, window, window // 2, in_several)
     inputs = [utf8(), F.col("starts"), F.col("windows")]
     schema = "position array<int>, tail array<long>, head array<long>"
-    packed = with_row_results(suspects, steps, inputs, schema).select(*KEY, "position", *_EDGE)
-    return packed.dropDuplicates(list(KEY)).select(*KEY, F.inline(F.arrays_zip("position", *_EDGE)))
+    packed = with_row_results(suspects, steps, inputs, schema)
+    return packed.select(*KEY, F.inline(F.arrays_zip("position", *_EDGE)))
 
 
 def _verified_spans(visits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The `start` and `end` of each visit to a path that spells what an earlier source does."""
-    is_source = F.struct(*KEY, "position") == F.col("source")
+    """The `start` and `end` of each later visit to a path that spells what its first one does."""
     visit = F.struct(
         F.col("position").alias("start"),
         (F.col("position") + F.col("edges") + window - 1).alias("end"),
         "source",
+        (F.col("doc_id") == F.col("first_id")).alias("is_first"),
     )
-    gathered = (
-        visits.where(is_source | (F.col("doc_id") > F.col("source.doc_id")))
-        .groupBy(*KEY)
-        .agg(F.collect_list(visit).alias("visits"))
-    )
+    gathered = visits.groupBy(*KEY).agg(F.collect_list(visit).alias("visits"))
 
     def spell(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes]]:
         words, spans = text.split(), zip(starts.tolist(), ends.tolist())
@@ -157,7 +165,6 @@ def _verified_spans(visits: DataFrame, texts: DataFrame, window: int) -> DataFra
             *KEY, "visits.*", "spelling"
         )
     )
-    at_source = F.col("doc_id") == F.col("source.doc_id")
-    sources = spelled.where(at_source).select("source", "spelling").distinct()
-    confirmed = lookup(spelled.where(~at_source), sources, ["spelling", "source"], "left_semi")
+    firsts = spelled.where("is_first").select("source", "spelling").distinct()
+    confirmed = lookup(spelled.where("NOT is_first"), firsts, ["spelling", "source"], "left_semi")
     return confirmed.select(*KEY, "start", "end")

@@ -54,6 +54,13 @@ def test_a_passage_is_found_at_the_end_of_a_long_text(spark):
     assert cut[1].kept_text == "new words"
 
 
+def test_a_repeated_row_walks_once(spark):
+    words = prose(1, 60)
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "end"]))]
+    rows += [(3, " ".join(words[20:40]))] * 2
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag(list(brute_force(rows, 13)))
+
+
 def test_paths_end_where_a_walk_joins_or_leaves(spark):
     walks = {1: [1, 2, 3, 4, 5, 6, 7], 2: [1, 2, 3, 4, 5, 6, 7], 3: [9, 4, 5, 8]}
     steps = spark.createDataFrame(
