@@ -76,13 +76,14 @@ def plan_of(frame):
 
 
 def run_cases(request, run):
-    """Call `run` for each selected test that uses the requesting fixture, several at a time.
+    """Call `run` for each selected test of the fixture's module that uses it, several at a time.
 
     A job on small tables keeps one or two cores busy, so this shortens the suite a lot. `run` takes
     the tests' parameters. Returns its finished futures by those parameters.
     """
     names = list(inspect.signature(run).parameters)
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    users = [item for item in selected if request.fixturename in item.fixturenames]
     cases = [tuple(item.callspec.params[name] for name in names) for item in users]
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {case: pool.submit(run, *case) for case in cases}
