@@ -31,15 +31,16 @@ def with_running(
 ) -> DataFrame:
     """Add `measures` per key along `order_by`, which is ascending and unique within a key.
 
-    With no keys they run over the whole table. `rows` is read up to three times, so materialize
-    it first if it is expensive to compute.
+    With no keys they run over the whole table. The key and order columns are read once for a
+    sample, and then all columns of `rows` once for a shuffle, so pass only those that are needed.
     """
     if not keys:
         # Always 0, but not a literal, which would turn the hash joins below into nested loops.
         whole = rows.withColumn("_whole", F.pmod(F.hash(*order_by), F.lit(1)))
         return with_running(whole, ["_whole"], order_by, **measures).drop("_whole")
 
-    sliced = with_slices(rows, keys, order_by)
+    # Explicit, because input already partitioned by the keys alone would satisfy the window.
+    sliced = _shared_shuffle(with_slices(rows, keys, order_by), [*keys, SLICE])
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
     in_key = Window.partitionBy(*keys).orderBy(SLICE)
     position = F.struct(*order_by)
@@ -58,9 +59,7 @@ def with_running(
         .agg(*summaries)
         .select(*keys, SLICE, *carried)
     )
-    # Explicit, because input already partitioned by the keys alone would satisfy the window.
-    windowed = sliced.repartition(*keys, SLICE).withColumns(local)
-    joined = lookup(windowed, F.broadcast(carries), [*keys, SLICE])
+    joined = lookup(sliced.withColumns(local), F.broadcast(carries), [*keys, SLICE])
     return joined.select(*rows.columns, *[value.alias(name) for name, value in combined.items()])
 
 
@@ -151,6 +150,18 @@ def _neighbour(value: ColumnOrName, shift: Callable, edge_of_slice: Callable) ->
     )
 
 
+def _shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition `rows` by `keys` once, for all the branches of a query that read the result.
+
+    Spark reuses a shuffle only if no branch has pushed its own filters or choice of columns below
+    it. Nothing is pushed past a condition that depends on the partition and names every column.
+    This one always holds by its first half, so the hash is never computed. Over a cached table
+    Spark reuses nothing, and each branch then makes an equal shuffle of its own.
+    """
+    always = (F.spark_partition_id() >= 0) | (F.hash("*") == 0)
+    return rows.repartition(*keys).where(always)
+
+
 def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

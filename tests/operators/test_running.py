@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import running
 from tallyhouse.operators.slices import LAST_SLICE, SLICE, with_slices
+from tallyhouse.sources.scratch import materialize
 from tests.support import bag, plan_of, records
 
 
@@ -53,6 +54,21 @@ def test_measures_equal_the_plain_window(rows, keys):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_values_are_computed_once_whatever_follows(spark, rows, keys):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    costly = materialize(rows).withColumn("value", counted("value"))
+    summed = running.with_running(costly, keys, ["id"], total=running.running_sum("value"))
+    assert records(summed.where("rare IS NOT NULL").select("time", "total"))
+    assert calls.value == rows.count()
+
+
 def test_a_busy_key_is_cut_evenly_and_others_are_left_whole(spark):
     rows = spark.range(60_000).select("id", F.expr("if(id % 3 = 0, 0, id % 997) AS key"))
     sliced = with_slices(rows, ["key"], ["id"], 60)
