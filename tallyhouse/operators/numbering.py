@@ -61,5 +61,7 @@ def join_by_position(
     column: str,
 ) -> DataFrame:
     """Pair the n-th rows of two tables, up to the end of the shorter one; `column` holds n."""
-    numbered_left = number_rows(left, left_order, column).rows
-    return numbered_left.join(number_rows(right, right_order, column).rows, column)
+    one, other = number_rows(left, left_order, column), number_rows(right, right_order, column)
+    # The longer table's tail has no partner, and is kept out of the join's shuffle.
+    paired = F.col(column) <= min(one.last or 0, other.last or 0)
+    return one.rows.where(paired).join(other.rows.where(paired), column)

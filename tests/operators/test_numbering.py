@@ -29,3 +29,4 @@ def test_pairing_by_position_stops_with_the_shorter_table(spark):
     names = spark.createDataFrame([("b",), (None,), ("a",)], "name string")
     pairs = join_by_position(names, spark.range(50, 0, -10), ["name"], ["id"], "n")
     assert bag(pairs) == bag([(1, None, 10), (2, "a", 20), (3, "b", 30)])
+    assert join_by_position(names, spark.range(0), ["name"], ["id"], "n").isEmpty()
