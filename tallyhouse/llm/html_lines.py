@@ -28,20 +28,26 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that mark page furniture. Those of the second group also turn up on
+# Words in an element's names that mark page furniture. Those of the second group also turn up on
 # wrappers of the whole page, as in "layout-sidebar", so an article inside overrules them.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alertdialog breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal "
-    "newsletter pagination popup promo recommended related replies reply respond responses share "
-    "sharing signup social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle adsense adslot adunit advert adverts advertisement advertising alertdialog "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies dialog disqus gdpr modal newsletter pagination popup promo recommended related "
+    "replies reply respond responses share sharing signup social sponsor sponsored "
+    "subscribe".split()
 )
 _LAYOUT_WORDS = frozenset(
     "alert aside banner copyright foot footer header masthead menu nav navbar navigation notice "
     "search side sidebar toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_QUALIFIED = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+_STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
+# Names that tell what an element has or allows, and not what it is.
+_QUALIFIED = re.compile(
+    r"\b(?:has|with|without|no|tag|category)[-_]|[-_](?:disabled|enabled|free|supported)$"
+    r"|^comments[-_](?:closed|open)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Headings with which pages open their readers' comments.
@@ -63,6 +69,7 @@ class Region:
     parent: "Region | None" = field(default=None, repr=False)
     first_line: int = 0
     end_line: int = 0
+    has_paragraph: bool = False
 
 
 class Line(NamedTuple):
@@ -89,6 +96,7 @@ class _Element(NamedTuple):
     excluded: bool = False
     in_layout: bool = False
     in_link: bool = False
+    in_story: bool = False
     claim: int = 0
 
 
@@ -160,6 +168,7 @@ class _LineParser(HTMLParser):
         counts = self._tags, self._link_characters
         roles = first.in_layout, first.block == "h1", first.claim
         self.lines.append(Line(text, *counts, *roles, first.region))
+        first.region.has_paragraph |= first.block == "p" and not first.in_layout
         self._text, self._tags, self._link_characters, self._first = [], 0, 0, None
         if first.block in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
             self._open[-1] = self._open[-1]._replace(excluded=True)
@@ -185,9 +194,10 @@ class _LineParser(HTMLParser):
         role = attributes.get("role") or tag
         claim = {"article": 2, "main": 1}.get(role, 0)
 
-        if claim or tag == "h1" and outer.claim:
+        is_decoration = tag in _BLOCKS and attributes.get("aria-hidden") == "true"
+        if claim or tag == "h1" and outer.in_story:
             in_layout = False
-        elif tag in ("header", "form") or words & _LAYOUT_WORDS:
+        elif tag in ("header", "form") or words & _LAYOUT_WORDS or is_decoration and outer.in_story:
             in_layout = True
         else:
             in_layout = outer.in_layout and not (outer.tag == "form" and words & _CONTENT_WORDS)
@@ -198,18 +208,24 @@ class _LineParser(HTMLParser):
 
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         excluded = outer.excluded or tag in _NEVER_CONTENT or words & _FURNITURE_WORDS or hidden
+        # HTML marks readers' comments as articles inside the article that they answer.
+        is_comment = claim == outer.claim == 2 and region.has_paragraph
         return _Element(
             tag=tag,
             block=tag if tag in _BLOCKS else outer.block,
             region=region,
-            excluded=bool(excluded),
+            excluded=bool(excluded) or is_comment,
             in_layout=in_layout,
             in_link=outer.in_link or tag == "a" and "href" in attributes,
+            in_story=outer.in_story or bool(claim or words & _STORY_WORDS),
             claim=max(claim, outer.claim),
         )
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    """The words of an element's class, id and role, but not those of names like "has-sidebar"."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIED.sub("", names))}
+    """The words of an element's names, but not of ones like "has-sidebar" or of a longer label."""
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop", "role"))
+    if (label := attributes.get("aria-label") or "").isalpha():
+        names += f" {label}"
+    plain = " ".join(name for name in names.split() if not _QUALIFIED.search(name))
+    return {word.lower() for word in _NAME_WORD.findall(plain)}

@@ -50,12 +50,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters outside links per tag, for each line.
 
-    Text counts for nothing where the markup calls it furniture, or puts the article elsewhere.
+    Text counts for nothing in furniture and teasers, or if the markup puts the article elsewhere.
     """
-    own = [0 if line.is_furniture else len(line.text) - line.link_characters for line in lines]
+    teasers = _teasers(lines)
+    own = [0 if line.region in teasers else _own_characters(line) for line in lines]
     claim = max((line.claim for line, size in zip(lines, own) if size > 0), default=0)
     return np.array(
-        [max(size, 0) * (line.claim == claim) / max(line.tags, 1) for line, size in zip(lines, own)]
+        [size * (line.claim == claim) / max(line.tags, 1) for line, size in zip(lines, own)]
     )
 
 
@@ -74,6 +75,24 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(means[np.argmax(sums * means)] / 2)
 
 
+def _own_characters(line: Line) -> int:
+    return 0 if line.is_furniture else max(len(line.text) - line.link_characters, 0)
+
+
+def _is_mostly_links(line: Line) -> bool:
+    return 2 * line.link_characters > len(line.text)
+
+
+def _teasers(lines: list[Line]) -> set[Region]:
+    """The articles that open with a link and say less than the region under a headline does."""
+    sizes: Counter[Region] = Counter()
+    for line in lines:
+        sizes[line.region] += _own_characters(line) * (not line.is_headline)
+    story = max((sizes[line.region] for line in lines if line.is_headline), default=0)
+    shorter = {line.region for line in lines if line.claim == 2 and sizes[line.region] < story}
+    return {region for region in shorter if _is_mostly_links(lines[region.first_line])}
+
+
 def _home(line: Line) -> Region:
     """The region that a line counts for. An element around that line alone is but a paragraph."""
     region = line.region
@@ -90,7 +109,7 @@ def _content_lines(lines: list[Line], best: Region) -> list[Line]:
     start, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
 
     def belongs(line: Line) -> bool:
-        is_link_list = line.region is not best and 2 * line.link_characters > len(line.text)
+        is_link_list = line.region is not best and _is_mostly_links(line)
         return not line.is_furniture and not is_link_list
 
     body = [line for line in lines[start:end] if belongs(line)]

@@ -14,10 +14,12 @@ from tests.llm.support import sentence
 from tests.support import bag
 
 FIRST, SECOND, NOISE = sentence(1, 90), sentence(2, 70), sentence(3, 25)
-BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Short</h2><p>{SECOND}<p>End."
+PARAGRAPHS = f"<p>{FIRST}</p><h2>Short</h2><p>{SECOND}<p>End."
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 TEXT = f"Title {FIRST} Short {SECOND} End."
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(8))
 FRAGMENTS = "<p> </p> <b> </b> <td> </div> <div> <li> <![x < & a <nav>".split()
+FRAGMENTS += ["<article>", "</article>", "<h1>", "</h1>", "<a href=x>", "<i role=article>"]
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -39,6 +41,17 @@ LAYOUTS = {
     f"<section><p>End.</section><div><ul>{LINKS}</ul></div></main>",
     "comments by heading": f"<div>{BODY}</div><div><h3>2 Comments</h3><p>{NOISE * 20}</div>",
     "teasers": f"<article>{BODY}</article><ul>{LINKS}</ul><article><p>Read this too</article>",
+    "only teasers marked": f"<div>{BODY}</div><article><h3><a href=x>Other</a></h3>"
+    "<p>Read this too</article>",
+    "states in names": f'<div class="ad-supported"><div class="post comments-open">{BODY}</div>'
+    f'<ol class="commentlist"><li>{NOISE * 20}</ol></div>',
+    "nested comments": f"<article>{BODY}<section><article>{NOISE * 20}</article></section>",
+    "nested body": f"<article><h1>Title</h1><article>{PARAGRAPHS}</article></article>",
+    "microdata": f'<div>{BODY}</div><div itemprop="comment"><p>{NOISE * 20}</div>',
+    "labelled": f'<article aria-label="How to share"><h1>Title</h1><p aria-hidden="true">{NOISE}'
+    f'<div aria-label="Advertisement">{NOISE}</div>{PARAGRAPHS}</article>',
+    "headline in a header": '<header><h1>Site</h1></header><div class="post"><header><h1>Title'
+    f'</h1>By someone</header><div class="entry-content">{PARAGRAPHS}</div></div>',
 }
 
 
