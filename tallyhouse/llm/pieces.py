@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.documents import with_row_results
+from tallyhouse.llm.documents import with_row_results, with_slice_results
 from tallyhouse.llm.normalizer import Normalizer
+from tallyhouse.llm.segmenter import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Field numbers of the model file's protocol buffer, and the type of a user-defined piece.
+# Field numbers of the model file's protocol buffer, and its codes for user-defined pieces and BPE.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BPE = 3, 24, 2
 _CHARACTER_MAP, _ADD_SPACE, _COLLAPSE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 # A normaliser message with an empty map and those three switches off. Appended to a model file it
@@ -36,7 +37,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     model = PieceModel(read_model(docs.sparkSession, model_path))
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary")
     schema = "ids array<int>, starts array<int>, ends array<int>"
-    return with_row_results(docs, model.encode, [text], schema)
+    return with_slice_results(docs, lambda texts: zip(*model.encode(texts)), [text], schema)
 
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -60,20 +61,18 @@ class PieceModel:
     def __init__(self, content: bytes):
         self._content = content
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of a text, and where each starts and ends in it."""
-        normalized, origin = self._normalizer(text)
-        ids = np.array(self._segmenter.encode(normalized), np.int32)
-        widths = self._piece_widths[ids]
-        if (ids == self._segmenter.unk_id()).any():
-            surfaces = self._segmenter.encode_as_pieces(normalized.decode())
-            widths = [len(surface.encode()) for surface in surfaces]
-        bounds = origin[np.append(0, np.cumsum(widths))]
-        return (
-            _between(self._segmenter.bos_id(), ids, self._segmenter.eos_id()),
-            _between(0, bounds[:-1], len(text)),
-            _between(0, bounds[1:], len(text)),
-        )
+    def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ids of each text, and where each id starts and ends in it."""
+        normalized = [self._normalizer(text) for text in texts]
+        segmented = self._segmenter([text for text, _ in normalized])
+        begin, end = self._decoder.bos_id(), self._decoder.eos_id()
+        for text, (_, origin), (ids, widths) in zip(texts, normalized, segmented):
+            bounds = origin[np.append(0, np.cumsum(widths))]
+            yield (
+                _between(begin, ids, end),
+                _between(0, bounds[:-1], len(text)),
+                _between(0, bounds[1:], len(text)),
+            )
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that `ids` spell; a null among them spells nothing."""
@@ -84,24 +83,14 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self._content)
 
     @cached_property
-    def _segmenter(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
-
-    @cached_property
-    def _piece_widths(self) -> np.ndarray:
-        """How many bytes of normalised text each id stands for."""
-        ids = list(range(self._segmenter.get_piece_size()))
-        widths = [len(piece.encode()) for piece in self._segmenter.id_to_piece(ids)]
-        return np.where(self._segmenter.is_byte(ids), 1, widths)
+    def _segmenter(self) -> Segmenter:
+        processor = SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
+        return Segmenter(processor, merges_pairs=self._settings(_TRAINER).get(_MODEL_TYPE) == _BPE)
 
     @cached_property
     def _normalizer(self) -> Normalizer:
-        fields = list(_fields(self._content))
-        pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        trainer, spec = (
-            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALIZER)
-        )
+        pieces = [dict(_fields(value)) for number, value in self._messages if number == _PIECES]
+        trainer, spec = self._settings(_TRAINER), self._settings(_NORMALIZER)
         return Normalizer(
             character_map=spec.get(_CHARACTER_MAP, b""),
             protected=tuple(p[_PIECE_TEXT] for p in pieces if p.get(_PIECE_TYPE) == _USER_DEFINED),
@@ -111,6 +100,14 @@ class PieceModel:
             mark_spaces=bool(spec.get(_MARK_SPACES, True)),
         )
 
+    @cached_property
+    def _messages(self) -> list[tuple[int, bytes]]:
+        return list(_fields(self._content))
+
+    def _settings(self, field: int) -> dict[int, int | bytes]:
+        """The fields of a message. If the file has it several times, later values win."""
+        return dict(_fields(b"".join(value for number, value in self._messages if number == field)))
+
 
 def _between(first: int, values: np.ndarray, last: int) -> np.ndarray:
     return np.concatenate([[first], values, [last]], dtype=np.int32)

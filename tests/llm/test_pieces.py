@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyhouse.llm import pieces, queries
 from tallyhouse.llm.normalizer import Normalizer
+from tallyhouse.llm.segmenter import Segmenter, split_words
 from tests.llm.support import ODD_TEXTS, by_id, documents, sentence
 
 TRICKY = st.text("ab  \n\tﬁＡ½éé▁ｶﾞ​　㈱𐍈<s>\x00", max_size=30) | st.text(max_size=30)
@@ -29,15 +30,32 @@ def models(request, model_file):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(TRICKY)
-def test_ids_and_spans_equal_the_librarys(models, text):
+@given(st.lists(TRICKY, max_size=4))
+def test_ids_and_spans_equal_the_librarys(models, texts):
     ours, library = models
-    ids, starts, ends = ours.encode(text.encode())
-    assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True)
-    assert ours.decode(ids) == library.decode(ids.tolist())
-    offsets = library.encode_as_offset_mapping(text.encode())["offsets"]
-    assert ends[1:-1].tolist() == [end for _, end in offsets]
-    assert starts[1:-1].tolist() == [start for start, _ in offsets]
+    encoded = ours.encode([text.encode() for text in texts])
+    for text, (ids, starts, ends) in zip(texts, encoded, strict=True):
+        assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True)
+        assert ours.decode(ids) == library.decode(ids.tolist())
+        offsets = library.encode_as_offset_mapping(text.encode())["offsets"]
+        assert ends[1:-1].tolist() == [end for _, end in offsets]
+        assert starts[1:-1].tolist() == [start for start, _ in offsets]
+
+
+def test_words_keep_their_space_marks_and_never_cross_texts():
+    words, bounds = split_words([text.encode() for text in ("a▁▁b€▁", "", "▁c", "d")])
+    assert [word.decode() for word in words.to_pylist()] == ["a", "▁▁b€", "▁", "▁c", "d"]
+    assert bounds.tolist() == [0, 3, 3, 4, 5]
+
+
+def test_a_model_with_a_piece_of_two_words_is_given_whole_texts(model_file):
+    piece = "▁a▁b".encode()
+    extended = model_file + bytes([0x0A, len(piece) + 2, 0x0A, len(piece)]) + piece
+    library = SentencePieceProcessor(model_proto=extended)
+    [(ids, starts, _)] = pieces.PieceModel(extended).encode([b"a b c"])
+    assert library.id_to_piece(ids.tolist()) == ["<s>", "▁a▁b", "▁c", "</s>"]
+    assert starts.tolist() == [0, 0, 3, 5]
+    assert Segmenter(SentencePieceProcessor(model_proto=model_file), merges_pairs=True).by_word
 
 
 def test_the_longest_protected_symbol_is_one_unit():
