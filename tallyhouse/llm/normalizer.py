@@ -63,7 +63,8 @@ class Normalizer:
                 origins += own_origin[done:start], np.full(len(replacement), start)
                 done, erased = start + length, erased if replacement else min(erased, start)
         rewritten = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
-        return rewritten, np.concatenate([*origins, own_origin[done:], [len(text)]]), erased
+        origin = np.concatenate([*origins, own_origin[done:], [len(text)]], dtype=np.int32)
+        return rewritten, origin, erased
 
     def _matching_rules(
         self, data: np.ndarray, starts: np.ndarray

@@ -63,13 +63,13 @@ class PieceModel:
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The ids of each text, and where each id starts and ends in it."""
-        normalized = [self._normalizer(text) for text in texts]
-        segmented = self._segmenter([text for text, _ in normalized])
-        begin, end = self._decoder.bos_id(), self._decoder.eos_id()
+        normalizer, segmenter = self._steps
+        normalized = [normalizer(text) for text in texts]
+        segmented = segmenter([text for text, _ in normalized])
         for text, (_, origin), (ids, widths) in zip(texts, normalized, segmented):
             bounds = origin[np.append(0, np.cumsum(widths))]
             yield (
-                _between(begin, ids, end),
+                _between(segmenter.begin_id, ids, segmenter.end_id),
                 _between(0, bounds[:-1], len(text)),
                 _between(0, bounds[1:], len(text)),
             )
@@ -83,15 +83,14 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self._content)
 
     @cached_property
-    def _segmenter(self) -> Segmenter:
-        processor = SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
-        return Segmenter(processor, merges_pairs=self._settings(_TRAINER).get(_MODEL_TYPE) == _BPE)
-
-    @cached_property
-    def _normalizer(self) -> Normalizer:
-        pieces = [dict(_fields(value)) for number, value in self._messages if number == _PIECES]
-        trainer, spec = self._settings(_TRAINER), self._settings(_NORMALIZER)
-        return Normalizer(
+    def _steps(self) -> tuple[Normalizer, Segmenter]:
+        fields = list(_fields(self._content))
+        pieces = (dict(_fields(value)) for number, value in fields if number == _PIECES)
+        trainer, spec = (
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER)
+        )
+        normalizer = Normalizer(
             character_map=spec.get(_CHARACTER_MAP, b""),
             protected=tuple(p[_PIECE_TEXT] for p in pieces if p.get(_PIECE_TYPE) == _USER_DEFINED),
             add_space=bool(spec.get(_ADD_SPACE, True)),
@@ -99,14 +98,8 @@ class PieceModel:
             collapse_spaces=bool(spec.get(_COLLAPSE_SPACES, True)),
             mark_spaces=bool(spec.get(_MARK_SPACES, True)),
         )
-
-    @cached_property
-    def _messages(self) -> list[tuple[int, bytes]]:
-        return list(_fields(self._content))
-
-    def _settings(self, field: int) -> dict[int, int | bytes]:
-        """The fields of a message. If the file has it several times, later values win."""
-        return dict(_fields(b"".join(value for number, value in self._messages if number == field)))
+        processor = SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
+        return normalizer, Segmenter(processor, merges_pairs=trainer.get(_MODEL_TYPE) == _BPE)
 
 
 def _between(first: int, values: np.ndarray, last: int) -> np.ndarray:

@@ -1,15 +1,19 @@
 """Cutting normalised texts into SentencePiece ids, with each distinct word merged only once."""
 
 import re
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.normalizer import SPACE_MARK
+from tallyhouse.llm.ranges import positions
 
 _SPANS_WORDS = re.compile("[^▁]▁")
+_WORDS_AT_ONCE = 8192
 
 
 class Segmenter:
@@ -24,23 +28,33 @@ class Segmenter:
         ids = list(range(processor.get_piece_size()))
         pieces, is_byte = processor.id_to_piece(ids), processor.is_byte(ids)
         self.by_word = merges_pairs and any(is_byte) and not any(map(_SPANS_WORDS.search, pieces))
+        self.begin_id, self.end_id = processor.bos_id(), processor.eos_id()
         self._processor = processor
         self._widths = np.where(is_byte, 1, [len(piece.encode()) for piece in pieces])
 
-    def __call__(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def __call__(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of each text, and how many of its bytes each id stands for."""
         if self.by_word:
-            return [(ids, self._widths[ids]) for ids in self._word_by_word(texts)]
-        return [self._whole(text) for text in texts]
+            return ((ids, self._widths[ids]) for ids in self._word_by_word(texts))
+        return map(self._whole, texts)
 
-    def _word_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+    def _word_by_word(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words, first_words = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        merged = self._processor.encode(distinct, num_threads=1) if distinct else []
-        ids = pa.array(merged, pa.large_list(pa.int32())).take(coded.indices)
-        flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
-        return [flat[start:end] for start, end in pairwise(bounds)]
+        # Arrow's own pool would keep this working memory for the life of the worker.
+        coded = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+        ids, bounds = self._merge(coded.dictionary)
+        for own in np.split(coded.indices.to_numpy(), first_words)[1:-1]:
+            yield ids[positions(bounds[own], bounds[own + 1] - bounds[own])]
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the words' bounds in them."""
+        ids, lengths = [np.empty(0, np.int32)], [0]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(start, _WORDS_AT_ONCE).to_pylist()
+            merged = self._processor.encode(some, num_threads=1)
+            ids.append(np.fromiter(chain.from_iterable(merged), np.int32))
+            lengths.extend(map(len, merged))
+        return np.concatenate(ids), np.cumsum(lengths)
 
     def _whole(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._processor.encode(text), np.int32)
