@@ -57,6 +57,9 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# What stands between the headline and the site's name in a page's title.
+_TITLE_SEPARATOR = re.compile(r" (?:[-|–—·»]|::) ")
+
 _FEED_CHARACTERS = 1 << 16
 
 
@@ -71,21 +74,54 @@ class Region:
     end_line: int = 0
     has_paragraph: bool = False
 
+    def holds(self, index: int) -> bool:
+        """Whether the line with this index lies in the region, at any depth."""
+        return self.first_line <= index < self.end_line
+
+    def widened_to(self, index: int) -> "Region":
+        """The smallest region around this one that also holds the line with this index."""
+        region = self
+        while not region.holds(index):
+            region = region.parent
+        return region
+
+    @property
+    def is_page(self) -> bool:
+        """Whether this is the whole page, and so says nothing about what belongs together."""
+        return self.tag in ("", "body")
+
 
 class Line(NamedTuple):
     """The text between two block boundaries.
 
-    `claim` is 2 inside an article, 1 elsewhere in the main element, and 0 outside both.
+    `block` is the tag around it. `claim` is 2 inside an article, 1 elsewhere in the main element,
+    and 0 outside both. `is_title` marks a line that repeats the page's title.
     """
 
     text: str
     tags: int
     link_characters: int
     is_furniture: bool
-    is_headline: bool
+    is_title: bool
     claim: int
+    block: str
     region: Region
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether the line's tag or the page's title makes it a headline."""
+        return self.block == "h1" or self.is_title
+
+    @property
+    def own_characters(self) -> int:
+        """The characters outside links, of which furniture has none."""
+        return 0 if self.is_furniture else max(len(self.text) - self.link_characters, 0)
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether links make up more than half of the text."""
+        return 2 * self.link_characters > len(self.text)
+
 
 class _Element(NamedTuple):
     """An open element, with all that it inherits from those around it."""
@@ -118,6 +154,8 @@ class _LineParser(HTMLParser):
         self._text: list[str] = []
         self._tags = self._link_characters = 0
         self._first: _Element | None = None
+        self._title: list[str] = []
+        self._headlines: set[str] = set()
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -136,9 +174,14 @@ class _LineParser(HTMLParser):
             self._close(tag)
         if tag in _BLOCKS:
             self._end_line()
+        elif tag == "title":
+            self._headlines = self._headlines or _headlines_in("".join(self._title))
+            self._title = []
 
     def handle_data(self, data):
         element = self._open[-1]
+        if element.tag == "title":
+            self._title.append(data)
         if element.excluded:
             return
         if self._first is None or self._first.in_layout and not element.in_layout:
@@ -166,8 +209,8 @@ class _LineParser(HTMLParser):
             return
         text = " ".join("".join(self._text).split())
         counts = self._tags, self._link_characters
-        roles = first.in_layout, first.block == "h1", first.claim
-        self.lines.append(Line(text, *counts, *roles, first.region))
+        roles = first.in_layout, text in self._headlines and not self._link_characters, first.claim
+        self.lines.append(Line(text, *counts, *roles, first.block, first.region))
         first.region.has_paragraph |= first.block == "p" and not first.in_layout
         self._text, self._tags, self._link_characters, self._first = [], 0, 0, None
         if first.block in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
@@ -222,6 +265,13 @@ class _LineParser(HTMLParser):
         )
 
 
+def _headlines_in(title: str) -> set[str]:
+    """A title, whole and without the site's name. A single word is taken for that name."""
+    whole = " ".join(title.split())
+    longest = max(_TITLE_SEPARATOR.split(whole), key=len)
+    return {text for text in (whole, longest) if " " in text}
+
+
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     """The words of an element's names, but not of ones like "has-sidebar" or of a longer label."""
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop", "role"))

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.documents import utf8, with_row_results
+from tallyhouse.llm.html_asides import are_alike, find_asides, is_prose
 from tallyhouse.llm.html_lines import Line, Region, parse_lines
 
 
@@ -34,6 +35,8 @@ def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = parse_lines(html)
+    for index in np.flatnonzero(find_asides(lines)):
+        lines[index] = lines[index]._replace(is_furniture=True)
     ratios = tag_ratios(lines)
     if not ratios.any():
         return ""
@@ -44,16 +47,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     dense: Counter[Region] = Counter()
     for index in candidates[smoothed[candidates] >= threshold]:
         dense[_home(lines[index])] += len(lines[index].text)
-    return " ".join(line.text for line in _content_lines(lines, max(dense, key=dense.get)))
+    return " ".join(line.text for line in _content_lines(lines, dense))
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters outside links per tag, for each line.
 
-    Text counts for nothing in furniture and teasers, or if the markup puts the article elsewhere.
+    Text counts for nothing in furniture, or if the markup puts the article elsewhere.
     """
-    teasers = _teasers(lines)
-    own = [0 if line.region in teasers else _own_characters(line) for line in lines]
+    own = [line.own_characters for line in lines]
     claim = max((line.claim for line, size in zip(lines, own) if size > 0), default=0)
     return np.array(
         [size * (line.claim == claim) / max(line.tags, 1) for line, size in zip(lines, own)]
@@ -75,51 +77,56 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(means[np.argmax(sums * means)] / 2)
 
 
-def _own_characters(line: Line) -> int:
-    return 0 if line.is_furniture else max(len(line.text) - line.link_characters, 0)
-
-
-def _is_mostly_links(line: Line) -> bool:
-    return 2 * line.link_characters > len(line.text)
-
-
-def _teasers(lines: list[Line]) -> set[Region]:
-    """The articles that open with a link and say less than the region under a headline does."""
-    sizes: Counter[Region] = Counter()
-    for line in lines:
-        sizes[line.region] += _own_characters(line) * (not line.is_headline)
-    story = max((sizes[line.region] for line in lines if line.is_headline), default=0)
-    shorter = {line.region for line in lines if line.claim == 2 and sizes[line.region] < story}
-    return {region for region in shorter if _is_mostly_links(lines[region.first_line])}
-
-
 def _home(line: Line) -> Region:
     """The region that a line counts for. An element around that line alone is but a paragraph."""
     region = line.region
     while region.end_line - region.first_line == 1 and region.parent:
-        if region.tag in ("article", "main") or region.parent.tag in ("", "body"):
+        if region.tag in ("article", "main") or region.parent.is_page:
             break
         region = region.parent
     return region
 
 
-def _content_lines(lines: list[Line], best: Region) -> list[Line]:
-    """The lines of the `best` region, of the siblings that continue it, and their headline."""
-    parts = [best] + [line.region for line in lines if _continues(line.region, best)]
-    start, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
+def _content_lines(lines: list[Line], dense: Counter[Region]) -> list[Line]:
+    """The lines of the densest region and of the siblings that continue it, with their opening."""
+    best = max(dense, key=dense.get)
+    headline = _headline_above(lines, best)
+    # Bare divs say little by being alike, unless one element holds them and their headline.
+    is_framed = headline is not None and not best.widened_to(headline).is_page
+
+    def continues(region: Region) -> bool:
+        is_marked = best.tag == "section" or best.tag == "div" and bool(best.style)
+        is_prose = is_framed and region.has_paragraph and region in dense
+        return are_alike(region, best) and (is_marked or is_prose)
 
     def belongs(line: Line) -> bool:
-        is_link_list = line.region is not best and _is_mostly_links(line)
-        return not line.is_furniture and not is_link_list
+        return not line.is_furniture and (line.region is best or not line.is_mostly_links)
 
+    parts = [best, *filter(continues, {line.region for line in lines})]
+    start, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
     body = [line for line in lines[start:end] if belongs(line)]
-    before = next((line for line in reversed(lines[:start]) if belongs(line)), None)
-    if before and before.is_headline and not any(line.is_headline for line in body):
-        return [before, *body]
-    return body
+    if headline is None or headline >= start or any(line.is_headline for line in body):
+        return body
+    return [*_opening(lines[headline:start], best, is_framed), *body]
+
+
+def _headline_above(lines: list[Line], region: Region) -> int | None:
+    """The index of the last headline before a region, if there is one."""
+    before = reversed(range(region.first_line))
+    return next((at for at in before if lines[at].is_headline and lines[at].own_characters), None)
+
+
+def _opening(lines: list[Line], body: Region, is_framed: bool) -> list[Line]:
+    """The headline that `lines` start with and its lead paragraphs, if they open this `body`.
+
+    Outside a common frame, other text in between shows that the headline is the site's own.
+    """
+    headline, *others = lines
 
+    def is_lead(line: Line) -> bool:
+        is_beside = line.region is headline.region or line.region.holds(body.first_line)
+        return is_beside and line.block == "p" and is_prose(line)
 
-def _continues(region: Region, best: Region) -> bool:
-    """Whether a region is beside `best` and marked up like it. Two bare divs are not alike."""
-    alike = (region.parent, region.tag, region.style) == (best.parent, best.tag, best.style)
-    return alike and (best.tag == "section" or best.tag == "div" and bool(best.style))
+    if is_framed:
+        return [headline, *filter(is_lead, others)]
+    return [headline] if all(line.is_furniture or line.is_mostly_links for line in others) else []

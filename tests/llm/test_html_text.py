@@ -20,6 +20,7 @@ TEXT = f"Title {FIRST} Short {SECOND} End."
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(8))
 FRAGMENTS = "<p> </p> <b> </b> <td> </div> <div> <li> <![x < & a <nav>".split()
 FRAGMENTS += ["<article>", "</article>", "<h1>", "</h1>", "<a href=x>", "<i role=article>"]
+FRAGMENTS += ["<title>a a</title>", "<h2>a a</h2>", "<section>", NOISE]
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -52,6 +53,14 @@ LAYOUTS = {
     f'<div aria-label="Advertisement">{NOISE}</div>{PARAGRAPHS}</article>',
     "headline in a header": '<header><h1>Site</h1></header><div class="post"><header><h1>Title'
     f'</h1>By someone</header><div class="entry-content">{PARAGRAPHS}</div></div>',
+    "one long comment": f"<div>{BODY}</div><div><div><b>Reader</b><p>{NOISE * 20}</div></div>",
+    "a thread": f"<div>{BODY}</div><div>{f'<div class=c><div>Ann</div><p>{NOISE * 9}</div>' * 3}",
+    "a thread inside": f"<div>{BODY}{f'<div><b>Ann</b> wrote:<p>{NOISE * 9}</div>' * 2}</div>",
+    "links inside": f"<article><h1>Title</h1><ul>{LINKS}</ul>{PARAGRAPHS}<ol>{LINKS}</article>",
+    "bare parts": f"<div><h1>Title</h1><div><p>{FIRST}<h2>Short</h2></div>"
+    f"<div><a href=x>{NOISE}</a></div><div><p>{SECOND}<p>End.</div></div>"
+    f"<div><p>{NOISE}<p>{NOISE}</div>",
+    "linked headline": f"<ul>{LINKS}</ul><article><h1><a href=x>Title</a></h1>{PARAGRAPHS}",
 }
 
 
@@ -60,6 +69,46 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == TEXT
 
 
+def test_a_lead_paragraph_above_the_body_stays_and_the_by_line_goes():
+    page = f"<div><h1>Title</h1><p>{NOISE}</p><div>By someone</div><div>{PARAGRAPHS}</div></div>"
+    assert main_text(page) == f"Title {NOISE} {FIRST} Short {SECOND} End."
+
+
+def test_the_title_names_a_headline_that_is_no_h1():
+    head = "<title>A plain headline | Site</title><div><div>A plain headline</div>"
+    page = f"{head}<div>{PARAGRAPHS}</div></div><div><b>Reader</b><p>{NOISE * 20}</div>"
+    assert main_text(page) == f"A plain headline {FIRST} Short {SECOND} End."
+
+
+def test_unsigned_text_around_a_titled_story_goes_but_a_body_after_its_opening_stays():
+    head = f"<title>Some news</title><div><p>{NOISE * 20}</div>"
+    story = f"<div><h1>Some news</h1>{PARAGRAPHS}</div>"
+    replies = f"<div>{f'<div><p>{NOISE * 9}</div>' * 3}</div>"
+    assert main_text(head + story + replies) == f"Some news {FIRST} Short {SECOND} End."
+    opening = "<div><h1>Some news</h1><p>One.<p>Two.</div>"
+    text = main_text(f"{head}<div>{opening}<div>{PARAGRAPHS}</div></div>")
+    assert text == f"Some news One. Two. {FIRST} Short {SECOND} End."
+
+
+def test_a_title_that_is_the_sites_name_cuts_nothing():
+    about = "<div><h3>Our site</h3><p>All about us.<p>All rights reserved.</div>"
+    for page in (f"<div>{BODY}</div>{about}", f"{about}<div>{NOISE}</div><div>{BODY}</div>"):
+        assert main_text(f"<title>Our site</title>{page}") == TEXT
+
+
+def test_a_link_stays_as_a_paragraph_and_goes_as_a_bare_div():
+    page = f"<article><p>{FIRST}<p><a href=x>Source</a><div><a href=y>Buy now</a></div></article>"
+    assert main_text(page) == f"{FIRST} Source"
+
+
+def test_a_by_line_or_a_plain_subheading_makes_no_comment():
+    lead = f"<div><h1>Title</h1><p>{NOISE}</div>"
+    signed = f"<div>{lead}<div><p>By someone<p>{FIRST}<p>{SECOND}</div></div>"
+    assert main_text(signed) == f"Title {NOISE} By someone {FIRST} {SECOND}"
+    sections = f"<div><h1>Title</h1><p>{FIRST}{f'<div><b>Part</b><p>{SECOND}</div>' * 2}</div>"
+    assert main_text(sections) == f"Title {FIRST} Part {SECOND} Part {SECOND}"
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> un<b>broken</b>\n\t&amp;lt; caf&eacute;<br>&#x1F600; <a href=x>link</a>"
     assert main_text(page + "<!-- no --> </p>") == "unbroken &lt; café 😀 link"
