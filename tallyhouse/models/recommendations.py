@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import materialize
 TASTE_GROUPS = 64
 # The group that holds every customer. Its list takes over where a taste group's runs out.
 _EVERYONE = 0
+# So many ranks at the top of each list are broadcast. It does not change the result.
+_HEAD_RANKS = 1024
 
 
 def ownership(orders: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -38,23 +40,17 @@ def recommend(owned: DataFrame, count: int, groups: int = TASTE_GROUPS) -> DataF
     owned = materialize(owned)
     popularity = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     tastes = materialize(_taste_groups(owned, popularity, groups))
-    lists = F.array_compact(F.array("taste", F.lit(_EVERYONE)))
-    readers = tastes.select("customer_id", "owns", F.explode(lists).alias("taste"))
-    listed = owned.join(readers, "customer_id")
-
-    fans = F.when(F.col("taste") != _EVERYONE, F.col("fans")).otherwise(0)
-    scored = materialize(
-        listed.groupBy("taste", "product_id")
-        .agg(F.count("*").alias("fans"))
-        .join(popularity, "product_id")
-        .select("taste", "product_id", (1 / (F.col("buyers") + 1) - 1 - fans).alias("demerit"))
-    )
-    charts = materialize(
-        with_running(scored, ["taste"], ["demerit", "product_id"], rank=running_count())
-    )
+    charts = materialize(_charts(owned, popularity, tastes))
+    readers = materialize(_readers(tastes, charts, count))
+
+    # Most customers own or are offered the same few products, so a shuffle by product or rank would
+    # gather them in one task. Only those who own enough to read past the heads are shuffled that
+    # way, and there is at most about one of them for every `_HEAD_RANKS` purchases.
+    heads = F.broadcast(charts.where(F.col("rank") <= _HEAD_RANKS))
+    within_head = F.col("reach") <= _HEAD_RANKS
     candidates = (
-        _free_ranks(readers, listed.join(charts, ["taste", "product_id"]), count)
-        .join(charts, ["taste", "rank"])
+        _offers(owned, readers.where(within_head), heads, count)
+        .unionByName(_offers(owned, readers.where(~within_head), charts, count))
         .groupBy("customer_id", "product_id")
         .agg((-F.min("demerit")).alias("score"))
     )
@@ -88,9 +84,13 @@ def _taste_groups(owned: DataFrame, popularity: DataFrame, groups: int) -> DataF
         .withColumn("excess", (F.col("fans") - expected) / F.sqrt(expected + 1))
         .select("product_id", "excess", "taste")
     )
-    votes = latest_per_key(evidence, ["product_id"], ["excess", "taste"])
+    votes = materialize(latest_per_key(evidence, ["product_id"], ["excess", "taste"]))
+    # The top sellers' votes are broadcast, so that their buyers do not meet in one task.
+    top_sellers = F.broadcast(founders.select("product_id"))
+    top_votes = F.broadcast(votes.join(top_sellers, "product_id"))
     tally = (
-        lookup(owned, votes, ["product_id"])
+        lookup(owned.join(top_sellers, "product_id", "left_anti"), votes, ["product_id"])
+        .unionByName(owned.join(top_votes, "product_id"))
         .groupBy("customer_id", "taste")
         .agg(
             # Whole numbers, so that the order of summing cannot change the winner.
@@ -103,13 +103,48 @@ def _taste_groups(owned: DataFrame, popularity: DataFrame, groups: int) -> DataF
     )
 
 
+def _charts(owned: DataFrame, popularity: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The list of each taste group and of everyone: what its members own, by `rank`."""
+    in_groups = (
+        owned.join(tastes.where(F.col("taste").isNotNull()), "customer_id")
+        .groupBy("taste", "product_id")
+        .agg(F.count("*").alias("fans"))
+        .join(popularity, "product_id")
+    )
+    overall = popularity.withColumns({"taste": F.lit(_EVERYONE), "fans": F.lit(0)})
+    demerit = (1 / (F.col("buyers") + 1) - 1 - F.col("fans")).alias("demerit")
+    scored = materialize(in_groups.unionByName(overall).select("taste", "product_id", demerit))
+    return with_running(scored, ["taste"], ["demerit", "product_id"], rank=running_count())
+
+
+def _readers(tastes: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The lists that each customer needs, and their `reach`: the last rank that can matter.
+
+    Any product of a taste group's list outscores the rest, so everyone's list is only read where
+    the group's holds fewer than `count` products that the customer lacks.
+    """
+    lengths = F.broadcast(charts.groupBy("taste").agg(F.count("*").alias("length")))
+    reach = F.col("owns") + count
+    fallback = F.when(F.zeroifnull("length") < reach, _EVERYONE)
+    lists = F.array_compact(F.array("taste", fallback))
+    return tastes.join(lengths, "taste", "left").select(
+        "customer_id", reach.alias("reach"), F.explode(lists).alias("taste")
+    )
+
+
+def _offers(owned: DataFrame, readers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Products that `readers` lack, among them the best `count` of each of their lists."""
+    taken = owned.join(readers, "customer_id").join(charts, ["taste", "product_id"])
+    return _free_ranks(readers, taken, count).join(charts, ["taste", "rank"])
+
+
 def _free_ranks(readers: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Ranks of each customer's lists that they do not own, among them the first `count` such.
 
     These lie at most `count` places after the top of the list or after an owned rank, and no
-    further down than `count` plus all that the customer owns.
+    further down than the customer's `reach`.
     """
-    reach = F.col("owns") + count
+    reach = F.col("reach")
     marks = readers.withColumn("rank", F.lit(0)).unionByName(
         taken.where(F.col("rank") <= reach).select(*readers.columns, "rank")
     )

@@ -1,5 +1,6 @@
 """The models must beat plain baselines on held-out data, and never learn from that data."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -7,10 +8,11 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from tallyhouse.models import recommendations
 from tallyhouse.models.effects import fit_effects
 from tallyhouse.plans import learning
 from tests.messy import messy_tables
-from tests.support import at, bag, records, sql
+from tests.support import at, bag, plan_of, records, sql
 
 COUNTED_ORDERS = """
     SELECT DISTINCT * FROM shop_orders
@@ -134,6 +136,36 @@ def test_recommendations_run_out_only_with_the_catalogue(spark, extract):
     check_recommendations(rows, purchases_by_customer(source, "<"))
 
 
+def test_recommending_does_not_gather_the_buyers_of_a_best_seller(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owned = {customer: {0, 1 + customer % 20} for customer in range(300)}
+    offers = recommendations.recommend(ownership_of(spark, owned), 5)
+    check_recommendations(records(offers), owned)
+
+    plan = plan_of(offers)
+    steps = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    keys = dict(re.findall(r"\((\d+)\) Exchange\n.*\nArguments: (.*)", plan))
+    assert steps
+    assert [keys[step] for step in steps if "customer_id" not in keys[step]] == []
+
+
+@pytest.mark.parametrize("bought", [1019, 1020, 1100])
+def test_a_reseller_is_offered_the_next_products_far_down_the_list(spark, bought):
+    # Only customer 3 lacks the best seller, and so has no taste group.
+    owned = {0: {0}, 1: range(bought), 2: range(1200), 3: {1200}}
+    offers = recommendations.recommend(ownership_of(spark, owned), 5, groups=1)
+    expected = [(2, 1, 1200, 1 / 2), (3, 1, 0, 3 / 4)]
+    expected += [(0, place, place, 2 + 2 / 3) for place in range(1, 6)]
+    expected += [(1, place, bought + place - 1, 1 + 1 / 2) for place in range(1, 6)]
+    expected += [(3, place, place - 1, 2 / 3) for place in range(2, 6)]
+    assert bag(offers) == bag(expected)
+
+
+def ownership_of(spark, owned):
+    pairs = [(customer, product) for customer, products in owned.items() for product in products]
+    return spark.createDataFrame(pairs, "customer_id long, product_id long")
+
+
 def purchases_by_customer(source, side):
     statement = f"""
         SELECT customer_id, product_id FROM ({COUNTED_ORDERS}) WHERE order_date {side} '2023-11-01'
