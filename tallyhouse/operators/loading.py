@@ -139,24 +139,35 @@ def screen_feed(
     """
     key = table.identity.column
     fresh = rows.distinct().withColumn(_ORIGIN, row_digest(rows.columns))
+    seen = {}
     for name in (table.name, table.quarantine):
         if name in database:
             stored = _read_with_origin(database, name)
-            shared = [column for column in rows.columns if column in stored.columns]
-            seen = stored.select(key, _ORIGIN, row_digest(shared)).toDF("_id", "_from", "_values")
-            as_delivered = F.col("_from") == F.col(_ORIGIN)
-            is_copy = F.coalesce(as_delivered, F.col("_values") == row_digest(shared))
-            fresh = fresh.join(seen, (F.col(key) == F.col("_id")) & is_copy, "left_anti")
-    return refuse_clashes(database, table, validate(fresh, table.rules, parents))
+            values = row_digest([column for column in rows.columns if column in stored.columns])
+            seen[name] = stored.select(key, F.coalesce(_ORIGIN, values).alias(_ORIGIN))
+            earlier = seen[name].withColumnRenamed(_ORIGIN, "_seen")
+            is_copy = F.col("_seen").isin(F.col(_ORIGIN), values)
+            fresh = lookup(fresh, earlier, [key], "left_anti", where=is_copy, null_safe=False)
+    checked = validate(fresh, table.rules, parents)
+    return refuse_clashes(database, table, checked, seen.get(table.name))
 
 
-def refuse_clashes(database: Database, table: Table, checked: DataFrame) -> DataFrame:
-    """Reject the otherwise accepted rows whose id the table already holds."""
+def refuse_clashes(
+    database: Database, table: Table, checked: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
+    """Reject the otherwise accepted rows whose id the table already holds.
+
+    A caller that has dropped the copies of stored rows passes the ids and digests that it used as
+    `seen`. Both searches then share one scan and one shuffle of the table.
+    """
     if table.name not in database:
         return checked
-    stored = database.read(table.name).select(table.identity.column)
+    if seen is None:
+        stored = database.read(table.name).select(table.identity.column)
+        flagged = with_match_flag(checked, stored, "_stored")
+    else:
+        flagged = with_match_flag(checked, seen, "_stored", differing_in=_ORIGIN)
     reason = F.coalesce(REJECT_REASON, F.when(F.col("_stored"), IN_TARGET))
-    flagged = with_match_flag(checked, stored, "_stored")
     return flagged.withColumn(REJECT_REASON, reason).drop("_stored")
 
 

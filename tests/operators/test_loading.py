@@ -1,10 +1,19 @@
 import pytest
 
 from tallyhouse.operators.constraints import Positive, Required
-from tallyhouse.operators.loading import Identity, Table, insert, insert_explicit_ids
+from tallyhouse.operators.loading import (
+    Identity,
+    Table,
+    adopt,
+    insert,
+    insert_explicit_ids,
+    screen_feed,
+    store_validated,
+)
 from tallyhouse.operators.mutations import delete_rows
 from tallyhouse.sources.database import Database
-from tests.support import at, bag, records
+from tallyhouse.sources.schemas import ddl
+from tests.support import at, bag, plan_of, records
 
 TABLE = Table(
     "things",
@@ -73,3 +82,62 @@ def test_explicit_ids_may_not_clash(spark, database):
     assert bag(database.read(TABLE.name).select("id")) == bag([(100,), (400,)])
     assert database.read(TABLE.quarantine).count() == 5
     assert add(database, 1) == [403]
+
+
+def feed(spark, *rows):
+    return spark.createDataFrame([(*row, None) for row in rows], ddl(TABLE.columns))
+
+
+def take(database, *rows):
+    """Load rows of id, size and means as a feed; returns the new ones with their reasons."""
+    checked = screen_feed(database, TABLE, feed(database.spark, *rows), {})
+    with database.change() as change:
+        store_validated(change, TABLE, checked)
+    return bag(checked.select("id", "size", "reject_reason"))
+
+
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled", "broadcast"])
+def either_join(request, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": request.param})
+
+
+def test_a_feed_is_screened_with_one_scan_of_its_table(spark, database, either_join):
+    take(database, (1, 5, "a"), (2, 5, "a"))
+    checked = screen_feed(database, TABLE, feed(spark, (1, 5, "a"), (2, 6, "a"), (3, 5, "a")), {})
+
+    assert {row.id: row.reject_reason for row in checked.collect()} == {2: "in_target", 3: None}
+    assert plan_of(checked).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_copies_and_clashes_under_null_and_repeated_ids(spark, database, either_join):
+    with database.change() as change:
+        adopt(change, TABLE, feed(spark, (1, 5, None), (1, 5, None), (1, 6, "a"), (None, 5, "a")))
+    assert add(database, 5) == [4]
+    assert take(database, (0, 5, "a"), (0, 6, "a"), (8, -1, None)) == bag(
+        [(0, 5, None), (0, 6, None), (8, -1, "not_positive")]
+    )
+
+    copies = [(1, 5, None), (1, 6, "a"), (0, 5, "a"), (0, 6, "a"), (8, -1, None)]
+    others = [(1, 5, ""), (0, 7, "a"), (0, None, "a"), (4, 5, "a"), (8, 1, None), (None, 5, "a")]
+    assert take(database, *copies, *others, *others) == bag(
+        [
+            (1, 5, "in_target"),
+            (0, 7, "in_target"),
+            (0, None, "missing"),
+            (4, 5, "in_target"),
+            (8, 1, None),
+            (None, 5, None),
+        ]
+    )
+    assert take(database) == bag([])
+
+
+def test_copies_are_still_known_after_a_column_is_dropped(spark, database, either_join):
+    with database.change() as change:
+        adopt(change, TABLE, feed(spark, (1, 5, "a")))
+    take(database, (2, 5, "a"))
+    with database.change() as change:
+        change.drop_column(TABLE.name, "means")
+
+    again = take(database, (1, 5, "a"), (1, 5, "b"), (1, 6, "a"), (2, 5, "a"), (2, 5, "b"))
+    assert again == bag([(1, 6, "in_target"), (2, 5, "in_target")])
