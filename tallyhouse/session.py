Price each batch with one shuffle less in stream_daily_revenue

Symptom: stream_daily_revenue shuffled 106 MB for about 35 MB of input.
Evidence: After deduplication, each batch was shuffled to sum it per day, payment means and product, and again by product for its prices. The first of these moved 32 MB and removed only a fifth of the rows.
Fix: Orders go straight to the price join and are summed once. The join runs adaptively in a copy of the session, so Spark can split a busy product, and hashes the prices instead of sorting the orders if the partitions are small. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 643 s, shuffle 0.92 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 96 -> 62 MB; at 6 GB of input CPU 2711 -> 2320 s, shuffle 6.83 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 110 -> 34 MB; with hot keys, at 1 GB of input CPU 734 -> 606 s, shuffle 0.88 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 96 -> 62 MB.

@@ -28,3 +28,17 @@ def build_session(
     """Return a session with `SETTINGS`; the master and all sizing are left to the launcher."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def hash_join_session(spark: SparkSession) -> SparkSession:
+    """A copy of `spark` that joins by hashing a side whose partitions all turn out to be small.
+
+    The other side is then not sorted, so a task need not hold the rows of a busy key.
+    """
+    settings = spark.conf.getAll
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings.setdefault("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small)
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

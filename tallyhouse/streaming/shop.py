@@ -16,6 +16,7 @@ from tallyhouse.operators.constraints import REJECT_REASON, accepted
 from tallyhouse.operators.loading import load_outcome
 from tallyhouse.plans.loads.feeds import take_orders
 from tallyhouse.plans.shop.inventory import opening_products
+from tallyhouse.session import hash_join_session
 from tallyhouse.shop import stock
 from tallyhouse.shop.orders import with_order_cost, with_price
 from tallyhouse.sources.database import Change, Database
@@ -82,22 +83,20 @@ def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -
         day_of("order_date").alias("order_day"),
         F.coalesce(label_form("payment_means"), F.lit("unknown")).alias("payment_means"),
     )
+    prices = products.withColumn("unit_price", F.zeroifnull("unit_price"))
+    session = hash_join_session(database.spark)
 
     def store(change: Change, batch: DataFrame) -> None:
-        # Summed per product first, so that a busy product reaches the join as a few rows.
-        per_product = batch.groupBy(*rule.key, "product_id").agg(
-            F.count("*").alias("orders"), F.sum("product_quantity").alias("quantity")
+        # Few orders share day, means and product, so a shuffle to sum them first does not pay.
+        # An inner join to no products could skip the batch, which must run to update the state.
+        priced = with_price(in_session(batch, session).where(F.isnotnull("product_id")), prices)
+        units = F.when(F.isnotnull("unit_price"), F.col("product_quantity"))
+        added = priced.groupBy(*rule.key).agg(
+            F.count(units).alias("order_count"),
+            F.sum(units).alias("units"),
+            sum_money(F.col("unit_price") * units).alias("revenue"),
         )
-        added = (
-            with_price(per_product, products, "inner")
-            .groupBy(*rule.key)
-            .agg(
-                F.sum("orders").alias("order_count"),
-                F.sum("quantity").alias("units"),
-                sum_money(F.col("unit_price") * F.col("quantity")).alias("revenue"),
-            )
-        )
-        change.merge(REVENUE, added, rule)
+        change.merge(REVENUE, added.where(F.col("order_count") > 0), rule)
 
     return publish_batches(first_deliveries(sold, "order_id"), database, REVENUE, store)
 
