@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,13 +62,17 @@ def first_deliveries(feed: DataFrame, *key: str) -> DataFrame:
     """Each row of a stream once, in the batch in which it first arrives. State holds `key` alone.
 
     `dropDuplicates` sends every copy of a row to the same task, so the copies that are read
-    together are folded first.
+    together are folded first. The rest of each Arrow batch is sorted, because a shuffle compresses
+    better when like rows are neighbours. Give `feed` the columns with the fewest values first.
     """
+    by_columns = [(name, "ascending") for name in feed.columns]
 
     def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            rows = pa.table(batch)
+            numbered = rows.append_column("_row", pa.array(np.arange(len(rows))))
+            firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield from rows.take(firsts["_row_min"]).sort_by(by_columns).to_batches()
 
     return feed.mapInArrow(fold_copies, feed.schema).dropDuplicates(list(key))
 

@@ -54,7 +54,9 @@ def stock_writer(
         )
         change.merge(STOCK, moved.join(products.select("product_id"), "product_id"), rule)
 
-    moves = stock.movements(purchases, orders).drop("moved_at")
+    moves = stock.movements(purchases, orders).select(
+        "is_order", "units", "product_id", "movement_id"
+    )
     once_each = first_deliveries(moves, "is_order", "movement_id")
     return publish_batches(once_each, database, STOCK, store)
 
@@ -77,11 +79,11 @@ def revenue_writer(orders: DataFrame, products: DataFrame, database: Database) -
     """Keep order totals per day and payment means. A batch writes only the totals it changes."""
     rule = MergeRule(["order_day", "payment_means"], summed=["order_count", "units", "revenue"])
     sold = orders.where(F.isnotnull("order_date") & (F.col("product_quantity") > 0)).select(
-        "order_id",
-        "product_id",
-        "product_quantity",
         day_of("order_date").alias("order_day"),
         F.coalesce(label_form("payment_means"), F.lit("unknown")).alias("payment_means"),
+        "product_quantity",
+        "product_id",
+        "order_id",
     )
     prices = products.withColumn("unit_price", F.zeroifnull("unit_price"))
     session = hash_join_session(database.spark)

@@ -8,9 +8,9 @@ import pytest
 
 from tallyhouse import session
 from tallyhouse.sources.database import Change
-from tallyhouse.streaming.runner import in_session
-from tallyhouse.streaming.shop import stream_daily_revenue
-from tests.support import at, bag, plan_of
+from tallyhouse.streaming.runner import first_deliveries, in_session
+from tallyhouse.streaming.shop import stream_daily_revenue, stream_stock_levels
+from tests.support import at, bag, plan_of, records
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 DAY = date(2024, 1, 5)
@@ -90,3 +90,25 @@ def test_orders_are_remembered_without_any_product(spark, extract, settings, tar
     later = extract(products=[PEN], shop_orders=[order(1), order(2, quantity=4)])
     totals = stream_daily_revenue(spark, later, target, batches=1)
     assert bag(totals) == bag([(DAY, "card", 1, 4, 10)])
+
+
+def test_rows_reach_the_shuffle_by_id_once_each_and_with_like_neighbours(spark, monkeypatch):
+    arrivals = [(2, 10), (1, 11), (2, 12), (1, 13), (1, 10), (2, 12), (2, None), (1, None)]
+    feed = spark.createDataFrame(arrivals, "units bigint, id bigint").coalesce(1)
+    monkeypatch.setattr(type(feed), "dropDuplicates", lambda rows, key: rows)
+
+    assert records(first_deliveries(feed, "id")) == [(1, 11), (1, 13), (2, 10), (2, 12), (2, None)]
+
+
+def test_stock_from_odd_movements(spark, extract):
+    # Made up for the test: ids that are null, repeated with other values, or in both feeds.
+    orders = [
+        *[order(1, quantity=5), order(1, quantity=5), order(1, quantity=2), order(2, quantity=-1)],
+        *[order(None, quantity=3), order(None), order(3, None), order(3), order(4, 9), order(4)],
+        order(5, quantity=None),
+    ]
+    purchases = [(1, 1, 20, None), (1, 1, 10, None), (None, 1, 7, None), (2, None, 4, None)]
+    source = extract(products=[PEN, (2, "Ink", None, 6)], shop_orders=orders, purchases=purchases)
+
+    levels = stream_stock_levels(spark, source, batches=1)
+    assert bag(levels) == bag([(1, 27, 8, 119), (2, 0, 0, 6)])
